@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pairlink.functions import text, vectors
 from pairlink.functions.literals import literal
 from pairlink.functions.scores import ratio_or_zero
-from pairlink.operators.pairs import as_side, dated, join_papers, year_gap
-from pairlink.operators.skew import HotKeys, lookup, spread
+from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
+from pairlink.operators.skew import is_small, lookup, prepare_lookup, spread
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
 from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
 from pairlink.workspace import materialize
@@ -61,8 +61,16 @@ def abstract_vectors(papers: DataFrame) -> DataFrame:
 
 
 def join_for_comparison(pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """``join_papers`` for when costly work on each pair follows: few pairs still use all cores."""
-    return join_papers(spread(pairs), papers, hot=HotKeys.find(pairs, *PAIR))
+    """``join_papers`` for papers that are costly to compute, such as vectors, and to compare.
+
+    Either way both sides take the papers from one exchange, so they are computed once. Left to
+    itself, Spark would broadcast a few pairs and compute the papers again for each side.
+    """
+    if is_small(papers):
+        return join_papers(spread(pairs), papers)
+    if is_small(pairs):
+        papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
+    return join_papers(pairs, papers.hint("merge"))
 
 
 def pair_distances(pairs: DataFrame, papers: DataFrame) -> DataFrame:
@@ -96,8 +104,8 @@ def pair_distances_per_side(
         return vectors.reindex(F.col(field)["entries"], own_ranks)
 
     keys = {side: ("split", f"{side}_id") for side in SIDES}
-    hot = HotKeys.find(pairs, *keys.values())
-    joined = spread(pairs)
+    joined = spread(pairs) if is_small(counted) else pairs
+    counted, hot = prepare_lookup(pairs, counted, *keys.values())
     for side, key in keys.items():
         ranked = counted.withColumns(
             {field: at_own_ranks(side, field) for field in TEXT_FIELDS}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
-from pairlink.operators.skew import HotKeys, lookup
+from pairlink.operators.skew import NO_HOT_KEYS, HotKeys, lookup, prepare_lookup
 from pairlink.schemas import PAIR, SIDES
 
 _SUFFIXES = {"source": "1", "target": "2"}
@@ -55,7 +55,8 @@ def join_papers(
 
     Both sides use one list of hot papers, which lets Spark shuffle the papers only once.
     """
-    hot = HotKeys.find(pairs, *PAIR) if hot is None else hot
+    if hot is None:
+        papers, hot = prepare_lookup(pairs, papers, *PAIR)
     for side in SIDES:
         pairs = lookup(pairs, as_side(papers, side), f"{side}_id", how, hot)
     return pairs
@@ -89,7 +90,7 @@ def enrich_pairs(pairs: DataFrame, papers: DataFrame, keep_unknown: str | None =
     """
     if keep_unknown not in (None, *SIDES):
         raise ValueError(f"keep_unknown must be None or one of {SIDES}: {keep_unknown!r}")
-    hot = HotKeys.find(pairs, *PAIR)
+    papers, hot = prepare_lookup(pairs, papers, *PAIR)
     enriched = pairs
     for side in SIDES:
         how = "left" if side == keep_unknown else "inner"
@@ -103,7 +104,7 @@ def mark_edges(pairs: DataFrame, edges: DataFrame, flag: str, distinct: bool = F
     Pairs known to be ``distinct`` need no search for a much-repeated one.
     """
     present = edges.select(*PAIR).distinct().withColumn(flag, F.lit(True))
-    marked = lookup(pairs, present, PAIR, "left", HotKeys({}) if distinct else None)
+    marked = lookup(pairs, present, PAIR, "left", NO_HOT_KEYS if distinct else None)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

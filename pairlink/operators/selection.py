@@ -4,19 +4,17 @@ Each takes a ``tally``, fits its models side by side, and measures them all in o
 """
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
 from pairlink.operators.features import FEATURES
 from pairlink.operators.model import DEFAULT_FIT, LIGHT_RIDGE_FIT, Fit, FitSettings, fit, mean_loss
-
-_CONCURRENT_FITS = 9
+from pairlink.workspace import concurrently
 
 
 def signal_check(examples: DataFrame, settings: FitSettings = DEFAULT_FIT) -> DataFrame:
@@ -139,9 +137,8 @@ def _converged(settings: FitSettings, penalty: float) -> FitSettings:
 
 def _fit_all(spark: SparkSession, problems: Mapping[object, tuple]) -> dict[object, Fit]:
     """Call ``fit`` with each tuple of arguments. A fit is many short jobs, so they overlap well."""
-    fit_one = inheritable_thread_target(spark)(lambda arguments: fit(*arguments))
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        return dict(zip(problems, pool.map(fit_one, problems.values())))
+    fits = concurrently(spark, *(partial(fit, *arguments) for arguments in problems.values()))
+    return dict(zip(problems, fits))
 
 
 def _measure(table: DataFrame, rows: Sequence[Mapping[str, object]]) -> DataFrame:

@@ -35,6 +35,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= threshold
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
 
@@ -97,6 +103,18 @@ class HotKeys:
         return F.when(hashed.isin(list(self.slices)), counts[hashed]).otherwise(1)
 
 
+NO_HOT_KEYS = HotKeys({})
+
+
+def prepare_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str | Sequence[str]
+) -> tuple[DataFrame, HotKeys]:
+    """Mark a small table for broadcast, which no key can unbalance, or else find the hot keys."""
+    if is_small(table):
+        return F.broadcast(table), NO_HOT_KEYS
+    return table, HotKeys.find(rows, *keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -106,12 +124,13 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has few rows for any key.
 
-    Unless ``hot`` is given, the rows are scanned for it first, so they should be cheap to read.
+    Unless ``hot`` is given, the rows may be scanned for it first, so they should be cheap to read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched table rows: how={how!r}")
     names = _names(key)
-    hot = HotKeys.find(rows, names) if hot is None else hot
+    if hot is None:
+        table, hot = prepare_lookup(rows, table, names)
     if not hot:
         return rows.join(table, names, how)
     sliced = rows.withColumn("_slice", hot.one_slice(rows, names))

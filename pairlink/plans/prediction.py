@@ -1,5 +1,7 @@
 """Deciding pairs: whole jobs from files to predictions, and scoring with a model at hand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairlink import filesystem
@@ -13,7 +15,7 @@ from pairlink.plans.training import train_link_model
 from pairlink.schemas import PAIR
 from pairlink.sources import delimited, lines, model_store
 from pairlink.sources.tables import Tables
-from pairlink.workspace import new_folder
+from pairlink.workspace import concurrently, new_folder
 
 
 def predict_from_files(
@@ -44,11 +46,11 @@ def predict_from_files(
         feature_settings,
         fit_settings,
     )
-    delimited.write_predictions(
-        result.predictions, f"{output}/predictions", keys=not bare_file, single_file=bare_file
-    )
+    layout = {"keys": not bare_file, "single_file": bare_file}
+    writes = [partial(delimited.write_predictions, result.predictions, f"{output}/predictions", **layout)]
     if labelled:
-        result.f1_curves().write.parquet(f"{output}/f1_curves")
+        writes.append(lambda: result.f1_curves().write.parquet(f"{output}/f1_curves"))
+    concurrently(spark, *writes)
     return result.predictions
 
 
@@ -129,9 +131,12 @@ def _predict_from_exports(
     output = _unused(spark, output, "link-predictions")
     exports = new_folder(spark, "exports")
     paths = [f"{exports}/{name}" for name in ("papers", "train", "test")]
-    delimited.write_papers(spread(tables.papers), paths[0])
-    delimited.write_delimited(tables.train_pairs, paths[1])
-    delimited.write_delimited(test_pairs, paths[2])
+    concurrently(
+        spark,
+        lambda: delimited.write_papers(spread(tables.papers), paths[0]),
+        lambda: delimited.write_delimited(tables.train_pairs, paths[1]),
+        lambda: delimited.write_delimited(test_pairs, paths[2]),
+    )
     return predict_from_files(spark, *paths, output, multiline=True, **options)
 
 

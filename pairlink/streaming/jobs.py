@@ -19,7 +19,7 @@ from pairlink.operators.model import (
     mean_loss,
     predict,
 )
-from pairlink.operators.pairs import has_binary_label, label_pairs, paper_ids
+from pairlink.operators.pairs import has_binary_label, label_pairs
 from pairlink.operators.validation import is_ok
 from pairlink.schemas import PAIR
 from pairlink.sources.lines import parse_pair_lines
@@ -39,7 +39,7 @@ def score_candidates(
     scored = VersionedTable(feed.spark, f"{output}/scored")
 
     def append(candidates: DataFrame, batch_id: int) -> None:
-        decided = predict(_with_features(candidates, paper_vectors), model)
+        decided = predict(features.pair_distances(candidates, paper_vectors), model)
         scored.write(batch_id, decided.select(*PAIR, "score", "prediction"))
 
     feed.run(feed.read(schemas.PAIRS), append, output)
@@ -57,7 +57,7 @@ def track_accuracy(
 
     def add(candidates: DataFrame, batch_id: int) -> None:
         asked_about = citations.join(candidates, list(PAIR), "left_semi")
-        with cached(predict(_with_features(candidates, paper_vectors), model)) as decided:
+        with cached(predict(features.pair_distances(candidates, paper_vectors), model)) as decided:
             matrix = metrics.confusion_matrix(label_pairs(decided, asked_about))
             totals.write(batch_id, metrics.add_up_matrices(_on_top(matrix, totals, batch_id)))
 
@@ -134,7 +134,7 @@ def update_link_model(
     models = VersionedTable(feed.spark, f"{output}/model")
 
     def learn(pairs: DataFrame, batch_id: int) -> None:
-        examples = _with_features(pairs, paper_vectors).withColumn("n_pairs", F.lit(1))
+        examples = features.pair_distances(pairs, paper_vectors).withColumn("n_pairs", F.lit(1))
         cells = _on_top(examples, tallies, batch_id).groupBy(*features.FEATURES, "label")
         tallies.write(batch_id, cells.agg(F.sum("n_pairs").alias("n_pairs")))
         tally = tallies.latest(before=batch_id + 1)
@@ -147,12 +147,6 @@ def update_link_model(
     feed.run(feed.read(schemas.LABELLED_PAIRS).where(has_binary_label()), learn, output)
 
 
-def _with_features(pairs: DataFrame, paper_vectors: DataFrame) -> DataFrame:
-    """Features for one batch. Its papers are picked out first, so the others are never shuffled."""
-    named = paper_vectors.join(paper_ids(pairs), "paper_id", "left_semi")
-    return features.pair_distances(pairs, named)
-
-
 def _on_top(rows: DataFrame, table: VersionedTable, batch_id: int) -> DataFrame:
     """The rows together with what the table held before this batch."""
     earlier = table.latest(before=batch_id)

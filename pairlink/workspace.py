@@ -3,14 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CONCURRENT_ACTIONS = 12
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -51,6 +55,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side, so that one fills the other's idle time."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def _local_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -7,9 +7,21 @@ from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", action="append", help="test the jobs on this data folder instead")
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        folders = metafunc.config.getoption("tables", None) or ["medium", "awkward"]
+        metafunc.parametrize("data_dir", folders, indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,9 +48,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture(params=["medium", "awkward"])
+@pytest.fixture
 def data_dir(request):
     """Typical tables with default settings, then awkward ones run as if they were large."""
+    if request.param not in ("medium", "awkward"):
+        return request.param
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
