@@ -13,15 +13,18 @@ from pairlink.operators.graph.neighbours import both_ways
 from pairlink.operators.pairs import join_papers
 from pairlink.operators.skew import lookup
 from pairlink.schemas import PAIR
-from pairlink.workspace import materialize
+from pairlink.workspace import materialize, new_folder, store
 
 
 def connected_components(papers: DataFrame, citations: DataFrame) -> DataFrame:
     """For each paper, the smallest id in its component and the number of papers there."""
+    # Written tables, because a checkpoint would hand on size estimates that grow with every join.
+    folder = new_folder(papers.sparkSession, "components")
     contractions, edges = [], citations
     while not edges.isEmpty():
-        contractions.append(materialize(_groups(edges, seed=len(contractions))))
-        edges = materialize(_contract(edges, contractions[-1]))
+        step = len(contractions)
+        contractions.append(store(_groups(edges, seed=step), f"{folder}/groups-{step}"))
+        edges = store(_contract(edges, contractions[-1]), f"{folder}/edges-{step}")
 
     # Going from the smallest graph back to the papers joins each table only once.
     members = papers.select("paper_id", F.col("paper_id").alias("group"))

@@ -21,14 +21,14 @@ from pairlink.workspace import materialize
 MAX_HOPS = 4
 
 # Each hub is one bit of a BIGINT. Any further ones stay in the graph as ordinary papers.
-_MAX_HUBS = 63
+MAX_HUBS = 63
 
 
 def hop_distances(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     """``hops`` from source to target for each distinct pair, null if more than ``MAX_HOPS``."""
     pairs = materialize(pairs.select(*PAIR))
     cited, citing = (citations.select(F.col(name).alias("paper_id")) for name in reversed(PAIR))
-    hubs = [row.paper_id for row in busiest_keys(cited, citing, "paper_id", _MAX_HUBS).collect()]
+    hubs = [row.paper_id for row in busiest_keys(cited, citing, "paper_id", MAX_HUBS).collect()]
     others = citations.where(~F.col("source_id").isin(hubs) & ~F.col("target_id").isin(hubs))
     paths = [
         pairs.withColumn("hops", F.when(F.col("source_id") == F.col("target_id"), 0)),

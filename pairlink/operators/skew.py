@@ -38,7 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= threshold
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold
 
 
 def spread(scan: DataFrame) -> DataFrame:

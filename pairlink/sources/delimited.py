@@ -41,10 +41,12 @@ def read_papers(
     """Read ``id;year;title;authors;journal;abstract``.
 
     ``id_type="STRING"`` keeps ``007`` apart from ``7``. ``multiline`` allows line breaks inside
-    quotes, at the price of one task per file.
+    quotes, at the price of one task per file; records must then end with a bare line feed.
     """
     schema = f"paper_id {id_type}, {PAPER_DETAILS}"
-    return read_delimited(spark, path, schema, sep, multiLine=multiline)
+    # Left to guess, Spark would take the first break that it sees for the end of a record.
+    options = {"multiLine": True, "lineSep": "\n"} if multiline else {}
+    return read_delimited(spark, path, schema, sep, **options)
 
 
 def read_pairs(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairlink.operators.merging import MergeRule
 from pairlink.sources.versioned import VersionedTable
 
-_MERGES_PER_SNAPSHOT = 16
+MERGES_PER_SNAPSHOT = 16
 
 
 class MergedTable:
@@ -35,7 +35,7 @@ class MergedTable:
         """Take in changes that have the table's columns and the rule's time and sequence."""
         version = self._version() + 1
         self._changes.write(version, self._rule.winners(changes))
-        if version - max(self._snapshots.versions()) >= _MERGES_PER_SNAPSHOT:
+        if version - max(self._snapshots.versions()) >= MERGES_PER_SNAPSHOT:
             self.compact()
 
     def compact(self) -> None:

@@ -1,11 +1,18 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from pairlink.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
+# Each example is a whole table and costs a Spark job.
+settings.register_profile(
+    "tables", max_examples=5, deadline=None, derandomize=True, suppress_health_check=HealthCheck
+)
+settings.load_profile("tables")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="test the jobs on this data folder instead")
