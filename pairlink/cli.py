@@ -22,7 +22,18 @@ from pairlink.plans import (
 from pairlink.session import build_session
 from pairlink.streaming import backfills
 
-_JOB_MODULES = (ingest, pairs, text, features, training, prediction, evaluation, graph, search, backfills)
+_JOB_MODULES = (
+    ingest,
+    pairs,
+    text,
+    features,
+    training,
+    prediction,
+    evaluation,
+    graph,
+    search,
+    backfills,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -53,7 +64,9 @@ def _predict(arguments: argparse.Namespace) -> None:
         bare_file=arguments.bare_file,
         multiline=arguments.multiline,
         id_type="STRING" if arguments.string_ids else "BIGINT",
-        feature_settings=FeatureSettings(arguments.vocab_mode, arguments.vocab_size, arguments.min_df),
+        feature_settings=FeatureSettings(
+            arguments.vocab_mode, arguments.vocab_size, arguments.min_df
+        ),
         fit_settings=FitSettings(arguments.penalty, arguments.l1_share, arguments.max_iterations),
     )
 

@@ -29,15 +29,15 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"Could not move {path} into {folder}")
 
 
-def few_file_bytes(rows: DataFrame, max_files: int) -> int | None:
-    """The size of the files behind a DataFrame; None if it has none or more than ``max_files``."""
+def sizes_of_few_files(rows: DataFrame, max_files: int) -> list[int]:
+    """The bytes of each file behind a DataFrame; empty if there are more than ``max_files``."""
     spark = rows.sparkSession
     # DataFrame.inputFiles would copy a list of any length to Python, one name at a time.
     uris = rows._jdf.inputFiles()
-    if not 0 < len(uris) <= max_files:
-        return None
+    if len(uris) > max_files:
+        return []
     located = (_locate(spark, spark._jvm.java.net.URI(uri)) for uri in uris)
-    return sum(filesystem.getFileStatus(location).getLen() for filesystem, location in located)
+    return [filesystem.getFileStatus(location).getLen() for filesystem, location in located]
 
 
 def _locate(spark: SparkSession, path):

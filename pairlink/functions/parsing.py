@@ -43,4 +43,5 @@ def unquote(field: Column) -> Column:
     """The value of one of ``quoted_fields``: quotes and escapes removed, null if empty."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unescaped).otherwise(field)
+    value = F.when(field.startswith('"'), unescaped).otherwise(field)
+    return F.when(~field.isin("", '""'), value)

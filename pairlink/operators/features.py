@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions import text, vectors
+from pairlink.functions.barriers import once
 from pairlink.functions.literals import literal
 from pairlink.functions.scores import ratio_or_zero
 from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
 from pairlink.operators.skew import is_small, lookup, prepare_lookup, spread
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
-from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
+from pairlink.schemas import SIDES, SPLITS, TEXT_FIELDS
 from pairlink.workspace import materialize
 
 # The features of an example, in the order of its vector.
@@ -79,7 +80,10 @@ def pair_distances(pairs: DataFrame, papers: DataFrame) -> DataFrame:
 
 
 def pair_distances_per_side(
-    pairs: DataFrame, papers: DataFrame, side_vocabularies: DataFrame, splits: Sequence[str] = SPLITS
+    pairs: DataFrame,
+    papers: DataFrame,
+    side_vocabularies: DataFrame,
+    splits: Sequence[str] = SPLITS,
 ) -> DataFrame:
     """Add the ``FEATURES`` with each split and side counted over a vocabulary of its own.
 
@@ -91,25 +95,15 @@ def pair_distances_per_side(
     for field in TEXT_FIELDS:
         terms = (term for key in fitted if key[-1] == field for term in fitted[key].terms)
         pooled[field] = Vocabulary(tuple(dict.fromkeys(terms)))
-    counted = materialize(paper_vectors(papers, pooled)).withColumn(
-        "split", F.explode(F.lit(list(splits)))
-    )
-
-    def at_own_ranks(side: str, field: str) -> Column:
-        ranks = {}
-        for split in splits:
-            rank_of = {term: rank for rank, term in enumerate(fitted[split, side, field].terms)}
-            ranks[split] = [rank_of.get(term) for term in pooled[field].terms]
-        own_ranks = literal(ranks, "map<string, array<int>>")[F.col("split")]
-        return vectors.reindex(F.col(field)["entries"], own_ranks)
-
+    counted = materialize(paper_vectors(papers, pooled))
     keys = {side: ("split", f"{side}_id") for side in SIDES}
     joined = spread(pairs) if is_small(counted) else pairs
     counted, hot = prepare_lookup(pairs, counted, *keys.values())
     for side, key in keys.items():
-        ranked = counted.withColumns(
-            {field: at_own_ranks(side, field) for field in TEXT_FIELDS}
-        ).withColumns({field: vectors.sparse_vector(F.col(field)) for field in TEXT_FIELDS})
+        by_split = (_at_own_ranks(pooled, fitted, split, side) for split in splits)
+        ranked = counted.select("paper_id", "pub_year", F.inline(F.array(*by_split))).withColumns(
+            {field: vectors.sparse_vector(F.col(field)) for field in TEXT_FIELDS}
+        )
         table = as_side(ranked, side).withColumnRenamed(f"{side}_split", "split")
         joined = lookup(joined, table, key, hot=hot)
     return with_distances(joined, pairs.columns)
@@ -165,7 +159,10 @@ def with_cosines(joined: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> Data
 def normalize_bylines(papers: DataFrame) -> DataFrame:
     """Replace ``authors`` with a set of names and ``journal`` with a comparable key."""
     return papers.withColumns(
-        {"authors": text.author_set(F.col("authors")), "journal": text.journal_key(F.col("journal"))}
+        {
+            "authors": text.author_set(F.col("authors")),
+            "journal": text.journal_key(F.col("journal")),
+        }
     )
 
 
@@ -185,12 +182,21 @@ def with_byline_overlap(joined: DataFrame) -> DataFrame:
 
 def drop_empty_vectors(pairs: DataFrame, papers: DataFrame, field: str = "abstract") -> DataFrame:
     """Keep the pairs whose two vectors both have entries, counted in ``<side>_terms``."""
-    # Stored first, or the filter would be pushed down and count every text a second time.
-    sizes = materialize(papers.select("paper_id", F.size(F.col(field)["entries"]).alias("terms")))
-    kept = join_papers(pairs, sizes.where(F.col("terms") > 0))
+    sizes = papers.select("paper_id", once(F.size(F.col(field)["entries"])).alias("terms"))
+    kept = join_for_comparison(pairs, sizes.where(F.col("terms") > 0))
     return kept.select(*pairs.columns, "source_terms", "target_terms")
 
 
+def _at_own_ranks(pooled: Vocabularies, fitted: Vocabularies, split: str, side: str) -> Column:
+    """A struct of the split and each field's counts, moved from pooled indices to that side's."""
+    moved = []
+    for field in TEXT_FIELDS:
+        rank_of = {term: rank for rank, term in enumerate(fitted[split, side, field].terms)}
+        ranks = literal([rank_of.get(term) for term in pooled[field].terms], "array<int>")
+        moved.append(vectors.reindex(F.col(field)["entries"], ranks).alias(field))
+    return F.struct(F.lit(split).alias("split"), *moved)
+
+
 def _with_shared_indices(joined: DataFrame, fields: Sequence[str]) -> DataFrame:
     return joined.withColumns(
         {f"shared_{field}": vectors.shared_indices(*_operands(field)[:2]) for field in fields}

@@ -43,11 +43,12 @@ def _groups(edges: DataFrame, seed: int) -> DataFrame:
     """The ``group`` that each node with an edge joins."""
     node, neighbour = F.col("paper_id"), F.col("member")
     node_order, neighbour_order = (F.xxhash64(F.lit(seed), end) for end in (node, neighbour))
+    first = F.when(neighbour_order < node_order, neighbour).otherwise(node)
     return (
         both_ways(edges)
         .groupBy(F.col("owner").alias("paper_id"))
         .agg(F.min_by(neighbour, neighbour_order).alias("member"))
-        .select(node, F.when(neighbour_order < node_order, neighbour).otherwise(node).alias("group"))
+        .select(node, first.alias("group"))
     )
 
 

@@ -68,7 +68,8 @@ def _within_two_hops(pairs: DataFrame, edges: DataFrame, forward: bool) -> DataF
         reduce(DataFrame.unionByName, (s.withColumn("hops", F.lit(n)) for n, s in enumerate(steps)))
         .groupBy(*PAIR)
         .agg(F.min("hops").alias("value"))
-        .select(_owner("source_id", forward).alias("owner"), F.col("target_id").alias("member"), "value")
+        .select(_owner("source_id", forward), "target_id", "value")
+        .toDF("owner", "member", "value")
     )
 
 

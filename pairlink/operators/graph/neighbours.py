@@ -12,8 +12,10 @@ from pairlink.workspace import materialize
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as ``owner, member`` from either of its ends."""
-    ends = (F.struct(F.col(a).alias("owner"), F.col(b).alias("member")) for a, b in (PAIR, PAIR[::-1]))
-    return edges.select(F.inline(F.array(*ends)))
+    source, target = (F.col(name) for name in PAIR)
+    forward = F.struct(source.alias("owner"), target.alias("member"))
+    backward = F.struct(target.alias("owner"), source.alias("member"))
+    return edges.select(F.inline(F.array(forward, backward)))
 
 
 def shared_members(
@@ -27,7 +29,8 @@ def shared_members(
     """
     smaller = F.when(first_is_smaller, first).otherwise(second)
     larger = F.when(first_is_smaller, second).otherwise(first)
-    listed = grid_join(pairs.select(*PAIR, smaller.alias("owner"), larger.alias("other")), sets, "owner")
+    oriented = pairs.select(*PAIR, smaller.alias("owner"), larger.alias("other"))
+    listed = grid_join(oriented, sets, "owner")
     others = sets.withColumnsRenamed({"owner": "other", "value": "other_value"})
     return listed.join(others, ["other", "member"])
 
@@ -45,10 +48,9 @@ def neighbour_scores(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     )
     source, target = (F.col(name) for name in PAIR)
     source_degree, target_degree = F.col("source_degree"), F.col("target_degree")
+    different = sized.where(source != target)
     common = (
-        shared_members(
-            sized.where(source != target), neighbours, source, target, source_degree <= target_degree
-        )
+        shared_members(different, neighbours, source, target, source_degree <= target_degree)
         .groupBy(*PAIR)
         .agg(F.count("*").alias("common_neighbours"), F.sum(1 / F.ln("value")).alias("adamic_adar"))
     )

@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.literals import literal
-from pairlink.operators.skew import HotKeys, lookup
-from pairlink.workspace import materialize
+from pairlink.operators.skew import HotKeys, lookup, shuffle_partitions
+from pairlink.workspace import cached, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
 
-_STEPS_PER_CHECKPOINT = 4
-
 
 def pagerank(
     papers: DataFrame, citations: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
@@ -37,20 +35,23 @@ def _flows(papers: DataFrame, citations: DataFrame, n_steps: int, damping: float
     """Where a unit placed on every paper is after each ``step`` along the citations."""
     hot = HotKeys.find(citations, "source_id")
     shares = citations.groupBy("source_id").agg((damping / F.count("*")).alias("share"))
-    edges = materialize(lookup(citations, shares, "source_id", hot=hot))
-    current = papers.select("paper_id", F.lit(1.0).alias("flow"))
-    stored, pending = [current.withColumn("step", F.lit(0))], []
-    for step in range(1, n_steps + 1):
-        current = (
-            lookup(edges, current.toDF("source_id", "flow"), "source_id", hot=hot)
-            .groupBy(F.col("target_id").alias("paper_id"))
-            .agg(F.sum(F.col("flow") * F.col("share")).alias("flow"))
-        )
-        pending.append(current.withColumn("step", F.lit(step)))
-        if len(pending) == _STEPS_PER_CHECKPOINT or step == n_steps:
-            stored.append(materialize(reduce(DataFrame.union, pending)))
-            current, pending = stored[-1].where(F.col("step") == step).drop("step"), []
-    return reduce(DataFrame.union, stored)
+    edges = lookup(citations, shares, "source_id", hot=hot)
+    key = ["source_id", "slice"]
+    # Laid out for the join once, so that each step shuffles flows and never edges.
+    laid_out = (
+        edges.withColumn("slice", hot.one_slice(edges, "source_id"))
+        .repartition(shuffle_partitions(papers.sparkSession), *key)
+        .sortWithinPartitions(*key)
+    )
+    every_slice = hot.all_slices(edges, "source_id")
+    inflow = F.sum(F.col("flow") * F.col("share")).alias("flow")
+    steps = [papers.select("paper_id", F.lit(1.0).alias("flow"))]
+    with cached(laid_out):
+        for _ in range(n_steps):
+            held = steps[-1].toDF("source_id", "flow").withColumn("slice", every_slice)
+            arrived = laid_out.join(held.hint("merge"), key).groupBy("target_id").agg(inflow)
+            steps.append(materialize(arrived.toDF("paper_id", "flow")))
+    return reduce(DataFrame.union, (s.withColumn("step", F.lit(n)) for n, s in enumerate(steps)))
 
 
 def _step_weights(totals: Mapping[int, float], iterations: int) -> list[float]:

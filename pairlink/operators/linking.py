@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pairlink.functions import scores
 from pairlink.functions.literals import small_table
 from pairlink.operators import features, metrics, model, vocabulary
-from pairlink.operators.pairs import has_binary_label, join_papers, paper_ids, stack_splits
-from pairlink.operators.skew import HotKeys, lookup
+from pairlink.operators.pairs import as_side, has_binary_label, join_papers, stack_splits
+from pairlink.operators.skew import lookup, prepare_lookup
 from pairlink.schemas import PAIR, SIDES
 from pairlink.workspace import materialize
 
@@ -99,7 +99,8 @@ def compare_modes(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFra
     }
     scored = stack_splits(**{mode: run.predictions for mode, run in runs.items()})
     scored = scored.withColumnRenamed("split", "vocab_mode").withColumn("n_pairs", F.lit(1))
-    disputed = scored.groupBy(*PAIR).agg((F.min("prediction") < F.max("prediction")).alias("changed"))
+    modes_differ = F.min("prediction") < F.max("prediction")
+    disputed = scored.groupBy(*PAIR).agg(modes_differ.alias("changed"))
     is_right = F.col("prediction") == F.col("label")
     decisions = (
         lookup(scored, disputed.where("changed"), PAIR, "left")
@@ -111,7 +112,8 @@ def compare_modes(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFra
         )
         .withColumn("f1", scores.f1())
     )
-    best = metrics.f1_curves(scored, ["vocab_mode"]).groupBy("vocab_mode").agg(F.max("f1").alias("best_f1"))
+    curves = metrics.f1_curves(scored, ["vocab_mode"])
+    best = curves.groupBy("vocab_mode").agg(F.max("f1").alias("best_f1"))
     models = small_table(
         papers.sparkSession,
         [{"vocab_mode": mode, **run.fit.model.report()} for mode, run in runs.items()],
@@ -121,11 +123,11 @@ def compare_modes(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFra
 
 
 def renew_examples(
-    pairs: DataFrame, papers: DataFrame, revised: DataFrame, vocabularies: vocabulary.Vocabularies
+    pairs: DataFrame, vectors: DataFrame, revised: DataFrame, vocabularies: vocabulary.Vocabularies
 ) -> DataFrame:
     """The examples of the pairs that involve a ``revised`` paper, from the papers' new values.
 
-    Only the papers of those pairs are tokenized.
+    Only the revised papers are counted again. The others keep their stored ``vectors``.
     """
     flags = revised.select("paper_id", F.lit(True).alias("revised"))
     affected = materialize(
@@ -133,16 +135,15 @@ def renew_examples(
         .where(F.col("source_revised") | F.col("target_revised"))
         .select(*pairs.columns)
     )
-    partners = paper_ids(affected).join(revised, "paper_id", "left_anti")
-    current = papers.join(partners, "paper_id", "left_semi").unionByName(revised.select(papers.columns))
-    vectors = features.paper_vectors(current, vocabularies)
-    return features.as_examples(features.pair_distances(affected, vectors))
+    unchanged = vectors.join(flags, "paper_id", "left_anti")
+    current = unchanged.unionByName(features.paper_vectors(revised, vocabularies))
+    return features.as_examples(features.pair_distances(affected, current))
 
 
 def replace_examples(examples: DataFrame, revised: DataFrame, renewed: DataFrame) -> DataFrame:
     """Swap all the examples that involve a ``revised`` paper for the ``renewed`` ones."""
-    hot, kept = HotKeys.find(examples, *PAIR), examples
+    ids, hot = prepare_lookup(examples, revised.select("paper_id"), *PAIR)
+    kept = examples
     for side in SIDES:
-        ids = revised.select(F.col("paper_id").alias(f"{side}_id"))
-        kept = lookup(kept, ids, f"{side}_id", "left_anti", hot)
+        kept = lookup(kept, as_side(ids, side), f"{side}_id", "left_anti", hot)
     return renewed.unionByName(kept)

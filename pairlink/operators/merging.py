@@ -48,7 +48,7 @@ LABEL_RULE = MergeRule(PAIR, time="sent_at", sequence="line_id")
 
 
 def with_outcome(merged: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Add each merged paper's ``outcome`` against the earlier catalogue: kept, updated, inserted."""
+    """Add each paper's ``outcome`` against the earlier catalogue: kept, updated or inserted."""
     is_revised = F.col("update_id").isNotNull()
     listed = earlier.select("paper_id", F.lit("updated").alias("outcome"))
     revised = merged.where(is_revised).join(listed, "paper_id", "left")

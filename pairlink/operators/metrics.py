@@ -39,7 +39,9 @@ def confusion_curve(
             (F.col("total_n_pos") - tp).alias("fn"),
             (F.col("total_n_neg") - fp).alias("tn"),
         )
-        .withColumns({"precision": scores.precision(), "recall": scores.recall(), "f1": scores.f1()})
+        .withColumn("precision", scores.precision())
+        .withColumn("recall", scores.recall())
+        .withColumn("f1", scores.f1())
     )
 
 
@@ -51,7 +53,7 @@ def f1_curves(scored_tally: DataFrame, by: Sequence[str] = ("split",)) -> DataFr
 
 
 def percentile_points(curve: DataFrame) -> DataFrame:
-    """For each ``pct`` from 1 to 100, the first row of a curve that predicts that share of pairs."""
+    """For each ``pct`` from 1 to 100, a curve's first row that predicts that share of pairs."""
     reached = F.expr("100 * (tp + fp) div (tp + fp + fn + tn)").cast("int")
     reached_before = F.expr("100 * (tp + fp - n_pos - n_neg) div (tp + fp + fn + tn)").cast("int")
     return curve.where(reached > reached_before).withColumn(
@@ -140,7 +142,8 @@ def ranking_quality(costed: DataFrame, k: int) -> DataFrame:
     standing = F.struct("cost", "target_id")
     hits_at_k = f"hits_at_{k}"
     best_hits = costed.where("is_hit").groupBy("source_id").agg(F.min(standing).alias("best_hit"))
-    top_hits = cheapest_targets(costed, k).groupBy("source_id").agg(F.count_if("is_hit").alias(hits_at_k))
+    top = cheapest_targets(costed, k)
+    top_hits = top.groupBy("source_id").agg(F.count_if("is_hit").alias(hits_at_k))
     return (
         lookup(costed, best_hits, "source_id", "left")
         .groupBy("source_id")

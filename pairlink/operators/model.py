@@ -109,7 +109,8 @@ class Fit:
         scaled = [weight * self.deviations[name] for name, weight in self.model.weights.items()]
         l1, l2 = sum(map(abs, scaled)), sum(value**2 for value in scaled) / 2
         share = self.settings.l1_share
-        return mean_loss(self.model.margin()) + self.settings.penalty * (share * l1 + (1 - share) * l2)
+        penalty = self.settings.penalty * (share * l1 + (1 - share) * l2)
+        return mean_loss(self.model.margin()) + penalty
 
 
 def tally(examples: DataFrame, *by: Column | str) -> DataFrame:

@@ -28,7 +28,8 @@ def signal_check(examples: DataFrame, settings: FitSettings = DEFAULT_FIT) -> Da
         return F.stddev_samp(name) * (F.min(name) < F.max(name)).cast("double")
 
     def report(name: str) -> dict[str, Column | str]:
-        correlation = F.try_divide(F.covar_samp(name, "label"), deviation(name) * deviation("label"))
+        covariance = F.covar_samp(name, "label")
+        correlation = F.try_divide(covariance, deviation(name) * deviation("label"))
         strong = F.abs(correlation) * deviation("label") > settings.penalty * settings.l1_share
         return {
             "feature": name,
@@ -46,12 +47,13 @@ def feature_quantiles(examples: DataFrame, pcts: Sequence[int]) -> DataFrame:
     """Each feature's percentiles per label, from one pass of sketches exact to 0.01% in rank."""
     shares = [pct / 100 for pct in pcts]
     sketched = (F.percentile_approx(F.col(f).cast("double"), shares).alias(f) for f in FEATURES)
+    by_pct = F.map_from_arrays(F.lit(list(pcts)), "values")
     return (
         examples.groupBy("label")
         .agg(F.count("*").alias("n_pairs"), *sketched)
         .unpivot(["label", "n_pairs"], list(FEATURES), "feature", "values")
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(pcts)), "values")))
-        .select("feature", "label", F.col("key").alias("pct"), "n_pairs", F.col("value").alias("quantile_value"))
+        .select("*", F.explode(by_pct).alias("pct", "quantile_value"))
+        .select("feature", "label", "pct", "n_pairs", "quantile_value")
     )
 
 
@@ -59,7 +61,8 @@ def penalty_path(
     tallied: DataFrame, penalties: Sequence[float], settings: FitSettings = DEFAULT_FIT
 ) -> DataFrame:
     """The converged coefficients and objective for each penalty; no rows without both labels."""
-    fits = _fit_all(tallied.sparkSession, {p: (tallied, _converged(settings, p)) for p in penalties})
+    problems = {penalty: (tallied, _converged(settings, penalty)) for penalty in penalties}
+    fits = _fit_all(tallied.sparkSession, problems)
     rows = [
         {"penalty": float(penalty), **fitted.model.report(), "objective": fitted.objective()}
         for penalty, fitted in fits.items()
@@ -73,7 +76,10 @@ def fold_of_source(n_folds: int) -> Column:
 
 
 def cross_validate(
-    tallied: DataFrame, n_folds: int, penalties: Sequence[float], settings: FitSettings = DEFAULT_FIT
+    tallied: DataFrame,
+    n_folds: int,
+    penalties: Sequence[float],
+    settings: FitSettings = DEFAULT_FIT,
 ) -> DataFrame:
     """Per penalty, the loss of all pairs under the models that held their ``fold`` out."""
     fold = F.col("fold")
@@ -114,7 +120,7 @@ def ablate(tallied: DataFrame, settings: FitSettings = LIGHT_RIDGE_FIT) -> DataF
 def backtest(
     tallied: DataFrame, years: Sequence[int], settings: FitSettings = DEFAULT_FIT
 ) -> DataFrame:
-    """Per year, the loss on its citing papers of a model fitted on every earlier ``source_year``."""
+    """Per ``source_year``, the loss of a model that was fitted on all the earlier years."""
     source_year = F.col("source_year")
     problems = {year: (tallied.where(source_year < year), settings.converged()) for year in years}
     rows = [

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from pairlink.functions.literals import literal
 from pairlink import filesystem
+from pairlink.functions.literals import literal
 
 ROWS_PER_SLICE_SETTING = "spark.pairlink.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -22,7 +22,8 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 MAX_HOT_KEYS = 1000
 
 _PROBES_PER_SLICE = 50
-_SMALL_SCAN_BYTES_PER_CORE = 32 * 2**20
+_MIN_SPREAD_BYTES = 2**17
+_MAX_SPREAD_BYTES = 2**25
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -42,15 +43,18 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
+    """Deal the rows of a few small files out to the cores, ahead of costly work on each row.
 
-    A large input has splits enough of its own and is returned as it is.
+    A large input has splits enough of its own, and a tiny one is not worth a shuffle.
     """
+    if scan.isStreaming:
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = filesystem.few_file_bytes(scan, max_files=cores // 2)
-    if size is None or size > cores * _SMALL_SCAN_BYTES_PER_CORE:
+    sizes = filesystem.sizes_of_few_files(scan, max_files=cores // 2)
+    partitions = min(cores, sum(sizes) // _MIN_SPREAD_BYTES)
+    if partitions <= len(sizes) or sum(sizes) > cores * _MAX_SPREAD_BYTES:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(partitions)
 
 
 @dataclass(frozen=True)
@@ -162,7 +166,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     hashed = F.xxhash64(F.col(key).try_cast(left.schema[key].dataType))
     busy = busiest_keys(left, right, key, MAX_HOT_KEYS).select(hashed, "n_left", "n_right")
     tile_rows, most_tiles = rows_per_slice(spark), _most_slices(spark)
-    grids = {row[0]: _grid(row.n_left, row.n_right, tile_rows, most_tiles) for row in busy.collect()}
+    grids = {value: _grid(*sizes, tile_rows, most_tiles) for value, *sizes in busy.collect()}
     if not grids:
         return left.join(right, key)
     down = HotKeys({value: grid[0] for value, grid in grids.items()})

@@ -87,9 +87,8 @@ def count_terms(papers: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataF
 
     Works on a stream as well. Each task adds up its own papers before the one shuffle.
     """
-    papers = papers if papers.isStreaming else spread(papers)
     return (
-        _mentions(field_tokens(papers, fields))
+        _mentions(field_tokens(spread(papers), fields))
         .groupBy("field", "term")
         .agg(F.sum("occurrence").alias("term_count"), F.sum("presence").alias("doc_freq"))
     )
@@ -142,7 +141,7 @@ def fit_side_vocabularies(
             )
         )
     )
-    weighted = spread(papers.select("paper_id", *TEXT_FIELDS).join(weights, "paper_id"))
+    weighted = papers.select("paper_id", *TEXT_FIELDS).join(weights.hint("merge"), "paper_id")
     counts_by_role = (
         F.struct(
             F.lit(split).alias("split"),

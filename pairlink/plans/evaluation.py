@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from pairlink.functions import scores
 from pairlink.functions.scores import CONFUSION
 from pairlink.operators import linking, metrics
+from pairlink.operators.features import join_for_comparison, paper_vectors, with_distances
 from pairlink.operators.graph.edges import without_self_pairs
 from pairlink.operators.model import DEFAULT_COSTS, CostModel, predict, tally, train
-from pairlink.operators.features import join_for_comparison, paper_vectors, with_distances
 from pairlink.operators.pairs import has_binary_label, label_pairs, mark_edges
 from pairlink.operators.vocabulary import Vocabularies
 from pairlink.plans.inputs import labelled_examples, training_examples
@@ -75,7 +75,8 @@ def ranking_areas(
     spark: SparkSession, data_dir: str, model: CostModel = DEFAULT_COSTS
 ) -> DataFrame:
     """Sum up a given model's ranking of each split as exact ROC area and average precision."""
-    return metrics.curve_areas(metrics.confusion_curve(_cost_counts(spark, data_dir, model), "cost"))
+    curves = metrics.confusion_curve(_cost_counts(spark, data_dir, model), "cost")
+    return metrics.curve_areas(curves)
 
 
 def score_calibration(
@@ -113,8 +114,9 @@ def ranking_quality_per_source(
 ) -> DataFrame:
     """Judge each citing paper's ranked candidates against the true network."""
     tables = Tables(spark, data_dir)
-    costed = mark_edges(_costed_candidates(tables, model), tables.citations, "is_hit", distinct=True)
-    return metrics.ranking_quality(costed, k)
+    costed = _costed_candidates(tables, model)
+    checked = mark_edges(costed, tables.citations, "is_hit", distinct=True)
+    return metrics.ranking_quality(checked, k)
 
 
 def _cost_counts(spark: SparkSession, data_dir: str, model: CostModel) -> DataFrame:

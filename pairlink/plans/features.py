@@ -31,25 +31,25 @@ def refresh_pair_features(
 ) -> DataFrame:
     """Renew the stored training examples that involve an updated paper, and return those.
 
-    The first run in a folder fits the vocabularies and stores the examples as they were before
-    any update. Every run keeps those vocabularies and adds a version of the examples.
+    The first run in a folder stores the vocabularies, vectors and examples as they are before any
+    update. Every run keeps those vocabularies and adds a version of the examples.
     """
     tables = Tables(spark, data_dir)
     papers, pairs = tables.papers, tables.train_pairs.where(has_binary_label())
     output = output or new_folder(spark, "examples")
-    stored_vocabularies = VersionedTable(spark, f"{output}/vocabularies")
-    vocabularies = Vocabularies.from_table(
-        stored_vocabularies.latest_or_create(lambda: fit_vocabularies(papers))
+    fitted = VersionedTable(spark, f"{output}/vocabularies").latest_or_create(
+        lambda: fit_vocabularies(papers)
+    )
+    vocabularies = Vocabularies.from_table(fitted)
+    vectors = VersionedTable(spark, f"{output}/paper_vectors").latest_or_create(
+        lambda: features.paper_vectors(papers, vocabularies)
     )
-
-    def first_examples() -> DataFrame:
-        vectors = features.paper_vectors(papers, vocabularies)
-        return features.as_examples(features.pair_distances(pairs, vectors))
-
     examples = VersionedTable(spark, f"{output}/examples")
-    before = examples.latest_or_create(first_examples)
+    before = examples.latest_or_create(
+        lambda: features.as_examples(features.pair_distances(pairs, vectors))
+    )
     revised = materialize(PAPER_RULE.winners(tables.paper_updates))
-    renewed = materialize(linking.renew_examples(pairs, papers, revised, vocabularies))
+    renewed = materialize(linking.renew_examples(pairs, vectors, revised, vocabularies))
     examples.write_next(linking.replace_examples(before, revised, renewed))
     return renewed.drop("features")
 

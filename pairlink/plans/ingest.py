@@ -50,7 +50,8 @@ def validate_pairs(spark: SparkSession, data_dir: str, output: str | None = None
     pairs = stack_splits(
         train=tables.train_pairs, test=tables.test_pairs, candidate=tables.candidate_pairs
     )
-    checked = validation.check_pairs(pairs, tables.papers, needs_label=F.col("split") != "candidate")
+    needs_label = F.col("split") != "candidate"
+    checked = validation.check_pairs(pairs, tables.papers, needs_label)
     output = output or new_folder(spark, "checked-pairs")
     return (
         lines.store_checked(checked, output, pairs.columns, pairs.columns)
@@ -78,7 +79,8 @@ def merge_pair_labels(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or new_folder(spark, "training-set")
     training_set = MergedTable.open_or_create(train_pairs, output, merging.LABEL_RULE)
     parsed = lines.parse_pair_lines(_pair_lines(spark, data_dir, "labelled"), labelled=True)
-    training_set.merge(parsed.where(validation.is_ok()).select(*PAIR, "label", "sent_at", "line_id"))
+    valid = parsed.where(validation.is_ok())
+    training_set.merge(valid.select(*PAIR, "label", "sent_at", "line_id"))
     return training_set.read().select(*PAIR, "label", "line_id")
 
 

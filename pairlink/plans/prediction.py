@@ -1,7 +1,5 @@
 """Deciding pairs: whole jobs from files to predictions, and scoring with a model at hand."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pairlink import filesystem
@@ -46,11 +44,17 @@ def predict_from_files(
         feature_settings,
         fit_settings,
     )
-    layout = {"keys": not bare_file, "single_file": bare_file}
-    writes = [partial(delimited.write_predictions, result.predictions, f"{output}/predictions", **layout)]
-    if labelled:
-        writes.append(lambda: result.f1_curves().write.parquet(f"{output}/f1_curves"))
-    concurrently(spark, *writes)
+
+    def write_predictions() -> None:
+        delimited.write_predictions(
+            result.predictions, f"{output}/predictions", keys=not bare_file, single_file=bare_file
+        )
+
+    def write_curves() -> None:
+        if labelled:
+            result.f1_curves().write.parquet(f"{output}/f1_curves")
+
+    concurrently(spark, write_predictions, write_curves)
     return result.predictions
 
 
@@ -93,7 +97,8 @@ def score_candidates(
     tables = Tables(spark, data_dir)
     output = _unused(spark, output, "scored-candidates")
     featured = linking.featurize(tables.candidate_pairs, tables.papers)
-    scored = predict(featured, model).select(*PAIR, model.cost().alias("cost"), "score", "prediction")
+    costed = featured.withColumn("cost", model.cost())
+    scored = predict(costed, model).select(*PAIR, "cost", "score", "prediction")
     delimited.write_delimited(scored, output)
     return delimited.read_delimited(spark, output, scored.schema.toDDL(), delimited.PAIR_SEPARATOR)
 
@@ -101,7 +106,7 @@ def score_candidates(
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, model_folder: str | None = None
 ) -> DataFrame:
-    """Score the candidates with a saved model and its vocabularies, training one if none is named."""
+    """Score the candidates with a saved model, after training one if no folder is named."""
     if model_folder is None:
         model_folder = new_folder(spark, "model")
         train_link_model(spark, data_dir, model_folder)

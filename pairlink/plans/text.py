@@ -19,7 +19,7 @@ from pairlink.workspace import new_folder, store
 def tokenize_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every title and abstract into lower-case tokens, one row each."""
     tokens = vocabulary.token_rows(Tables(spark, data_dir).papers)
-    return tokens.where(F.col("token").isNotNull()).select("paper_id", "field", "token_pos", "token")
+    return tokens.dropna(subset="token").select("paper_id", "field", "token_pos", "token")
 
 
 def clean_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:

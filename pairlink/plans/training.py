@@ -22,7 +22,8 @@ def train_link_model(spark: SparkSession, data_dir: str, output: str | None = No
     filesystem.require_absent(spark, output)
     vocabularies = model_store.save_vocabularies(fit_vocabularies(tables.papers), output)
     vectors = features.paper_vectors(tables.papers, vocabularies)
-    tally = model.tally(features.pair_distances(tables.train_pairs.where(has_binary_label()), vectors))
+    pairs = tables.train_pairs.where(has_binary_label())
+    tally = model.tally(features.pair_distances(pairs, vectors))
     fitted = model.train(tally)
     model_store.save_model(spark, fitted.model, output)
     return tally.agg(

@@ -12,7 +12,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with ``SETTINGS`` and any overrides. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("pairlink").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -5,12 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairlink import filesystem
 from pairlink.functions import parsing
+from pairlink.functions.barriers import once
 from pairlink.operators.ranking import running_totals
+from pairlink.operators.skew import spread
 from pairlink.operators.validation import first_fault, is_ok
-from pairlink import filesystem
-from pairlink.sources import delimited
 from pairlink.schemas import PAIR, PAPER_COLUMNS
+from pairlink.sources import delimited
 from pairlink.workspace import cached, store
 
 
@@ -100,9 +102,10 @@ def _with_values(
 ) -> DataFrame:
     bad_shape = ~F.array_size("_fields").eqNullSafe(len(values))
     return (
-        lines.withColumn("_fields", fields)
+        spread(lines)
+        .withColumn("_fields", fields)
         .withColumns(dict(values))
-        .withColumn("status", first_fault({"bad_shape": bad_shape, **faults}))
+        .withColumn("status", once(first_fault({"bad_shape": bad_shape, **faults})))
         .withColumns({name: F.when(is_ok(), F.col(name)) for name in values})
         .drop("_fields")
     )

@@ -36,7 +36,9 @@ def stream_network_accuracy(
     """Keep a running confusion matrix of a given model's decisions against the true network."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "accuracy-stream")
     vectors = _stored_vectors(tables, output)
-    job = partial(jobs.track_accuracy, paper_vectors=vectors, citations=tables.citations, model=model)
+    job = partial(
+        jobs.track_accuracy, paper_vectors=vectors, citations=tables.citations, model=model
+    )
     replay(tables.candidate_pairs, output, job)
     return VersionedTable(spark, f"{output}/totals").latest()
 
@@ -48,7 +50,9 @@ def stream_vocabulary(spark: SparkSession, data_dir: str, output: str | None = N
     return VersionedTable(spark, f"{output}/vocabularies").latest()
 
 
-def stream_paper_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_paper_upserts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the catalogue current from updates that come late, out of order and more than once."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "catalogue-stream")
     catalogue = MergedTable.open_or_create(tables.papers, f"{output}/catalogue", PAPER_RULE)
@@ -59,7 +63,7 @@ def stream_paper_upserts(spark: SparkSession, data_dir: str, output: str | None
 def stream_labelled_pair_intake(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Take in labelled lines as they are delivered, counting links, non-links and rejects by day."""
+    """Take in labelled lines as they come, counting links, non-links and rejects by day."""
     output = output or new_folder(spark, "intake-stream")
     replay(Tables(spark, data_dir).pair_lines, output, jobs.take_in_labelled_lines)
     return VersionedTable(spark, f"{output}/daily").latest()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlink import filesystem
+from pairlink.operators.skew import spread
 from pairlink.sources.versioned import VersionedTable
 
 
@@ -25,8 +26,11 @@ class Feed:
 
     def read(self, schema: str) -> DataFrame:
         """The rows of the files as a stream."""
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        return (
+            self.spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", self.files_per_batch)
+            .parquet(self.folder, recursiveFileLookup=True)
+        )
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str) -> None:
         """Pass each batch of new or changed rows to ``handle``, resuming from ``output``.
@@ -60,7 +64,7 @@ def replay(
     feed = Feed(spark, f"{output}/inbox")
     outbox = VersionedTable(spark, f"{output}/outbox")
     delivery = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
-    outbox.write(0, table.withColumn("delivery", delivery), partition_by=["delivery"])
+    outbox.write(0, spread(table).withColumn("delivery", delivery), partition_by=["delivery"])
     waiting = filesystem.matching(spark, f"{outbox.versions()[0]}/delivery=*")
     for folder in waiting:
         filesystem.move_into(spark, folder, feed.folder)

@@ -102,20 +102,23 @@ def take_in_labelled_lines(feed: Feed, output: str) -> None:
 
     No watermark applies: a line counts on the day that it was sent, however late it comes.
     """
-    accepted, quarantine, daily = (
-        VersionedTable(feed.spark, f"{output}/{name}") for name in ("accepted", "quarantine", "daily")
-    )
-    kinds = {"n_links": F.col("label") == 1, "n_non_links": F.col("label") == 0, "n_rejected": ~is_ok()}
+    accepted = VersionedTable(feed.spark, f"{output}/accepted")
+    quarantine = VersionedTable(feed.spark, f"{output}/quarantine")
+    daily = VersionedTable(feed.spark, f"{output}/daily")
+    label = F.col("label")
+    kinds = {"n_links": label == 1, "n_non_links": label == 0, "n_rejected": ~is_ok()}
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
+        good = lines.where(is_ok()).select("line_id", "sent_at", *PAIR, "label")
+        bad = lines.where(~is_ok()).select("line_id", "raw_line", "status")
+        counted = lines.select(
+            F.col("sent_at").cast("date").alias("sent_day"),
+            *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in kinds.items()),
+        )
+        days = _on_top(counted, daily, batch_id).groupBy("sent_day")
         with cached(lines):
-            accepted.write(batch_id, lines.where(is_ok()).select("line_id", "sent_at", *PAIR, "label"))
-            quarantine.write(batch_id, lines.where(~is_ok()).select("line_id", "raw_line", "status"))
-            counted = lines.select(
-                F.col("sent_at").cast("date").alias("sent_day"),
-                *(F.when(holds, 1).otherwise(0).alias(name) for name, holds in kinds.items()),
-            )
-            days = _on_top(counted, daily, batch_id).groupBy("sent_day")
+            accepted.write(batch_id, good)
+            quarantine.write(batch_id, bad)
             daily.write(batch_id, days.agg(*(F.sum(name).alias(name) for name in kinds)))
 
     labelled = feed.read(schemas.PAIR_LINES).where(F.col("file_kind") == "labelled")

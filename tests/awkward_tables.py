@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All names, texts and broken lines are made up for the tests."""
+"""Small tables of awkward rows. All names, texts and broken lines are made up for the tests."""
 
 import random
 from datetime import datetime
@@ -148,7 +148,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     def details(words: tuple[str, ...]) -> tuple:
         year = None if rng.random() < 0.08 else 1992 + 4 * TOPICS.index(words) + rng.randrange(5)
-        return year, text(words, 3).title(), rng.choice(BYLINES), rng.choice(JOURNALS), text(words, 12)
+        title, authors, journal = text(words, 3).title(), rng.choice(BYLINES), rng.choice(JOURNALS)
+        return year, title, authors, journal, text(words, 12)
 
     def pairs(n: int) -> list[tuple]:
         rows = [(12, HUB, 1.0)] * (n // 3)
@@ -167,10 +168,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         papers[ids.index(paper_id)] = (paper_id, 2002, *details(topic[paper_id])[1:])
     papers.append((500, 1999, "In no pair", None, None, "unlisted words only"))
 
-    updates = [
-        (n, rng.choice([HUB, HUB, 1, 2, 3, UNKNOWN, 600, None]), rng.choice(times), *details(TOPICS[0]))
-        for n in range(40)
-    ]
+    revised = [HUB, HUB, 1, 2, 3, UNKNOWN, 600, None]
+    updates = [(n, rng.choice(revised), rng.choice(times), *details(TOPICS[0])) for n in range(40)]
     updates += [*updates[:5], (40, 4, None, None, None, None, None, None)]
 
     abstracts = [*RAW_ABSTRACTS, *(f"The {text(words, 12)}." for words in TOPICS * 2)]

@@ -33,16 +33,19 @@ def test_papers_come_back_from_a_file_unchanged(spark, tmp_path_factory, texts):
     rows = [(n - 3, None if n % 2 else -n, *fields) for n, fields in enumerate(texts)]
     delimited.write_papers(spark.createDataFrame(rows, schemas.PAPERS), path)
     expected = [tuple(None if value == "" else value for value in row) for row in rows]
-    assert sorted(map(tuple, delimited.read_papers(spark, path, multiline=True).collect())) == expected
+    papers = delimited.read_papers(spark, path, multiline=True)
+    assert sorted(papers.collect()) == expected
 
 
 def test_pair_files_with_and_without_labels(spark, file_of):
-    assert delimited.read_pairs(spark, file_of("2,1,1\n03,2,0.0\n")).collect() == [(2, 1, 1), (3, 2, 0)]
+    labelled = delimited.read_pairs(spark, file_of("2,1,1\n03,2,0.0\n"))
+    assert labelled.collect() == [(2, 1, 1), (3, 2, 0)]
     assert delimited.read_pairs(spark, file_of("2 1\n"), " ", labelled=False).collect() == [(2, 1)]
 
 
 def test_edge_lists_skip_comments(spark, file_of):
-    assert delimited.read_edges(spark, file_of("# from\tto\n1\t2\n\n2\t1\n")).collect() == [(1, 2), (2, 1)]
+    edges = delimited.read_edges(spark, file_of("# from\tto\n1\t2\n\n2\t1\n"))
+    assert edges.collect() == [(1, 2), (2, 1)]
 
 
 @pytest.mark.parametrize("content", ["1,2\n", "1,2,1,1\n", "1,x,1\n"])
@@ -65,7 +68,9 @@ def test_bad_paper_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp
     outcomes = ingest.read_paper_file(spark, awkward_dir, str(tmp_path / "out")).collect()
     quarantine = pd.read_parquet(tmp_path / "out" / "quarantine")
     assert set(quarantine.itertuples(index=False)) == {
-        (row.line_id, PAPER_LINES[row.line_id], row.status) for row in outcomes if row.status != "ok"
+        (row.line_id, PAPER_LINES[row.line_id], row.status)
+        for row in outcomes
+        if row.status != "ok"
     }
     papers = pd.read_parquet(tmp_path / "out" / "accepted").set_index("paper_id")
     assert sorted(papers.index) == [1, 1, 2, 3, 4, 7, 8, 2**63 - 1]

@@ -34,7 +34,9 @@ def test_pagerank_stops_after_twenty_iterations_on_a_slow_graph(spark, tmp_path)
 
 
 @pytest.mark.parametrize("max_hubs", [1, 63])
-def test_hops_are_exact_however_many_hubs_are_set_apart(spark, tmp_path, monkeypatch, as_if_large, max_hubs):
+def test_hops_are_exact_however_many_hubs_are_set_apart(
+    spark, tmp_path, monkeypatch, as_if_large, max_hubs
+):
     monkeypatch.setattr(hops, "MAX_HUBS", max_hubs)
     rng = random.Random(1)
     edges = [tuple(rng.sample(range(70), 2)) for _ in range(90)]

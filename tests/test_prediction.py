@@ -72,7 +72,8 @@ def test_labelled_job_scores_and_writes_every_test_pair(spark, data_dir, tmp_pat
     true_positives = scored.groupby("score").label.sum()[::-1].cumsum()
     assert dict(zip(curves["test"].threshold, curves["test"].tp)) == true_positives.to_dict()
 
-    written, decisions = lines_in(output / "predictions"), sorted(rows_of(scored, [*PAIR, "prediction"]))
+    written = lines_in(output / "predictions")
+    decisions = sorted(rows_of(scored, [*PAIR, "prediction"]))
     if job is prediction.predict_links:
         assert sorted(written) == sorted(",".join(map(str, row)) for row in decisions)
     else:
@@ -115,8 +116,12 @@ def test_network_accuracy_is_that_of_the_converged_model(spark, data_dir):
 
 
 def test_mode_comparison_counts_the_decisions_of_its_own_models(spark, data_dir):
-    reports = {row.vocab_mode: row for row in evaluation.compare_vocabulary_modes(spark, data_dir).collect()}
-    definitions = {"shared": features_sql.SHARED_EXAMPLES, "per_side": features_sql.PER_SIDE_EXAMPLES}
+    comparison = evaluation.compare_vocabulary_modes(spark, data_dir)
+    reports = {row.vocab_mode: row for row in comparison.collect()}
+    definitions = {
+        "shared": features_sql.SHARED_EXAMPLES,
+        "per_side": features_sql.PER_SIDE_EXAMPLES,
+    }
     decisions = {}
     for mode, definition in definitions.items():
         examples, report = run_sql(data_dir, definition).to_pandas(), reports[mode]
@@ -146,7 +151,9 @@ def test_rich_features_rank_held_out_pairs_better_than_the_year_gap(spark, data_
 
 
 @pytest.mark.parametrize("cited_back", [False, True])
-def test_a_pair_is_described_alike_with_and_without_its_own_citation(spark, awkward_dir, cited_back):
+def test_a_pair_is_described_alike_with_and_without_its_own_citation(
+    spark, awkward_dir, cited_back
+):
     papers, pair = Tables(spark, awkward_dir).papers, spark.createDataFrame([(12, 7)], PAIRS)
     others = [(12, 1), (1, 7), (2, 7), (12, 3), *([(7, 12)] if cited_back else [])]
     without, including = (
@@ -187,14 +194,19 @@ def test_an_existing_output_folder_is_refused_and_left_alone(spark, small_dir, t
 @pytest.mark.parametrize("mode", linking.VOCAB_MODES)
 def test_command_line_predicts_from_files_with_text_ids(spark, tmp_path, mode):
     files = {
-        "papers": '7;1995;"Gauge; theory";A;J;gauge field\n007;2003;Strings;B;;string\nx;1995;Gauge;;;gauge\n',
+        "papers": (
+            '7;1995;"Gauge; theory";A;J;gauge field\n'
+            "007;2003;Strings;B;;string\n"
+            "x;1995;Gauge;;;gauge\n"
+        ),
         "train": "x,7,1\n7,x,1\n007,7,0\nx,007,0\n",
         "test": "x,7\nx,007\nx,missing\n",
     }
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     paths = [str(tmp_path / name) for name in (*files, "out")]
-    cli.main(["predict", *paths, "--unlabelled", "--string-ids", "--min-df=1", "--vocab-mode", mode])
+    options = ["--unlabelled", "--string-ids", "--min-df=1", f"--vocab-mode={mode}"]
+    cli.main(["predict", *paths, *options])
     assert sorted(lines_in(tmp_path / "out" / "predictions")) == ["x,007,0.0", "x,7,1.0"]
 
 

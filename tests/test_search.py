@@ -73,25 +73,27 @@ def test_a_heap_of_copies_finds_copies(spark, as_if_large):
 def test_suggestions_are_close_and_no_newer_than_the_submission(spark, data_dir):
     found = search.suggest_citations_for_submissions(spark, data_dir).toPandas()
     years = run_sql(data_dir, "FROM papers").to_pandas().set_index("paper_id").pub_year.dropna()
-    own_years = run_sql(data_dir, "FROM submissions").to_pandas().set_index("submission_id").pub_year
+    submitted = run_sql(data_dir, "FROM submissions").to_pandas().set_index("submission_id")
     papers = abstract_counts(data_dir).loc[lambda counts: counts.index.isin(years.index)]
     entries = run_sql(data_dir, text_sql.SUBMISSION_VECTORS).to_pandas()
     submissions = entries.pivot(index="submission_id", columns="term_index", values="term_count")
     submissions = submissions.reindex(columns=papers.columns).fillna(0)
-    allowed = years[papers.index].to_numpy() <= own_years[submissions.index].fillna(np.inf).to_numpy()[:, None]
+    own_years = submitted.pub_year[submissions.index].fillna(np.inf).to_numpy()
+    allowed = years[papers.index].to_numpy() <= own_years[:, None]
     exact = np.where(allowed, squared_distances(submissions.to_numpy(), papers.to_numpy()), np.inf)
 
     rows = submissions.index.get_indexer(found.submission_id)
     assert (exact[rows, papers.index.get_indexer(found.paper_id)] == found.abstract_dist).all()
     assert (found.abstract_dist <= 1.5 * np.sort(exact, axis=1)[rows, 39]).mean() >= 0.97
-    ranked = found.sort_values(["score", "abstract_dist", "paper_id"], ascending=[False, True, True])
+    ranked = found.assign(doubt=-found.score).sort_values(["doubt", "abstract_dist", "paper_id"])
     ranks = ranked.groupby("submission_id").rank_no.agg(list).to_dict()
     lengths = dict(zip(submissions.index, allowed.sum(axis=1).clip(max=10)))
     assert ranks == {key: list(range(1, n + 1)) for key, n in lengths.items() if n}
 
 
 def test_distinct_terms_are_estimated_within_five_percent(spark, data_dir):
-    dated_tokens = f"FROM ({text_sql.PAPER_TOKENS}) JOIN (SELECT paper_id, pub_year FROM papers) USING (paper_id)"
+    dated_tokens = f"""
+        SELECT field, token, pub_year FROM ({text_sql.PAPER_TOKENS}) JOIN papers USING (paper_id)"""
     tokens = run_sql(data_dir, dated_tokens).to_pandas()
     years = run_sql(data_dir, "SELECT DISTINCT pub_year FROM papers WHERE pub_year IS NOT NULL")
     rows = text.approx_distinct_terms(spark, data_dir).collect()

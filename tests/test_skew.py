@@ -31,7 +31,8 @@ def test_only_crowded_keys_are_hot(spark):
 def test_a_lookup_equals_the_plain_join_even_across_key_types(spark, how):
     rows = skewed(spark, 1000, "a")
     table = spark.range(600).select((F.col("id") / 2).cast("int").alias("key"), "id")
-    assert_same_rows(lookup(rows, table, "key", how).collect(), rows.join(table, "key", how).collect())
+    expected = rows.join(table, "key", how).collect()
+    assert_same_rows(lookup(rows, table, "key", how).collect(), expected)
 
 
 @pytest.mark.parametrize("columns", [["key", "a"], ["key"]], ids=["distinct_rows", "copies"])
@@ -56,8 +57,8 @@ def test_a_grid_join_equals_the_plain_join_and_is_spread(spark, n_left, n_right)
 
 def test_running_totals_equal_those_of_one_window(spark):
     rows = spark.range(5000).select((F.col("id") % 9 == 0).alias("group"), F.col("id").alias("n"))
-    ordered = Window.partitionBy("group").orderBy(F.desc("n"))
-    expected = rows.select("*", F.sum("n").over(ordered), F.sum("n").over(Window.partitionBy("group")))
+    group = Window.partitionBy("group")
+    expected = rows.select("*", F.sum("n").over(group.orderBy(F.desc("n"))), F.sum("n").over(group))
     totals = ranking.running_totals(rows, ["group"], [F.desc("n")], ["n"])
     assert_same_rows(totals.collect(), expected.collect())
     assert largest_share(totals) < 0.5

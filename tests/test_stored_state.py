@@ -30,12 +30,15 @@ def test_a_version_counts_only_when_complete_and_is_written_once(spark, tmp_path
     assert table.latest().count() == 1
     table.write(1, spark.range(2))
     table.write(1, spark.range(30))
-    assert [rows.count() for rows in (table.latest(), table.latest(before=1), table.appended())] == [2, 1, 3]
+    assert table.latest().count() == 2
+    assert table.latest(before=1).count() == 1
+    assert table.appended().count() == 3
 
 
 def test_late_changes_lose_even_after_a_new_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "MERGES_PER_SNAPSHOT", 2)
-    start = spark.createDataFrame([(1, 2, 0.0), (1, 2, 0.0), (None, 2, 9.0)], schemas.LABELLED_PAIRS)
+    rows = [(1, 2, 0.0), (1, 2, 0.0), (None, 2, 9.0)]
+    start = spark.createDataFrame(rows, schemas.LABELLED_PAIRS)
     table = merged.MergedTable.open_or_create(start, str(tmp_path), LABEL_RULE)
     march, may = datetime(2004, 3, 1), datetime(2004, 5, 1)
     winner = (1, 2, 1.0, may, 5)
@@ -56,7 +59,7 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_
 
 
 def test_refreshed_examples_equal_a_rebuild_over_the_old_vocabularies(spark, awkward_dir, tmp_path):
-    columns = "SELECT source_id, target_id, label, abstract_dist, title_dist, year_diff FROM examples"
+    query = "SELECT source_id, target_id, label, abstract_dist, title_dist, year_diff FROM examples"
     rebuilt = ",".join(
         [
             inputs_sql.VOCABULARY,
@@ -71,9 +74,9 @@ def test_refreshed_examples_equal_a_rebuild_over_the_old_vocabularies(spark, awk
     stored = VersionedTable(spark, f"{tmp_path}/examples")
     for _ in range(2):
         features.refresh_pair_features(spark, awkward_dir, str(tmp_path))
-        assert_matches_sql(stored.latest().drop("features"), awkward_dir, f"WITH {rebuilt} {columns}")
+        assert_matches_sql(stored.latest().drop("features"), awkward_dir, f"WITH {rebuilt} {query}")
     original = stored.latest(before=1).drop("features")
-    assert_matches_sql(original, awkward_dir, f"WITH {inputs_sql.TRAINING_EXAMPLES} {columns}")
+    assert_matches_sql(original, awkward_dir, f"WITH {inputs_sql.TRAINING_EXAMPLES} {query}")
 
 
 def test_vectors_are_stored_for_papers_without_terms_too(spark, awkward_dir, tmp_path):

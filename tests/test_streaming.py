@@ -2,11 +2,11 @@
 
 import pytest
 
+from pairlink import schemas
 from pairlink.plans import inputs_sql, text_sql
 from pairlink.sources.versioned import VersionedTable
 from pairlink.streaming import backfills, backfills_sql, jobs
 from pairlink.streaming.feed import Feed
-from pairlink import schemas
 from tests.brute_force import examples_of, log_loss
 from tests.support import assert_matches_sql
 
@@ -42,11 +42,15 @@ def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
     ],
     ids=["scores", "accuracy", "vocabulary", "catalogue"],
 )
-def test_a_restart_loses_and_repeats_nothing(interrupted, awkward_dir, backfill, table_name, definition):
+def test_a_restart_loses_and_repeats_nothing(
+    interrupted, awkward_dir, backfill, table_name, definition
+):
     assert_matches_sql(interrupted(backfill, table_name), awkward_dir, definition)
 
 
-def test_intake_tables_agree_after_a_failure_between_them(spark, interrupted, awkward_dir, tmp_path):
+def test_intake_tables_agree_after_a_failure_between_them(
+    spark, interrupted, awkward_dir, tmp_path
+):
     daily = interrupted(backfills.stream_labelled_pair_intake, "accepted")
     assert_matches_sql(daily, awkward_dir, backfills_sql.DAILY_INTAKE)
     links, non_links, rejected = daily.groupBy().sum().first()
@@ -54,7 +58,9 @@ def test_intake_tables_agree_after_a_failure_between_them(spark, interrupted, aw
     assert VersionedTable(spark, f"{tmp_path}/quarantine").appended().count() == rejected
 
 
-def test_the_model_is_saved_per_batch_and_sees_no_batch_twice(spark, interrupted, awkward_dir, tmp_path):
+def test_the_model_is_saved_per_batch_and_sees_no_batch_twice(
+    spark, interrupted, awkward_dir, tmp_path
+):
     [final] = interrupted(backfills.stream_update_link_model, "tally").collect()
     train = examples_of(awkward_dir, inputs_sql.TRAINING_EXAMPLES)
     assert final.n_pairs == len(train)

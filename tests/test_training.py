@@ -32,7 +32,8 @@ def test_saved_model_is_near_the_minimum_and_scores_alike_later(spark, data_dir,
 
     candidates = examples_of(data_dir, inputs_sql.CANDIDATE_EXAMPLES)
     scores = probabilities(candidates, coefficients_of(report)).tolist()
-    expected = zip(candidates.source_id, candidates.target_id, scores, (float(s > 0.5) for s in scores))
+    decisions = [float(score > 0.5) for score in scores]
+    expected = zip(candidates.source_id, candidates.target_id, scores, decisions)
     assert_same_rows(prediction.score_with_saved_model(spark, data_dir, folder).collect(), expected)
 
 
@@ -78,7 +79,8 @@ def test_ablation_refits_without_each_feature(spark, data_dir, train):
 
 
 def test_backtest_learns_only_from_earlier_years(spark, data_dir, train):
-    too_early, *rows = training.backtest_by_year(spark, data_dir, (1900, 2001, 2002, 2003)).collect()
+    years = (1900, 2001, 2002, 2003)
+    too_early, *rows = training.backtest_by_year(spark, data_dir, years).collect()
     assert tuple(too_early) == (1900, 0, 0, None)
     for row in rows:
         earlier = train[train.source_year < row.eval_year]
