@@ -1,4 +1,4 @@
-"""The command line: ``predict`` from text files, ``run`` a job on tables, or list the ``jobs``."""
+"""Commands: ``predict`` and ``evaluate`` on text files; ``run`` and ``jobs`` on tables."""
 
 import argparse
 import inspect
@@ -63,7 +63,7 @@ def _predict(arguments: argparse.Namespace) -> None:
         labelled=not arguments.unlabelled,
         bare_file=arguments.bare_file,
         multiline=arguments.multiline,
-        id_type="STRING" if arguments.string_ids else "BIGINT",
+        id_type=arguments.id_type,
         feature_settings=FeatureSettings(
             arguments.vocab_mode, arguments.vocab_size, arguments.min_df
         ),
@@ -71,6 +71,12 @@ def _predict(arguments: argparse.Namespace) -> None:
     )
 
 
+def _evaluate(arguments: argparse.Namespace) -> None:
+    evaluation.evaluate_from_files(
+        build_session(), arguments.predictions, arguments.network, arguments.id_type
+    ).show()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     options = {name: vars(arguments)[name] for name in ("output", "model_folder")}
@@ -103,7 +109,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--unlabelled", action="store_true", help="the test pairs have no labels")
     add("--bare-file", action="store_true", help="write one ordered file of 0.0 and 1.0 lines")
     add("--multiline", action="store_true", help="quoted paper fields may hold line breaks")
-    add("--string-ids", action="store_true", help="compare ids as text, not as numbers")
     add("--vocab-mode", choices=VOCAB_MODES, default=SHARED.vocab_mode)
     add("--vocab-size", type=int, default=SHARED.vocab_size)
     add("--min-df", type=int, default=SHARED.min_df)
@@ -111,6 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--l1-share", type=float, default=DEFAULT_FIT.l1_share)
     add("--max-iterations", type=int, default=DEFAULT_FIT.max_iterations)
 
+    evaluate = commands.add_parser("evaluate", help="judge predictions by the true network")
+    evaluate.set_defaults(command=_evaluate)
+    evaluate.add_argument("predictions", help="lines of source,target,prediction")
+    evaluate.add_argument("network", help="lines of source, tab, target; '#' starts a comment")
+
+    for command in (predict, evaluate):
+        command.add_argument("--id-type", choices=("bigint", "string"), default="bigint")
+
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.set_defaults(command=_run)
     add = run.add_argument

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairlink.functions.scores import ratio_or_zero
 from pairlink.operators.pairs import join_papers
-from pairlink.operators.skew import grid_join, lookup
+from pairlink.operators.skew import NO_HOT_KEYS, HotKeys, grid_join, lookup
 from pairlink.schemas import PAIR
 from pairlink.workspace import materialize
 
@@ -23,16 +23,19 @@ def shared_members(
 ) -> DataFrame:
     """Intersect two sets for every pair: those whose ``owner`` is ``first`` and ``second``.
 
-    ``sets`` has the columns ``owner, member, value``. Gives a row per pair and shared member, with
-    its two values as ``value`` and ``other_value`` in no fixed order. Only the smaller set is
-    listed, and each member is looked up in the larger, so a huge set costs its partners nothing.
+    Gives a row per pair and shared ``member``. Any further column x of ``sets`` comes from both
+    sets, as x and ``other_x`` in no fixed order. Only the smaller set is listed, and each member
+    is looked up in the larger, so a huge set costs its partners nothing.
     """
     smaller = F.when(first_is_smaller, first).otherwise(second)
     larger = F.when(first_is_smaller, second).otherwise(first)
-    oriented = pairs.select(*PAIR, smaller.alias("owner"), larger.alias("other"))
+    oriented = pairs.select(*PAIR, smaller.alias("owner"), larger.alias("other_owner"))
     listed = grid_join(oriented, sets, "owner")
-    others = sets.withColumnsRenamed({"owner": "other", "value": "other_value"})
-    return listed.join(others, ["other", "member"])
+    others = sets.withColumnsRenamed({x: f"other_{x}" for x in sets.columns if x != "member"})
+    key = ("other_owner", "member")
+    # One member can only be asked for often in a set that many pairs ask about.
+    hot = HotKeys.find(listed, key) if HotKeys.find(oriented, "other_owner") else NO_HOT_KEYS
+    return lookup(listed, others, key, hot=hot)
 
 
 def neighbour_scores(pairs: DataFrame, citations: DataFrame) -> DataFrame:
@@ -41,18 +44,18 @@ def neighbour_scores(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     Direction is ignored. A paper is given no common neighbours with itself.
     """
     links = materialize(both_ways(citations).distinct())
-    degrees = links.groupBy(F.col("owner").alias("paper_id")).agg(F.count("*").alias("degree"))
-    neighbours = lookup(links, degrees.toDF("member", "value"), "member", "left")
+    degrees = materialize(links.groupBy("owner").count().toDF("paper_id", "degree"))
     sized = materialize(
         join_papers(pairs, degrees, "left").fillna(0, ["source_degree", "target_degree"])
     )
     source, target = (F.col(name) for name in PAIR)
     source_degree, target_degree = F.col("source_degree"), F.col("target_degree")
     different = sized.where(source != target)
+    shared = shared_members(different, links, source, target, source_degree <= target_degree)
     common = (
-        shared_members(different, neighbours, source, target, source_degree <= target_degree)
+        lookup(materialize(shared.select(*PAIR, "member")), degrees.toDF("member", "n"), "member")
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("common_neighbours"), F.sum(1 / F.ln("value")).alias("adamic_adar"))
+        .agg(F.count("*").alias("common_neighbours"), F.sum(1 / F.ln("n")).alias("adamic_adar"))
     )
     n_common = F.col("common_neighbours")
     return (

@@ -131,6 +131,25 @@ def audit_labels(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     return checked.select(*counts.columns, "in_network", "reverse_in_network")
 
 
+def training_overlap(pairs: DataFrame, train_pairs: DataFrame) -> DataFrame:
+    """Per split: its distinct pairs, and how many of them training holds in either direction.
+
+    A model over symmetric features cannot tell a pair from its reverse, so both kinds of overlap
+    flatter its measured error.
+    """
+    learned = train_pairs.where(has_binary_label())
+    distinct = pairs.select("split", *PAIR).dropna().distinct()
+    marked = mark_edges(distinct, learned, "same", distinct=True)
+    marked = mark_edges(reverse(marked), learned, "reversed", distinct=True)
+    same, turned = F.col("same"), F.col("reversed")
+    return marked.groupBy("split").agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if(same).alias("n_in_training"),
+        F.count_if(turned & ~same).alias("n_only_reversed"),
+        F.avg((same | turned).cast("int")).alias("overlap"),
+    )
+
+
 def paper_usage(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     """For every paper, its usable pairs on each side and its distinct linked partners."""
     distinct = (

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
+from pairlink.operators.pairs import dated
 from pairlink.operators.vocabulary import MAX_COLLECTED_TERMS, count_terms, token_rows, top_terms
 from pairlink.schemas import TEXT_FIELDS
 from pairlink.workspace import materialize
@@ -78,12 +79,14 @@ def distinct_terms_by_year(papers: DataFrame) -> DataFrame:
     hashed = F.when(F.col("token").isNotNull(), F.xxhash64("token"))
     to_date = Window.partitionBy("field").orderBy("pub_year")
     return (
-        token_rows(papers.where(F.col("pub_year").isNotNull()))
-        .groupBy("field", "pub_year")
+        _with_merge_group(token_rows(dated(papers)))
+        .groupBy("field", "pub_year", "group")
         .agg(
             F.count("token").alias("n_tokens"),
             F.hll_sketch_agg(hashed, _REGISTER_BITS).alias("sketch"),
         )
+        .groupBy("field", "pub_year")
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "field",
             "pub_year",
@@ -97,15 +100,12 @@ def distinct_terms_by_year(papers: DataFrame) -> DataFrame:
 def frequent_terms(papers: DataFrame) -> DataFrame:
     """Every term that makes up over one token in 5,000 of its field, counted by sketch.
 
-    Tasks exchange sketches of fixed size, not terms, and merge them in two levels. A sketch never
-    counts too few, so no frequent term is missed.
+    Tasks exchange sketches of fixed size, not terms. A sketch never counts too few, so no frequent
+    term is missed.
     """
-    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
     top = F.expr(f"approx_top_k_estimate(sketch, {2 * _FREQUENT_ONE_IN})")
     return (
-        token_rows(papers)
-        .where(F.col("token").isNotNull())
-        .withColumn("group", group)
+        _with_merge_group(token_rows(papers).dropna(subset="token"))
         .groupBy("field", "group")
         .agg(
             F.expr(f"approx_top_k_accumulate(token, {_TRACKED_TERMS})").alias("sketch"),
@@ -119,3 +119,8 @@ def frequent_terms(papers: DataFrame) -> DataFrame:
         .select("field", F.inline(top).alias("term", "approx_count"), "n_tokens")
         .where(F.col("approx_count") > F.col("n_tokens") / _FREQUENT_ONE_IN)
     )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add a ``group`` by task, to merge sketches in two levels and not all in one task."""
+    return rows.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))

@@ -13,8 +13,9 @@ from pairlink.operators.pairs import has_binary_label, label_pairs, mark_edges
 from pairlink.operators.vocabulary import Vocabularies
 from pairlink.plans.inputs import labelled_examples, training_examples
 from pairlink.schemas import PAIR
+from pairlink.sources import delimited
 from pairlink.sources.tables import Tables
-from pairlink.workspace import materialize
+from pairlink.workspace import materialize, new_folder
 
 
 def trained_f1_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,27 @@ def evaluate_against_network(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_from_files(
+    spark: SparkSession, predictions_path: str, network_path: str, id_type: str = "BIGINT"
+) -> DataFrame:
+    """The confusion matrix and accuracy of keyed prediction files against the true edge list."""
+    predictions = delimited.read_predictions(spark, predictions_path, id_type)
+    network = delimited.read_edges(spark, network_path, id_type=id_type)
+    matrix = metrics.confusion_matrix(label_pairs(predictions, network))
+    return matrix.withColumn("accuracy", scores.accuracy())
+
+
+def evaluate_prediction_file(
+    spark: SparkSession, data_dir: str, model: CostModel = DEFAULT_COSTS
+) -> DataFrame:
+    """Deliver a given model's candidate decisions as files, and judge them by the edge list."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "exports")
+    scored = predict(linking.featurize(tables.candidate_pairs, tables.papers), model)
+    delimited.write_predictions(scored, f"{folder}/predictions")
+    delimited.write_edges(tables.citations, f"{folder}/network")
+    return evaluate_from_files(spark, f"{folder}/predictions", f"{folder}/network")
+
+
 def compare_vocabulary_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with shared and with per-side vocabularies; compare test F1 and changed decisions."""
     tables = Tables(spark, data_dir)

@@ -19,11 +19,14 @@ def pair_features(spark: SparkSession, data_dir: str, output: str | None = None)
     return store(examples, output or new_folder(spark, "examples")).drop("features")
 
 
-def pair_features_per_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the examples with a separate vocabulary for each split, side and text field."""
+def pair_features_per_side(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the examples as counted over a separate vocabulary for each split, side and field."""
     tables = Tables(spark, data_dir)
     featured = linking.featurize(labelled_pairs(tables), tables.papers, linking.PER_SIDE)
-    return features.as_examples(featured).drop("features")
+    examples = features.as_examples(featured)
+    return store(examples, output or new_folder(spark, "examples")).drop("features")
 
 
 def refresh_pair_features(

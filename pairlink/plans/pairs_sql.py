@@ -58,6 +58,23 @@ checked AS (
 SELECT * FROM checked WHERE (in_network AND n_zeros > 0) OR (NOT in_network AND n_ones > 0)
 """
 
+SPLIT_OVERLAP = f"""
+WITH learned AS ({TRAINING_PAIRS}),
+checked AS (
+    SELECT split,
+           EXISTS (SELECT 1 FROM learned l
+                   WHERE l.source_id = p.source_id AND l.target_id = p.target_id) AS same,
+           EXISTS (SELECT 1 FROM learned l
+                   WHERE l.source_id = p.target_id AND l.target_id = p.source_id) AS reversed
+    FROM (SELECT 'test' AS split, source_id, target_id FROM test_pairs
+          UNION SELECT 'candidate', * FROM candidate_pairs) p
+    WHERE source_id IS NOT NULL AND target_id IS NOT NULL)
+SELECT split, count(*) AS n_pairs, count(*) FILTER (same) AS n_in_training,
+       count(*) FILTER (reversed AND NOT same) AS n_only_reversed,
+       (n_in_training + n_only_reversed) / n_pairs AS overlap
+FROM checked GROUP BY split
+"""
+
 PAPER_USAGE = f"""
 WITH {usable(TRAINING_PAIRS)}
 SELECT paper_id,

@@ -45,7 +45,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         version = max(self._snapshots.versions())
-        snapshot = self._snapshots.latest(before=version + 1)
+        snapshot = self._snapshots.read(version)
         pending = self._changes.appended(after=version)
         return snapshot if pending is None else self._rule.apply(snapshot, pending)
 

@@ -24,15 +24,15 @@ class VersionedTable:
     spark: SparkSession
     folder: str
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version."""
-        markers = filesystem.matching(self.spark, f"{self.folder}/version=*/attempt=*/_SUCCESS")
-        return {int(found[2]): found[1] for found in map(_COMMITTED.fullmatch, markers) if found}
+    def versions(self, pattern: int | str = "*") -> dict[int, str]:
+        """The folder of each complete version whose number matches the pattern."""
+        markers = f"{self.folder}/version={pattern}/attempt=*/_SUCCESS"
+        complete = map(_COMMITTED.fullmatch, filesystem.matching(self.spark, markers))
+        return {int(found[2]): found[1] for found in complete if found}
 
     def has(self, version: int) -> bool:
         """Whether the version is complete."""
-        pattern = f"{self.folder}/version={version}/attempt=*/_SUCCESS"
-        return bool(filesystem.matching(self.spark, pattern))
+        return version in self.versions(version)
 
     def write(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store the rows as that version, unless it is complete already."""
@@ -44,11 +44,14 @@ class VersionedTable:
         """Store the rows as the version after the newest."""
         self.write(max(self.versions(), default=-1) + 1, rows)
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest version, or the newest below ``before``; None if there is none."""
+    def read(self, version: int) -> DataFrame:
+        """The rows of one complete version."""
+        return self.spark.read.parquet(self.versions(version)[version])
+
+    def latest(self) -> DataFrame | None:
+        """The newest version; None if there is none."""
         versions = self.versions()
-        newest = max((n for n in versions if before is None or n < before), default=None)
-        return None if newest is None else self.spark.read.parquet(versions[newest])
+        return self.read(max(versions)) if versions else None
 
     def latest_or_create(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The newest version, after storing ``build()`` as the first if there was none."""

@@ -1,6 +1,5 @@
 """The final results of the streaming jobs in DuckDB SQL."""
 
-from pairlink.plans.evaluation_sql import ACCURACY_BY_YEAR
 from pairlink.plans.ingest_sql import parsed_pair_lines
 from pairlink.plans.inputs_sql import CANDIDATE_EXAMPLES, LATEST_UPDATES
 
@@ -9,10 +8,6 @@ WITH {CANDIDATE_EXAMPLES}
 SELECT source_id, target_id, score, prediction FROM examples
 """
 
-OVERALL_ACCURACY = f"""
-SELECT tp, fp, fn, tn, accuracy FROM ({ACCURACY_BY_YEAR}) WHERE source_year IS NULL
-"""
-
 CURRENT_CATALOGUE = f"WITH {LATEST_UPDATES} SELECT * FROM updated_papers"
 
 DAILY_INTAKE = f"""

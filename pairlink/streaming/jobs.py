@@ -140,7 +140,7 @@ def update_link_model(
         examples = features.pair_distances(pairs, paper_vectors).withColumn("n_pairs", F.lit(1))
         cells = _on_top(examples, tallies, batch_id).groupBy(*features.FEATURES, "label")
         tallies.write(batch_id, cells.agg(F.sum("n_pairs").alias("n_pairs")))
-        tally = tallies.latest(before=batch_id + 1)
+        tally = tallies.read(batch_id)
         fitted = fit(tally, settings)
         loss = tally.agg(mean_loss(fitted.model.margin())).first()[0]
         row = {"n_pairs": fitted.n_pairs, **fitted.model.report(), "log_loss": loss}
@@ -152,5 +152,6 @@ def update_link_model(
 
 def _on_top(rows: DataFrame, table: VersionedTable, batch_id: int) -> DataFrame:
     """The rows together with what the table held before this batch."""
-    earlier = table.latest(before=batch_id)
-    return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
+    if batch_id == 0:
+        return rows
+    return rows.unionByName(table.read(batch_id - 1), allowMissingColumns=True)

@@ -192,7 +192,7 @@ def test_an_existing_output_folder_is_refused_and_left_alone(spark, small_dir, t
 
 
 @pytest.mark.parametrize("mode", linking.VOCAB_MODES)
-def test_command_line_predicts_from_files_with_text_ids(spark, tmp_path, mode):
+def test_command_line_predicts_and_evaluates_files_with_text_ids(spark, tmp_path, capsys, mode):
     files = {
         "papers": (
             '7;1995;"Gauge; theory";A;J;gauge field\n'
@@ -205,10 +205,14 @@ def test_command_line_predicts_from_files_with_text_ids(spark, tmp_path, mode):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     paths = [str(tmp_path / name) for name in (*files, "out")]
-    options = ["--unlabelled", "--string-ids", "--min-df=1", f"--vocab-mode={mode}"]
+    options = ["--unlabelled", "--id-type=string", "--min-df=1", f"--vocab-mode={mode}"]
     cli.main(["predict", *paths, *options])
     assert sorted(lines_in(tmp_path / "out" / "predictions")) == ["x,007,0.0", "x,7,1.0"]
 
+    (tmp_path / "network").write_text("# citing\tcited\nx\t7\nx\t7\n007\tx\n")
+    cli.main(["evaluate", f"{paths[-1]}/predictions", f"{tmp_path}/network", "--id-type=string"])
+    assert "|1|0|0|1|1.0|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])

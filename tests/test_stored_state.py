@@ -31,7 +31,7 @@ def test_a_version_counts_only_when_complete_and_is_written_once(spark, tmp_path
     table.write(1, spark.range(2))
     table.write(1, spark.range(30))
     assert table.latest().count() == 2
-    assert table.latest(before=1).count() == 1
+    assert table.read(0).count() == 1
     assert table.appended().count() == 3
 
 
@@ -75,7 +75,7 @@ def test_refreshed_examples_equal_a_rebuild_over_the_old_vocabularies(spark, awk
     for _ in range(2):
         features.refresh_pair_features(spark, awkward_dir, str(tmp_path))
         assert_matches_sql(stored.latest().drop("features"), awkward_dir, f"WITH {rebuilt} {query}")
-    original = stored.latest(before=1).drop("features")
+    original = stored.read(0).drop("features")
     assert_matches_sql(original, awkward_dir, f"WITH {inputs_sql.TRAINING_EXAMPLES} {query}")
 
 

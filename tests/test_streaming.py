@@ -3,7 +3,7 @@
 import pytest
 
 from pairlink import schemas
-from pairlink.plans import inputs_sql, text_sql
+from pairlink.plans import evaluation_sql, inputs_sql, text_sql
 from pairlink.sources.versioned import VersionedTable
 from pairlink.streaming import backfills, backfills_sql, jobs
 from pairlink.streaming.feed import Feed
@@ -36,7 +36,7 @@ def interrupted(spark, awkward_dir, tmp_path, monkeypatch):
     ("backfill", "table_name", "definition"),
     [
         (backfills.stream_score_candidates, "scored", backfills_sql.CANDIDATE_SCORES),
-        (backfills.stream_network_accuracy, "totals", backfills_sql.OVERALL_ACCURACY),
+        (backfills.stream_network_accuracy, "totals", evaluation_sql.OVERALL_ACCURACY),
         (backfills.stream_vocabulary, "vocabularies", text_sql.SHARED_VOCABULARIES),
         (backfills.stream_paper_upserts, "changes", backfills_sql.CURRENT_CATALOGUE),
     ],
