@@ -180,10 +180,15 @@ def with_byline_overlap(joined: DataFrame) -> DataFrame:
     )
 
 
+def with_terms(papers: DataFrame, field: str = "abstract") -> DataFrame:
+    """The papers whose count vector of that field is not all zero."""
+    return papers.withColumn(field, once(F.col(field))).where(F.size(f"{field}.entries") > 0)
+
+
 def drop_empty_vectors(pairs: DataFrame, papers: DataFrame, field: str = "abstract") -> DataFrame:
     """Keep the pairs whose two vectors both have entries, counted in ``<side>_terms``."""
-    sizes = papers.select("paper_id", once(F.size(F.col(field)["entries"])).alias("terms"))
-    kept = join_for_comparison(pairs, sizes.where(F.col("terms") > 0))
+    sizes = with_terms(papers, field).select("paper_id", F.size(f"{field}.entries").alias("terms"))
+    kept = join_for_comparison(pairs, sizes)
     return kept.select(*pairs.columns, "source_terms", "target_terms")
 
 

@@ -1,6 +1,7 @@
 """Link prediction from end to end, on DataFrames."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pairlink.operators import features, metrics, model, vocabulary
 from pairlink.operators.pairs import as_side, has_binary_label, join_papers, stack_splits
 from pairlink.operators.skew import lookup, prepare_lookup
 from pairlink.schemas import PAIR, SIDES
-from pairlink.workspace import materialize
+from pairlink.workspace import concurrently, materialize
 
 VOCAB_MODES = ("shared", "per_side")
 
@@ -93,10 +94,9 @@ def compare_modes(papers: DataFrame, train_pairs: DataFrame, test_pairs: DataFra
     ``n_changed`` counts the test pairs that the two modes decide differently, and
     ``n_changed_right`` those of them that this mode gets right.
     """
-    runs = {
-        mode: learn_and_predict(papers, train_pairs, test_pairs, FeatureSettings(mode))
-        for mode in VOCAB_MODES
-    }
+    learn = partial(learn_and_predict, papers, train_pairs, test_pairs)
+    results = concurrently(papers.sparkSession, partial(learn, SHARED), partial(learn, PER_SIDE))
+    runs = dict(zip(VOCAB_MODES, results))
     scored = stack_splits(**{mode: run.predictions for mode, run in runs.items()})
     scored = scored.withColumnRenamed("split", "vocab_mode").withColumn("n_pairs", F.lit(1))
     modes_differ = F.min("prediction") < F.max("prediction")

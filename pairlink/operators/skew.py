@@ -16,7 +16,7 @@ from pairlink import filesystem
 from pairlink.functions.literals import literal
 
 ROWS_PER_SLICE_SETTING = "spark.pairlink.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+DEFAULT_ROWS_PER_SLICE = 25_000
 
 # Any further key has under a thousandth of the rows and is left to adaptive skew handling.
 MAX_HOT_KEYS = 1000

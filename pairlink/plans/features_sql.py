@@ -5,11 +5,9 @@ from pairlink.plans.inputs_sql import (
     LABELLED_EXAMPLES,
     LATEST_UPDATES,
     SIDE_VOCABULARIES,
-    SIGNED_COUNTS,
     TRAINING_PAIRS,
     VOCABULARY,
-    tokens,
-    usable,
+    examples,
     vectors,
 )
 
@@ -31,9 +29,7 @@ SELECT split, {_EXAMPLE_COLUMNS} FROM examples
 """
 
 RENEWED_EXAMPLES = f"""
-WITH {VOCABULARY}, {LATEST_UPDATES}, {tokens("updated_papers", "updated_tokens")},
-{vectors("updated_tokens")}, {usable(_AFFECTED_PAIRS, "updated_papers")},
-{SIGNED_COUNTS}, {EXAMPLES}
+WITH {LATEST_UPDATES}, {examples(_AFFECTED_PAIRS, "updated_papers")}
 SELECT {_EXAMPLE_COLUMNS} FROM examples
 """
 

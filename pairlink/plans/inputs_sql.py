@@ -73,7 +73,7 @@ usable AS MATERIALIZED (
     JOIN {papers} t ON t.paper_id = p.target_id AND t.pub_year IS NOT NULL)"""
 
 
-SIGNED_COUNTS = """
+_SIGNED = """
 signed_counts AS (
     SELECT pair_no, field, term_index, term_count FROM usable JOIN vectors ON paper_id = source_id
     UNION ALL
@@ -97,9 +97,13 @@ examples AS MATERIALIZED (
           FROM usable LEFT JOIN distances USING (pair_no)))"""
 
 
-def examples(pairs: str) -> str:
-    """A table ``examples``: the usable pairs with features, cost, score and prediction."""
-    return ",".join([LABELLED, VOCABULARY, vectors(), usable(pairs), SIGNED_COUNTS, EXAMPLES])
+def examples(pairs: str, papers: str = "papers") -> str:
+    """A table ``examples``: the usable pairs with features, cost, score and prediction.
+
+    The vocabularies are always those of the catalogue, whichever ``papers`` the pairs name.
+    """
+    counted = [tokens(papers, "pair_tokens"), vectors("pair_tokens")]
+    return ",".join([LABELLED, VOCABULARY, *counted, usable(pairs, papers), _SIGNED, EXAMPLES])
 
 
 TRAINING_PAIRS = "SELECT * FROM train_pairs WHERE label IN (0, 1)"

@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairlink.functions.vectors import sparse_vector
-from pairlink.operators.features import abstract_vectors
-from pairlink.operators.nearest import SearchSettings, as_points, nearest
-from pairlink.plans import search, text, text_sql
+from pairlink.operators.features import abstract_vectors, with_terms
+from pairlink.operators.nearest import SearchSettings, nearest
+from pairlink.plans import inputs_sql, search, text, text_sql
 from pairlink.sources.tables import Tables
 from tests.awkward_tables import write_tables
-from tests.brute_force import abstract_counts
+from tests.brute_force import FEATURES, abstract_counts, examples_of, probabilities, solve
 from tests.support import run_sql
 
 
@@ -29,9 +29,9 @@ def share_close_enough(found, counts) -> float:
     return (distances <= 1.5 * exact[rows, ranks - 1]).mean()
 
 
-def points_of(spark, vectors):
-    rows = spark.createDataFrame(list(enumerate(vectors)), "id BIGINT, vector MAP<INT, INT>")
-    return as_points(rows.withColumn("vector", sparse_vector(F.col("vector"))), "id", "vector")
+def papers_with(spark, entries):
+    rows = spark.createDataFrame(enumerate(entries), "paper_id BIGINT, abstract MAP<INT, INT>")
+    return rows.withColumn("abstract", sparse_vector(F.col("abstract")))
 
 
 def test_every_paper_gets_five_close_neighbours_in_order(spark, data_dir):
@@ -45,15 +45,15 @@ def test_every_paper_gets_five_close_neighbours_in_order(spark, data_dir):
 
 
 def test_a_search_that_fails_its_audit_is_widened(spark, small_dir):
-    points = as_points(abstract_vectors(Tables(spark, small_dir).papers), "paper_id", "abstract")
+    papers = abstract_vectors(Tables(spark, small_dir).papers)
     with pytest.warns(UserWarning, match="audited neighbours"):
-        nearest(points, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=1))
-    found = nearest(points, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=8))
+        nearest(papers, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=1))
+    found = nearest(papers, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=8))
     assert share_close_enough(found.toPandas(), abstract_counts(small_dir)) >= 0.9
 
 
 def test_few_papers_get_all_the_others_and_empty_vectors_none(spark):
-    found = nearest(points_of(spark, [{0: 1}, {}, {0: 3}, {5: 1}]), 5).collect()
+    found = nearest(with_terms(papers_with(spark, [{0: 1}, {}, {0: 3}, {5: 1}])), 5).collect()
     assert sorted(map(tuple, found)) == [
         (0, 1, 3, 2),
         (0, 2, 2, 4),
@@ -66,29 +66,38 @@ def test_few_papers_get_all_the_others_and_empty_vectors_none(spark):
 
 def test_a_heap_of_copies_finds_copies(spark, as_if_large):
     vectors = [{1: 9, 2: 9}] * 3000 + [{n % 50: 1 + n % 7} for n in range(300)]
-    found = nearest(points_of(spark, vectors), 5).where("id < 3000").toPandas()
+    found = nearest(papers_with(spark, vectors), 5).where("id < 3000").toPandas()
     assert len(found) == 15_000 and (found.distance == 0).all()
 
 
-def test_suggestions_are_close_and_no_newer_than_the_submission(spark, data_dir):
+def test_suggestions_are_near_the_best_of_an_exhaustive_ranking(spark, data_dir):
     found = search.suggest_citations_for_submissions(spark, data_dir).toPandas()
-    years = run_sql(data_dir, "FROM papers").to_pandas().set_index("paper_id").pub_year.dropna()
-    submitted = run_sql(data_dir, "FROM submissions").to_pandas().set_index("submission_id")
-    papers = abstract_counts(data_dir).loc[lambda counts: counts.index.isin(years.index)]
-    entries = run_sql(data_dir, text_sql.SUBMISSION_VECTORS).to_pandas()
-    submissions = entries.pivot(index="submission_id", columns="term_index", values="term_count")
-    submissions = submissions.reindex(columns=papers.columns).fillna(0)
-    own_years = submitted.pub_year[submissions.index].fillna(np.inf).to_numpy()
-    allowed = years[papers.index].to_numpy() <= own_years[:, None]
-    exact = np.where(allowed, squared_distances(submissions.to_numpy(), papers.to_numpy()), np.inf)
-
-    rows = submissions.index.get_indexer(found.submission_id)
-    assert (exact[rows, papers.index.get_indexer(found.paper_id)] == found.abstract_dist).all()
-    assert (found.abstract_dist <= 1.5 * np.sort(exact, axis=1)[rows, 39]).mean() >= 0.97
+    # Every submission with every paper that is no newer, as pairs in an enlarged catalogue.
+    enlarged = f"""
+        cleaned AS (
+            SELECT 'new ' || submission_id AS paper_id, title, clean_abstract AS abstract,
+                   coalesce(pub_year, (SELECT max(pub_year) FROM papers)) AS pub_year, submission_id
+            FROM submissions JOIN ({text_sql.CLEAN_ABSTRACTS}) USING (submission_id)
+            SEMI JOIN ({text_sql.SUBMISSION_VECTORS}) USING (submission_id)),
+        enlarged AS (FROM cleaned UNION ALL BY NAME FROM papers)"""
+    pairs = """
+        SELECT s.paper_id AS source_id, p.paper_id::VARCHAR AS target_id, submission_id
+        FROM cleaned s JOIN papers p ON p.pub_year <= s.pub_year"""
+    every = examples_of(data_dir, f"{enlarged}, {inputs_sql.examples(pairs, 'enlarged')}")
+    every["paper_id"] = every.target_id.astype(int)
+    best = solve(examples_of(data_dir, inputs_sql.TRAINING_EXAMPLES), 0.01, 0)
+    every["score"] = probabilities(every, best)
+    every["true_rank"] = every.groupby("submission_id").score.rank("min", ascending=False)
+
+    exact = found[["submission_id", "paper_id"]].merge(every, how="left")
+    np.testing.assert_array_equal(found[FEATURES], exact[FEATURES])
+    np.testing.assert_allclose(found.score, exact.score, atol=1e-6)
+    assert (exact.true_rank <= 10).mean() >= 0.9
     ranked = found.assign(doubt=-found.score).sort_values(["doubt", "abstract_dist", "paper_id"])
-    ranks = ranked.groupby("submission_id").rank_no.agg(list).to_dict()
-    lengths = dict(zip(submissions.index, allowed.sum(axis=1).clip(max=10)))
-    assert ranks == {key: list(range(1, n + 1)) for key, n in lengths.items() if n}
+    lengths = every.groupby("submission_id").size().clip(upper=10)
+    assert ranked.groupby("submission_id").rank_no.agg(list).to_dict() == {
+        submission: list(range(1, n + 1)) for submission, n in lengths.items()
+    }
 
 
 def test_distinct_terms_are_estimated_within_five_percent(spark, data_dir):

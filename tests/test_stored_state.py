@@ -60,17 +60,8 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_
 
 def test_refreshed_examples_equal_a_rebuild_over_the_old_vocabularies(spark, awkward_dir, tmp_path):
     query = "SELECT source_id, target_id, label, abstract_dist, title_dist, year_diff FROM examples"
-    rebuilt = ",".join(
-        [
-            inputs_sql.VOCABULARY,
-            inputs_sql.LATEST_UPDATES,
-            inputs_sql.tokens("updated_papers", "updated_tokens"),
-            inputs_sql.vectors("updated_tokens"),
-            inputs_sql.usable(inputs_sql.TRAINING_PAIRS, "updated_papers"),
-            inputs_sql.SIGNED_COUNTS,
-            inputs_sql.EXAMPLES,
-        ]
-    )
+    updated = inputs_sql.examples(inputs_sql.TRAINING_PAIRS, "updated_papers")
+    rebuilt = f"{inputs_sql.LATEST_UPDATES}, {updated}"
     stored = VersionedTable(spark, f"{tmp_path}/examples")
     for _ in range(2):
         features.refresh_pair_features(spark, awkward_dir, str(tmp_path))

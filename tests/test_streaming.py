@@ -1,5 +1,8 @@
 """Streaming jobs that fail in the middle of a batch and are started again."""
 
+from concurrent.futures import ThreadPoolExecutor
+from queue import Queue
+
 import pytest
 
 from pairlink import schemas
@@ -83,3 +86,24 @@ def test_a_term_that_qualifies_late_keeps_its_earlier_counts(spark, tmp_path):
         [row] = VersionedTable(spark, f"{tmp_path}/vocabularies").latest().collect()
         published.append((row.term, row.term_count))
     assert published == [("early", 2), ("late", 4), ("late", 4)]
+
+
+def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    feed, sizes = Feed(spark, f"{tmp_path}/inbox", interval="100 milliseconds"), Queue()
+
+    def deliver(n_rows):
+        spark.range(n_rows, numPartitions=1).write.mode("append").parquet(feed.folder)
+
+    deliver(2)
+    with ThreadPoolExecutor() as pool:
+        stream = feed.read("id BIGINT")
+        job = pool.submit(feed.run, stream, lambda rows, _: sizes.put(rows.count()), str(tmp_path))
+        try:
+            assert sizes.get(timeout=120) == 2
+            deliver(3)
+            assert sizes.get(timeout=120) == 3
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        job.result(timeout=120)
