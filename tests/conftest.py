@@ -7,6 +7,8 @@ from pairlink.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
+BUILT_IN_FOLDERS = ("medium", "awkward")
+
 # Each example is a whole table and costs a Spark job.
 settings.register_profile(
     "tables", max_examples=5, deadline=None, derandomize=True, suppress_health_check=HealthCheck
@@ -19,9 +21,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        folders = metafunc.config.getoption("tables", None) or ["medium", "awkward"]
-        metafunc.parametrize("data_dir", folders, indirect=True)
+    folders = metafunc.config.getoption("tables", None) or BUILT_IN_FOLDERS
+    for name in {"data_dir", "module_data_dir"}.intersection(metafunc.fixturenames):
+        metafunc.parametrize(name, folders, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -55,11 +57,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
-@pytest.fixture
-def data_dir(request):
+def _data_folder(request, spark):
     """Typical tables with default settings, then awkward ones run as if they were large."""
-    if request.param not in ("medium", "awkward"):
-        return request.param
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+    is_built_in = request.param in BUILT_IN_FOLDERS
+    with configured(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir") if is_built_in else request.param
+
+
+data_dir = pytest.fixture(_data_folder, name="data_dir")
+module_data_dir = pytest.fixture(_data_folder, name="module_data_dir", scope="module")

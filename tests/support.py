@@ -42,7 +42,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))

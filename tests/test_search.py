@@ -45,7 +45,7 @@ def test_every_paper_gets_five_close_neighbours_in_order(spark, data_dir):
 
 
 def test_a_search_that_fails_its_audit_is_widened(spark, small_dir):
-    papers = abstract_vectors(Tables(spark, small_dir).papers)
+    papers = with_terms(abstract_vectors(Tables(spark, small_dir).papers))
     with pytest.warns(UserWarning, match="audited neighbours"):
         nearest(papers, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=1))
     found = nearest(papers, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=8))
