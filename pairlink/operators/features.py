@@ -3,8 +3,7 @@
 Text is tokenized and counted once per paper. Only sparse vectors are joined to the pairs.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from pairlink.functions import text, vectors
 from pairlink.functions.barriers import once
 from pairlink.functions.literals import literal
-from pairlink.functions.scores import ratio_or_zero
 from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
 from pairlink.operators.skew import is_small, lookup, prepare_lookup, spread
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
@@ -109,14 +107,20 @@ def pair_distances_per_side(
     return with_distances(joined, pairs.columns)
 
 
+def compare_vectors(
+    joined: DataFrame, measure: Callable[..., Column], suffix: str, fields: Sequence[str]
+) -> DataFrame:
+    """Add ``<field>_<suffix>``: a ``functions.vectors`` measure of each field's two vectors."""
+    both = {f"{field}_{suffix}": [F.col(f"{side}_{field}") for side in SIDES] for field in fields}
+    shared = {name: vectors.shared_indices(*pair) for name, pair in both.items()}
+    measured = {name: measure(*pair, F.col(name)) for name, pair in both.items()}
+    return joined.withColumns(shared).withColumns(measured)
+
+
 def with_distances(joined: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the ``FEATURES`` of pairs joined with their papers' vectors."""
-    return _with_shared_indices(joined, TEXT_FIELDS).select(
-        *keep,
-        vectors.squared_distance(*_operands("abstract")).alias("abstract_dist"),
-        vectors.squared_distance(*_operands("title")).alias("title_dist"),
-        year_gap().alias("year_diff"),
-    )
+    compared = compare_vectors(joined, vectors.squared_distance, "dist", TEXT_FIELDS)
+    return compared.withColumn("year_diff", year_gap()).select(*keep, *FEATURES)
 
 
 def feature_columns() -> list[Column]:
@@ -135,51 +139,6 @@ def as_examples(featured: DataFrame) -> DataFrame:
     return featured.select(*others, *feature_columns(), assemble(*FEATURES).alias("features"))
 
 
-def tfidf_vectors(papers: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """Replace each text field with its counts weighted by ``ln((N + 1) / (doc_freq + 1))``."""
-    vocabularies = Vocabularies.fit(papers, fields)
-    n_papers = papers.count()
-    weighted = {}
-    for field in fields:
-        idf = [math.log((n_papers + 1) / (df + 1)) for df in vocabularies[field].doc_freqs]
-        weighted[field] = vectors.reweight(F.col(field)["entries"], literal(idf, "array<double>"))
-    return (
-        vectorize(papers, vocabularies, fields)
-        .withColumns(weighted)
-        .withColumns({field: vectors.sparse_vector(F.col(field), "double") for field in fields})
-    )
-
-
-def with_cosines(joined: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """Add ``<field>_cosine`` to pairs joined with their papers' ``tfidf_vectors``."""
-    cosines = {f"{field}_cosine": vectors.cosine(*_operands(field)) for field in fields}
-    return _with_shared_indices(joined, fields).withColumns(cosines)
-
-
-def normalize_bylines(papers: DataFrame) -> DataFrame:
-    """Replace ``authors`` with a set of names and ``journal`` with a comparable key."""
-    return papers.withColumns(
-        {
-            "authors": text.author_set(F.col("authors")),
-            "journal": text.journal_key(F.col("journal")),
-        }
-    )
-
-
-def with_byline_overlap(joined: DataFrame) -> DataFrame:
-    """Add ``shared_authors``, ``author_jaccard`` and ``same_journal`` to pairs of such papers."""
-    shared = F.col("shared_authors")
-    either = F.size("source_authors") + F.size("target_authors") - shared
-    return joined.withColumn(
-        "shared_authors", F.size(F.array_intersect("source_authors", "target_authors"))
-    ).withColumns(
-        {
-            "author_jaccard": ratio_or_zero(shared, either),
-            "same_journal": F.col("source_journal") == F.col("target_journal"),
-        }
-    )
-
-
 def with_terms(papers: DataFrame, field: str = "abstract") -> DataFrame:
     """The papers whose count vector of that field is not all zero."""
     return papers.withColumn(field, once(F.col(field))).where(F.size(f"{field}.entries") > 0)
@@ -200,13 +159,3 @@ def _at_own_ranks(pooled: Vocabularies, fitted: Vocabularies, split: str, side:
         ranks = literal([rank_of.get(term) for term in pooled[field].terms], "array<int>")
         moved.append(vectors.reindex(F.col(field)["entries"], ranks).alias(field))
     return F.struct(F.lit(split).alias("split"), *moved)
-
-
-def _with_shared_indices(joined: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return joined.withColumns(
-        {f"shared_{field}": vectors.shared_indices(*_operands(field)[:2]) for field in fields}
-    )
-
-
-def _operands(field: str) -> list[Column]:
-    return [F.col(f"{prefix}_{field}") for prefix in (*SIDES, "shared")]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairlink.operators import features, linking
+from pairlink.operators import features, linking, refresh, similarity
 from pairlink.operators.merging import PAPER_RULE
 from pairlink.operators.pairs import has_binary_label
 from pairlink.operators.vocabulary import Vocabularies, fit_vocabularies
@@ -52,8 +52,8 @@ def refresh_pair_features(
         lambda: features.as_examples(features.pair_distances(pairs, vectors))
     )
     revised = materialize(PAPER_RULE.winners(tables.paper_updates))
-    renewed = materialize(linking.renew_examples(pairs, vectors, revised, vocabularies))
-    examples.write_next(linking.replace_examples(before, revised, renewed))
+    renewed = materialize(refresh.renew_examples(pairs, vectors, revised, vocabularies))
+    examples.write_next(refresh.replace_examples(before, revised, renewed))
     return renewed.drop("features")
 
 
@@ -66,16 +66,16 @@ def drop_empty_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_tfidf_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training pair the TF-IDF cosine of its abstracts, which ignores their length."""
     tables = Tables(spark, data_dir)
-    vectors = features.tfidf_vectors(tables.papers.select("paper_id", "abstract"), ["abstract"])
+    vectors = similarity.tfidf_vectors(tables.papers.select("paper_id", "abstract"), ["abstract"])
     joined = features.join_for_comparison(tables.train_pairs, vectors)
-    return features.with_cosines(joined, ["abstract"]).select(*PAIR, "label", "abstract_cosine")
+    return similarity.with_cosines(joined, ["abstract"]).select(*PAIR, "label", "abstract_cosine")
 
 
 def pair_author_journal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training pair its shared authors and whether its journals are the same."""
     tables = Tables(spark, data_dir)
-    bylines = features.normalize_bylines(tables.papers.select("paper_id", "authors", "journal"))
+    bylines = similarity.normalize_bylines(tables.papers.select("paper_id", "authors", "journal"))
     joined = features.join_for_comparison(tables.train_pairs, bylines)
-    return features.with_byline_overlap(joined).select(
+    return similarity.with_byline_overlap(joined).select(
         *PAIR, "label", "shared_authors", "author_jaccard", "same_journal"
     )

@@ -15,7 +15,12 @@ from pairlink.sources.tables import Tables
 from pairlink.workspace import new_folder
 
 
-def train_link_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_link_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: model.FitSettings = model.DEFAULT_FIT,
+) -> DataFrame:
     """Fit the elastic-net link model, save it with its vocabularies, and report it in one row."""
     tables = Tables(spark, data_dir)
     output = output or new_folder(spark, "model")
@@ -24,7 +29,7 @@ def train_link_model(spark: SparkSession, data_dir: str, output: str | None = No
     vectors = features.paper_vectors(tables.papers, vocabularies)
     pairs = tables.train_pairs.where(has_binary_label())
     tally = model.tally(features.pair_distances(pairs, vectors))
-    fitted = model.train(tally)
+    fitted = model.train(tally, settings)
     model_store.save_model(spark, fitted.model, output)
     return tally.agg(
         F.lit(fitted.n_pairs).cast("bigint").alias("n_pairs"),

@@ -78,11 +78,6 @@ def read_predictions(spark: SparkSession, path: str, id_type: str = "BIGINT") ->
     return read_delimited(spark, path, schema, PAIR_SEPARATOR)
 
 
-def write_edges(edges: DataFrame, path: str) -> None:
-    """Write an edge list in the layout that ``read_edges`` reads."""
-    write_delimited(edges.select(*PAIR), path, EDGE_SEPARATOR)
-
-
 def write_papers(papers: DataFrame, path: str) -> None:
     """Write papers in the layout that ``read_papers`` reads."""
     write_delimited(papers.select(*PAPER_COLUMNS), path, PAPER_SEPARATOR)

@@ -28,8 +28,8 @@ from pairlink.sources.versioned import VersionedTable
 from pairlink.streaming.feed import Feed
 from pairlink.workspace import cached
 
-# Just enough penalty to keep the coefficients finite while the pairs so far are separable.
-RUNNING_FIT = FitSettings(penalty=1e-8, l1_share=0.0, max_iterations=100, tolerance=1e-5)
+# No penalty: a few huge distances inflate a feature's deviation until any penalty silences it.
+RUNNING_FIT = FitSettings(penalty=0.0, l1_share=0.0, max_iterations=200, tolerance=1e-9)
 
 
 def score_candidates(

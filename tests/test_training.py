@@ -7,6 +7,7 @@ import pytest
 from pairlink.operators import model
 from pairlink.plans import inputs_sql, prediction, training
 from pairlink.streaming import backfills
+from pairlink.streaming.jobs import RUNNING_FIT
 from tests.brute_force import FEATURES, examples_of, log_loss, objective, probabilities, solve
 from tests.support import assert_same_rows
 
@@ -96,6 +97,13 @@ def test_streamed_model_is_close_to_the_unpenalised_minimum(spark, data_dir, tra
     assert final.log_loss <= log_loss(train, solve(train, 0, 0)) + 0.005
 
 
+def test_huge_distances_do_not_silence_a_feature_of_the_streamed_model(spark):
+    rows = [(10, 0, 0, 1.0, 900), (10, 0, 0, 0.0, 100), (90, 0, 0, 1.0, 100), (90, 0, 0, 0.0, 900)]
+    tally = spark.createDataFrame([*rows, (10**8, 0, 0, 0.0, 3)], TALLY).coalesce(1)
+    weights = model.fit(tally, RUNNING_FIT).model.weights
+    assert weights["abstract_dist"] == pytest.approx(-math.log(81) / 80, rel=0.01)
+
+
 def test_feature_quantiles_are_values_of_the_right_rank(spark, data_dir, train):
     rows = training.approx_feature_quantiles(spark, data_dir).collect()
     assert len({(row.feature, row.label, row.pct) for row in rows}) == len(rows) == 36
