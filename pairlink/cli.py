@@ -1,4 +1,4 @@
-"""Commands: ``predict`` and ``evaluate`` on text files; ``run`` and ``jobs`` on tables."""
+"""The command line, for work on text files and for the jobs on tables."""
 
 import argparse
 import inspect
@@ -77,6 +77,10 @@ def _evaluate(arguments: argparse.Namespace) -> None:
     ).show()
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    ingest.import_file(build_session(), arguments.table, arguments.path, arguments.data_dir).show()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     options = {name: vars(arguments)[name] for name in ("output", "model_folder")}
@@ -124,6 +128,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (predict, evaluate):
         command.add_argument("--id-type", choices=("bigint", "string"), default="bigint")
 
+    load = commands.add_parser("import", help="make text files a table, setting bad lines aside")
+    load.set_defaults(command=_import)
+    load.add_argument("table", choices=ingest.FILE_TABLES)
+    load.add_argument("path", help="a text file, or a folder of them")
+    load.add_argument("data_dir", help="the folder of tables, which must not have that one yet")
+
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.set_defaults(command=_run)
     add = run.add_argument

@@ -14,9 +14,16 @@ from pairlink.functions import text, vectors
 from pairlink.functions.barriers import once
 from pairlink.functions.literals import literal
 from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
-from pairlink.operators.skew import is_small, lookup, prepare_lookup, spread
+from pairlink.operators.skew import (
+    HotKeys,
+    is_small,
+    lookup,
+    prepare_lookup,
+    spread,
+    with_copies_bundled,
+)
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
-from pairlink.schemas import SIDES, SPLITS, TEXT_FIELDS
+from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
 from pairlink.workspace import materialize
 
 # The features of an example, in the order of its vector.
@@ -59,22 +66,30 @@ def abstract_vectors(papers: DataFrame) -> DataFrame:
     return vectorize(abstracts, Vocabularies.fit(abstracts, ["abstract"]), ["abstract"])
 
 
-def join_for_comparison(pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """``join_papers`` for papers that are costly to compute, such as vectors, and to compare.
+def compare_pairs(
+    pairs: DataFrame, papers: DataFrame, compare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join pairs to papers that are costly to compute, such as vectors, and ``compare`` the two.
 
     Either way both sides take the papers from one exchange, so they are computed once. Left to
     itself, Spark would broadcast a few pairs and compute the papers again for each side.
     """
     if is_small(papers):
-        return join_papers(spread(pairs), papers)
+        return compare(join_papers(spread(pairs), papers))
     if is_small(pairs):
         papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
-    return join_papers(pairs, papers.hint("merge"))
+    hot = HotKeys.find(pairs, *PAIR)
+    return with_copies_bundled(
+        pairs, PAIR, hot, lambda rows: compare(join_papers(rows, papers.hint("merge"), hot=hot))
+    )
 
 
-def pair_distances(pairs: DataFrame, papers: DataFrame) -> DataFrame:
-    """Add the three ``FEATURES`` to the pairs that have both papers among ``paper_vectors``."""
-    return with_distances(join_for_comparison(pairs, papers), pairs.columns)
+def pair_distances(pairs: DataFrame, papers: DataFrame, *also: str) -> DataFrame:
+    """Add the three ``FEATURES`` to the pairs that have both papers among ``paper_vectors``.
+
+    ``also`` names columns of the papers to keep, such as ``source_pub_year``.
+    """
+    return compare_pairs(pairs, papers, with_distances).select(*pairs.columns, *also, *FEATURES)
 
 
 def pair_distances_per_side(
@@ -95,16 +110,22 @@ def pair_distances_per_side(
         pooled[field] = Vocabulary(tuple(dict.fromkeys(terms)))
     counted = materialize(paper_vectors(papers, pooled))
     keys = {side: ("split", f"{side}_id") for side in SIDES}
-    joined = spread(pairs) if is_small(counted) else pairs
+    rows = spread(pairs) if is_small(counted) else pairs
     counted, hot = prepare_lookup(pairs, counted, *keys.values())
-    for side, key in keys.items():
+
+    def side_table(side: str) -> DataFrame:
         by_split = (_at_own_ranks(pooled, fitted, split, side) for split in splits)
         ranked = counted.select("paper_id", "pub_year", F.inline(F.array(*by_split))).withColumns(
             {field: vectors.sparse_vector(F.col(field)) for field in TEXT_FIELDS}
         )
-        table = as_side(ranked, side).withColumnRenamed(f"{side}_split", "split")
-        joined = lookup(joined, table, key, hot=hot)
-    return with_distances(joined, pairs.columns)
+        return as_side(ranked, side).withColumnRenamed(f"{side}_split", "split")
+
+    def compare(joined: DataFrame) -> DataFrame:
+        for side, key in keys.items():
+            joined = lookup(joined, side_table(side), key, hot=hot)
+        return with_distances(joined)
+
+    return with_copies_bundled(rows, PAIR, hot, compare).select(*pairs.columns, *FEATURES)
 
 
 def compare_vectors(
@@ -117,10 +138,10 @@ def compare_vectors(
     return joined.withColumns(shared).withColumns(measured)
 
 
-def with_distances(joined: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the ``FEATURES`` of pairs joined with their papers' vectors."""
+def with_distances(joined: DataFrame) -> DataFrame:
+    """Add the ``FEATURES`` to pairs joined with their papers' vectors."""
     compared = compare_vectors(joined, vectors.squared_distance, "dist", TEXT_FIELDS)
-    return compared.withColumn("year_diff", year_gap()).select(*keep, *FEATURES)
+    return compared.withColumn("year_diff", year_gap())
 
 
 def feature_columns() -> list[Column]:
@@ -147,7 +168,7 @@ def with_terms(papers: DataFrame, field: str = "abstract") -> DataFrame:
 def drop_empty_vectors(pairs: DataFrame, papers: DataFrame, field: str = "abstract") -> DataFrame:
     """Keep the pairs whose two vectors both have entries, counted in ``<side>_terms``."""
     sizes = with_terms(papers, field).select("paper_id", F.size(f"{field}.entries").alias("terms"))
-    kept = join_for_comparison(pairs, sizes)
+    kept = compare_pairs(pairs, sizes, lambda joined: joined)
     return kept.select(*pairs.columns, "source_terms", "target_terms")
 
 

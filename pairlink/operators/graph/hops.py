@@ -7,7 +7,7 @@ middle. So no paper that cites a hub is ever paired with all that the hub cites.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.literals import small_table
@@ -41,25 +41,26 @@ def hop_distances(pairs: DataFrame, citations: DataFrame) -> DataFrame:
 
 def _meeting_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Path lengths by way of each paper at most two hops after the source and before the target."""
-    ahead = _within_two_hops(pairs, edges, forward=True)
-    behind = _within_two_hops(reverse(pairs), reverse(edges), forward=False)
+    ahead = _within_two_hops(pairs, edges).withColumn("is_ahead", F.lit(True))
+    behind = _within_two_hops(reverse(pairs), reverse(edges)).withColumn("is_ahead", F.lit(False))
     near = materialize(ahead.unionByName(behind))
-    is_ahead = F.col("owner.forward")
-    sizes = near.groupBy(F.col("owner.paper_id").alias("paper_id")).agg(
-        F.count_if(is_ahead).alias("ahead"), F.count_if(~is_ahead).alias("behind")
+    sizes = near.groupBy(F.col("owner").alias("paper_id")).agg(
+        F.count_if("is_ahead").alias("ahead"), F.count_if(~F.col("is_ahead")).alias("behind")
     )
     meetings = shared_members(
         materialize(join_papers(pairs, sizes)),
         near,
-        _owner("source_id", forward=True),
-        _owner("target_id", forward=False),
+        {
+            "owner": (F.col("source_id"), F.col("target_id")),
+            "is_ahead": (F.lit(True), F.lit(False)),
+        },
         F.col("source_ahead") <= F.col("target_behind"),
     )
-    return meetings.select(*PAIR, (F.col("value") + F.col("other_value")).alias("hops"))
+    return meetings.select(*PAIR, (F.col("hops") + F.col("other_hops")).alias("hops"))
 
 
-def _within_two_hops(pairs: DataFrame, edges: DataFrame, forward: bool) -> DataFrame:
-    """For each source among the pairs, the set of papers it reaches, valued by distance."""
+def _within_two_hops(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each source among the pairs as ``owner``, the ``member`` papers it reaches, and ``hops``."""
     starts = pairs.select("source_id").distinct()
     itself = starts.withColumn("target_id", F.col("source_id"))
     one_step = materialize(lookup(edges, starts, "source_id", "left_semi"))
@@ -67,16 +68,11 @@ def _within_two_hops(pairs: DataFrame, edges: DataFrame, forward: bool) -> DataF
     return (
         reduce(DataFrame.unionByName, (s.withColumn("hops", F.lit(n)) for n, s in enumerate(steps)))
         .groupBy(*PAIR)
-        .agg(F.min("hops").alias("value"))
-        .select(_owner("source_id", forward), "target_id", "value")
-        .toDF("owner", "member", "value")
+        .min("hops")
+        .toDF("owner", "member", "hops")
     )
 
 
-def _owner(column: str, forward: bool) -> Column:
-    return F.struct(F.col(column).alias("paper_id"), F.lit(forward).alias("forward"))
-
-
 def _hub_paths(pairs: DataFrame, edges: DataFrame, hubs: list) -> DataFrame:
     """The length of each pair's shortest path that touches a hub."""
     id_type = edges.schema["source_id"].dataType.simpleString()

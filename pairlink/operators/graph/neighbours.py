@@ -1,5 +1,7 @@
 """Link scores from the neighbours that two papers have in common."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +21,28 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def shared_members(
-    pairs: DataFrame, sets: DataFrame, first: Column, second: Column, first_is_smaller: Column
+    pairs: DataFrame,
+    sets: DataFrame,
+    set_keys: Mapping[str, tuple[Column, Column]],
+    first_is_smaller: Column,
 ) -> DataFrame:
-    """Intersect two sets for every pair: those whose ``owner`` is ``first`` and ``second``.
+    """Intersect two sets for every pair, giving a row per pair and shared ``member``.
 
-    Gives a row per pair and shared ``member``. Any further column x of ``sets`` comes from both
-    sets, as x and ``other_x`` in no fixed order. Only the smaller set is listed, and each member
-    is looked up in the larger, so a huge set costs its partners nothing.
+    ``set_keys`` gives, for each column that identifies a set, its value for a pair's first and
+    second set. Any further column x of ``sets`` comes from both, as x and ``other_x`` in no fixed
+    order. Only the smaller set is listed, and each member is looked up in the larger, so a huge set
+    costs its partners nothing.
     """
-    smaller = F.when(first_is_smaller, first).otherwise(second)
-    larger = F.when(first_is_smaller, second).otherwise(first)
-    oriented = pairs.select(*PAIR, smaller.alias("owner"), larger.alias("other_owner"))
-    listed = grid_join(oriented, sets, "owner")
+    smaller, larger = {}, {}
+    for name, (first, second) in set_keys.items():
+        smaller[name] = F.when(first_is_smaller, first).otherwise(second)
+        larger[f"other_{name}"] = F.when(first_is_smaller, second).otherwise(first)
+    oriented = pairs.withColumns(smaller | larger).select(*PAIR, *smaller, *larger)
+    listed = grid_join(oriented, sets, list(smaller))
     others = sets.withColumnsRenamed({x: f"other_{x}" for x in sets.columns if x != "member"})
-    key = ("other_owner", "member")
+    key = [*larger, "member"]
     # One member can only be asked for often in a set that many pairs ask about.
-    hot = HotKeys.find(listed, key) if HotKeys.find(oriented, "other_owner") else NO_HOT_KEYS
+    hot = HotKeys.find(listed, key) if HotKeys.find(oriented, list(larger)) else NO_HOT_KEYS
     return lookup(listed, others, key, hot=hot)
 
 
@@ -51,7 +59,8 @@ def neighbour_scores(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     source, target = (F.col(name) for name in PAIR)
     source_degree, target_degree = F.col("source_degree"), F.col("target_degree")
     different = sized.where(source != target)
-    shared = shared_members(different, links, source, target, source_degree <= target_degree)
+    owners = {"owner": (source, target)}
+    shared = shared_members(different, links, owners, source_degree <= target_degree)
     common = (
         lookup(materialize(shared.select(*PAIR, "member")), degrees.toDF("member", "n"), "member")
         .groupBy(*PAIR)

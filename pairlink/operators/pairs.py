@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
-from pairlink.operators.skew import NO_HOT_KEYS, HotKeys, lookup, prepare_lookup
+from pairlink.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    lookup,
+    prepare_lookup,
+    with_copies_bundled,
+)
 from pairlink.schemas import PAIR, SIDES
 
 _SUFFIXES = {"source": "1", "target": "2"}
@@ -91,10 +97,14 @@ def enrich_pairs(pairs: DataFrame, papers: DataFrame, keep_unknown: str | None =
     if keep_unknown not in (None, *SIDES):
         raise ValueError(f"keep_unknown must be None or one of {SIDES}: {keep_unknown!r}")
     papers, hot = prepare_lookup(pairs, papers, *PAIR)
-    enriched = pairs
-    for side in SIDES:
-        how = "left" if side == keep_unknown else "inner"
-        enriched = lookup(enriched, _details(papers, side), f"{side}_id", how, hot)
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        for side in SIDES:
+            how = "left" if side == keep_unknown else "inner"
+            rows = lookup(rows, _details(papers, side), f"{side}_id", how, hot)
+        return rows
+
+    enriched = with_copies_bundled(pairs, PAIR, hot, enrich)
     return enriched.select(*pairs.columns, *enriched.drop(*pairs.columns).columns)
 
 

@@ -5,7 +5,7 @@ only where rows are joined: the result is always that of the plain join.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from pyspark.sql.types import IntegralType
 from pairlink import filesystem
 from pairlink.functions.literals import literal
 
+Key = str | Sequence[str]
+
 ROWS_PER_SLICE_SETTING = "spark.pairlink.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 25_000
 
@@ -67,7 +69,7 @@ class HotKeys:
         return bool(self.slices)
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str | Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, *keys: Key) -> "HotKeys":
         """Estimate the hot values of the keys, each a column or several, in one narrow scan."""
         limit = rows_per_slice(rows.sparkSession)
         rate = min(1.0, _PROBES_PER_SLICE / limit)
@@ -84,7 +86,7 @@ class HotKeys:
         most = _most_slices(rows.sparkSession)
         return cls({row.key: min(row.slices, most) for row in hottest.collect()})
 
-    def one_slice(self, rows: DataFrame, key: str | Sequence[str]) -> Column:
+    def one_slice(self, rows: DataFrame, key: Key) -> Column:
         """The slice that each of the rows goes to.
 
         It follows from the row's whole numbers and its partition, so copies of one row are
@@ -93,13 +95,12 @@ class HotKeys:
         numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
         return F.pmod(F.hash(F.spark_partition_id(), *numbers), self._slice_count(rows, key))
 
-    def all_slices(self, rows: DataFrame, key: str | Sequence[str]) -> Column:
+    def all_slices(self, rows: DataFrame, key: Key) -> Column:
         """A generator for the table that the rows will meet: one copy for each slice."""
         return F.explode(F.sequence(F.lit(0), self._slice_count(rows, key) - 1))
 
-    def _slice_count(self, rows: DataFrame, key: str | Sequence[str]) -> Column:
-        # Equal numbers of different types hash differently, so both sides use the rows' types.
-        hashed = F.xxhash64(*(F.col(n).try_cast(rows.schema[n].dataType) for n in _names(key)))
+    def _slice_count(self, rows: DataFrame, key: Key) -> Column:
+        hashed = F.xxhash64(*_typed_like(rows, key).values())
         counts = F.map_from_arrays(
             literal(list(self.slices), "array<bigint>"),
             literal(list(self.slices.values()), "array<int>"),
@@ -111,7 +112,7 @@ NO_HOT_KEYS = HotKeys({})
 
 
 def prepare_lookup(
-    rows: DataFrame, table: DataFrame, *keys: str | Sequence[str]
+    rows: DataFrame, table: DataFrame, *keys: Key
 ) -> tuple[DataFrame, HotKeys]:
     """Mark a small table for broadcast, which no key can unbalance, or else find the hot keys."""
     if is_small(table):
@@ -122,7 +123,7 @@ def prepare_lookup(
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str | Sequence[str],
+    key: Key,
     how: str = "inner",
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -142,44 +143,70 @@ def lookup(
     return sliced.join(repeated, [*names, "_slice"], how).drop("_slice")
 
 
-def busiest_keys(left: DataFrame, right: DataFrame, key: str, limit: int) -> DataFrame:
+def with_copies_bundled(
+    rows: DataFrame, key: Sequence[str], hot: HotKeys, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which adds columns to rows or drops rows, without repeating it for copies.
+
+    Rows of a much-repeated key go through as one row for each slice's worth of copies, and are
+    multiplied out afterwards. Where no part of the key is ``hot``, there can be no such rows.
+    """
+    repeated = HotKeys.find(rows, key) if hot else NO_HOT_KEYS
+    if not repeated:
+        return work(rows)
+    limit = F.lit(rows_per_slice(rows.sparkSession)).cast("bigint")
+    is_repeated = F.xxhash64(*key).isin(list(repeated.slices))
+    bundles = (
+        rows.where(is_repeated)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_left"))
+        .withColumn("_left", F.explode(F.sequence("_left", F.lit(1), -limit)))
+    )
+    done = work(rows.where(~is_repeated).withColumn("_left", F.lit(1)).unionByName(bundles))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", limit)))
+    return done.withColumn("_left", copies).drop("_left")
+
+
+def busiest_keys(left: DataFrame, right: DataFrame, key: Key, limit: int) -> DataFrame:
     """Up to ``limit`` keys whose join result exceeds a slice, with ``n_left`` and ``n_right``."""
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    is_left = F.col("is_left")
+    names, is_left = _names(key), F.col("is_left")
     result_size = F.col("n_left").cast("double") * F.col("n_right")
     return (
-        sides.groupBy(key)
+        left.select(*names, F.lit(True).alias("is_left"))
+        .union(right.select(*names, F.lit(False)))
+        .groupBy(*names)
         .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
         .where(result_size > rows_per_slice(left.sparkSession))
-        .orderBy(result_size.desc(), key)
+        .orderBy(result_size.desc(), *names)
         .limit(limit)
     )
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """Inner-join two tables that may both have many rows for a key.
 
     The result of a busy key is cut into a grid of tiles of about one slice each. Both tables are
     read twice.
     """
-    spark = left.sparkSession
-    hashed = F.xxhash64(F.col(key).try_cast(left.schema[key].dataType))
-    busy = busiest_keys(left, right, key, MAX_HOT_KEYS).select(hashed, "n_left", "n_right")
+    spark, names = left.sparkSession, _names(key)
+    right = right.withColumns(_typed_like(left, key))
+    busy = busiest_keys(left, right, key, MAX_HOT_KEYS).withColumn("hashed", F.xxhash64(*names))
     tile_rows, most_tiles = rows_per_slice(spark), _most_slices(spark)
-    grids = {value: _grid(*sizes, tile_rows, most_tiles) for value, *sizes in busy.collect()}
+    grids = {
+        row.hashed: _grid(row.n_left, row.n_right, tile_rows, most_tiles) for row in busy.collect()
+    }
     if not grids:
-        return left.join(right, key)
-    down = HotKeys({value: grid[0] for value, grid in grids.items()})
-    across = HotKeys({value: grid[1] for value, grid in grids.items()})
+        return left.join(right, names)
+    down = HotKeys({hashed: grid[0] for hashed, grid in grids.items()})
+    across = HotKeys({hashed: grid[1] for hashed, grid in grids.items()})
     left_tiles = left.withColumn("_down", down.one_slice(left, key)).withColumn(
         "_across", across.all_slices(left, key)
     )
-    right = right.withColumn(key, F.col(key).try_cast(left.schema[key].dataType))
     right_tiles = right.withColumn("_across", across.one_slice(right, key)).withColumn(
         "_down", down.all_slices(right, key)
     )
     # A fixed number keeps Spark from merging partitions that are small in but large out.
-    tile, partitions = [key, "_down", "_across"], shuffle_partitions(spark)
+    tile, partitions = [*names, "_down", "_across"], shuffle_partitions(spark)
     return (
         left_tiles.repartition(partitions, *tile)
         .join(right_tiles.repartition(partitions, *tile), tile)
@@ -199,5 +226,10 @@ def _most_slices(spark: SparkSession) -> int:
     return 8 * shuffle_partitions(spark)
 
 
-def _names(key: str | Sequence[str]) -> list[str]:
+def _typed_like(rows: DataFrame, key: Key) -> dict[str, Column]:
+    """The key in the rows' types, since equal numbers of different types hash differently."""
+    return {name: F.col(name).try_cast(rows.schema[name].dataType) for name in _names(key)}
+
+
+def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

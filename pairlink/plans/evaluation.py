@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pairlink.functions import scores
 from pairlink.functions.scores import CONFUSION
 from pairlink.operators import linking, metrics
-from pairlink.operators.features import join_for_comparison, paper_vectors, with_distances
+from pairlink.operators.features import pair_distances, paper_vectors
 from pairlink.operators.graph.edges import without_self_pairs
 from pairlink.operators.model import DEFAULT_COSTS, CostModel, predict, tally, train
 from pairlink.operators.pairs import has_binary_label, label_pairs, mark_edges
@@ -106,7 +106,7 @@ def accuracy_by_year(
     tables = Tables(spark, data_dir)
     labelled = materialize(label_pairs(tables.candidate_pairs, tables.citations))
     vectors = paper_vectors(tables.papers, Vocabularies.fit(tables.papers))
-    featured = with_distances(join_for_comparison(labelled, vectors), ["label", "source_pub_year"])
+    featured = pair_distances(labelled, vectors, "source_pub_year")
     scored = predict(featured, model).withColumnRenamed("source_pub_year", "source_year")
     return metrics.accuracy_with_overall(scored, "source_year")
 

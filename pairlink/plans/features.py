@@ -1,5 +1,7 @@
 """Tables of pair features."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairlink.operators import features, linking, refresh, similarity
@@ -67,15 +69,14 @@ def pair_tfidf_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training pair the TF-IDF cosine of its abstracts, which ignores their length."""
     tables = Tables(spark, data_dir)
     vectors = similarity.tfidf_vectors(tables.papers.select("paper_id", "abstract"), ["abstract"])
-    joined = features.join_for_comparison(tables.train_pairs, vectors)
-    return similarity.with_cosines(joined, ["abstract"]).select(*PAIR, "label", "abstract_cosine")
+    with_cosine = partial(similarity.with_cosines, fields=["abstract"])
+    compared = features.compare_pairs(tables.train_pairs, vectors, with_cosine)
+    return compared.select(*PAIR, "label", "abstract_cosine")
 
 
 def pair_author_journal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training pair its shared authors and whether its journals are the same."""
     tables = Tables(spark, data_dir)
     bylines = similarity.normalize_bylines(tables.papers.select("paper_id", "authors", "journal"))
-    joined = features.join_for_comparison(tables.train_pairs, bylines)
-    return similarity.with_byline_overlap(joined).select(
-        *PAIR, "label", "shared_authors", "author_jaccard", "same_journal"
-    )
+    compared = features.compare_pairs(tables.train_pairs, bylines, similarity.with_byline_overlap)
+    return compared.select(*PAIR, "label", "shared_authors", "author_jaccard", "same_journal")

@@ -1,5 +1,7 @@
 """Getting data in: parsing raw lines, validating tables and merging changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,31 @@ from pairlink.sources.merged import MergedTable
 from pairlink.sources.tables import Tables
 from pairlink.workspace import new_folder
 
+# The parser and the columns of each table that can be imported from text files.
+FILE_TABLES = {
+    "papers": (lines.parse_paper_lines, PAPER_COLUMNS),
+    "train_pairs": (partial(lines.parse_pair_lines, labelled=True), (*PAIR, "label")),
+    "test_pairs": (partial(lines.parse_pair_lines, labelled=True), (*PAIR, "label")),
+    "candidate_pairs": (partial(lines.parse_pair_lines, labelled=False), PAIR),
+    "citations": (lines.parse_edge_lines, PAIR),
+}
+
+
+def import_file(spark: SparkSession, table: str, path: str, data_dir: str) -> DataFrame:
+    """Make text files a new table of the data folder, and count their lines by status.
+
+    Malformed lines go to ``<table>.rejected/quarantine`` beside it, with their line numbers.
+    """
+    parse, columns = FILE_TABLES[table]
+    stored = lines.store_checked(
+        parse(lines.read_lines(spark, path)),
+        f"{data_dir}/{table}.rejected",
+        accepted=columns,
+        quarantined=["line_id", "raw_line"],
+        accepted_path=Tables(spark, data_dir).path(table),
+    )
+    return stored.groupBy("status").agg(F.count("*").alias("n_lines"))
+
 
 def read_paper_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the paper lines into a typed table and a quarantine; give each line's status."""

@@ -90,7 +90,6 @@ def backtest_by_year(
     tables = Tables(spark, data_dir)
     pairs = tables.train_pairs.where(has_binary_label())
     vectors = features.paper_vectors(tables.papers, Vocabularies.fit(tables.papers))
-    joined = features.join_for_comparison(pairs, vectors)
-    examples = features.with_distances(joined, keep=["label", "source_pub_year"])
+    examples = features.pair_distances(pairs, vectors, "source_pub_year")
     tally = model.tally(examples, F.col("source_pub_year").alias("source_year"))
     return selection.backtest(tally, years)

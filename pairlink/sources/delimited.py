@@ -23,7 +23,9 @@ _CHUNK_BITS = 16
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str, **options) -> DataFrame:
     """Read headerless files by position. Empty fields are null and text keeps its spaces."""
-    return spark.read.csv(path, schema=schema, sep=sep, mode="FAILFAST", **options)
+    # A parser that skips unused columns would not notice a line with too many or too few fields.
+    reader = spark.read.option("columnPruning", False)
+    return reader.csv(path, schema=schema, sep=sep, mode="FAILFAST", **options)
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = PAIR_SEPARATOR) -> None:

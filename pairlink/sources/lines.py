@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlink import filesystem
 from pairlink.functions import parsing
 from pairlink.functions.barriers import once
-from pairlink.operators.ranking import running_totals
 from pairlink.operators.skew import spread
 from pairlink.operators.validation import first_fault, is_ok
 from pairlink.schemas import PAIR, PAPER_COLUMNS
@@ -22,11 +21,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("raw_line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.lit(1).alias("lines"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # One row per file split, like the list that Spark plans the scan from. No line is shuffled.
+    splits = lines.groupBy("file", "block").agg(
+        F.count("*").alias("n"), F.max("place").alias("end")
+    )
+    last_line = F.sum("n").over(Window.orderBy("file", "block"))
+    shifts = splits.select("file", "block", (last_line - F.col("end")).alias("shift"))
+    return lines.join(F.broadcast(shifts), ["file", "block"]).select(
+        (F.col("place") + F.col("shift")).alias("line_id"), "raw_line"
     )
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    numbered = running_totals(placed, [], ["file", "block", "place"], ["lines"])
-    return numbered.select(F.col("running_lines").alias("line_id"), "raw_line")
 
 
 def parse_paper_lines(lines: DataFrame) -> DataFrame:
@@ -68,16 +73,23 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 
 
 def store_checked(
-    checked: DataFrame, output: str, accepted: Sequence[str], quarantined: Sequence[str]
+    checked: DataFrame,
+    output: str,
+    accepted: Sequence[str],
+    quarantined: Sequence[str],
+    accepted_path: str | None = None,
 ) -> DataFrame:
     """Write the given columns to ``output/accepted`` or ``output/quarantine``, by ``status``.
 
-    Returns both stored tables as one, with nulls in the columns that a row's table lacks.
+    ``accepted_path`` puts the accepted table elsewhere. Returns both stored tables as one, with
+    nulls in the columns that a row's table lacks.
     """
     filesystem.require_absent(checked.sparkSession, output)
+    good = checked.where(is_ok()).select(*accepted)
+    bad = checked.where(~is_ok()).select(*quarantined, "status")
     with cached(checked):
-        good = store(checked.where(is_ok()).select(*accepted), f"{output}/accepted")
-        bad = store(checked.where(~is_ok()).select(*quarantined, "status"), f"{output}/quarantine")
+        good = store(good, accepted_path or f"{output}/accepted")
+        bad = store(bad, f"{output}/quarantine")
     return good.withColumn("status", F.lit("ok")).unionByName(bad, allowMissingColumns=True)
 
 

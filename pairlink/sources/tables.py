@@ -64,5 +64,9 @@ class Tables:
         """Words that a clean abstract does not hold."""
         return self._read("stop_words", schemas.STOP_WORDS)
 
+    def path(self, name: str) -> str:
+        """Where the table of that name lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))

@@ -8,9 +8,10 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairlink import schemas
+from pairlink import cli, schemas
 from pairlink.plans import ingest
 from pairlink.sources import delimited, lines
+from pairlink.sources.tables import Tables
 from tests.awkward_tables import ODD_TEXTS, PAPER_LINES
 from tests.support import configured
 
@@ -54,6 +55,22 @@ def test_strict_readers_stop_at_a_malformed_line(spark, file_of, content):
         delimited.read_pairs(spark, file_of(content)).collect()
 
 
+@pytest.mark.parametrize("content", ["1;1995;a;b;c;d;e\n", "1;1995;a;b;c\n"])
+def test_a_wrong_number_of_fields_is_noticed_whichever_columns_are_used(spark, file_of, content):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        delimited.read_papers(spark, file_of(content)).select("abstract").collect()
+
+
+def test_importing_a_file_makes_a_table_and_numbers_its_bad_lines(spark, file_of, tmp_path):
+    command = ["import", "train_pairs", file_of("1,2,1\n\n3,4,yes\r\n5,6,0\r\n"), str(tmp_path)]
+    cli.main(command)
+    assert sorted(Tables(spark, str(tmp_path)).train_pairs.collect()) == [(1, 2, 1), (5, 6, 0)]
+    rejected = spark.read.parquet(f"{tmp_path}/train_pairs.rejected/quarantine")
+    assert sorted(rejected.collect()) == [(2, "", "bad_shape"), (3, "3,4,yes", "bad_label")]
+    with pytest.raises(FileExistsError):
+        cli.main(command)
+
+
 def test_one_ordered_file_from_many_chunks_is_read_back_in_order(spark, tmp_path, as_if_large):
     numbers, folder = spark.range(600_000, 0, -1), tmp_path / "ordered"
     delimited.write_ordered_file(numbers, F.col("id").cast("string"), ["id"], str(folder))
@@ -61,7 +78,16 @@ def test_one_ordered_file_from_many_chunks_is_read_back_in_order(spark, tmp_path
     assert file.read_text() == "".join(f"{n}\n" for n in range(1, 600_001))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
         numbered = lines.read_lines(spark, str(folder))
-    assert numbered.where(F.col("line_id").cast("string") == F.col("raw_line")).count() == 600_000
+        assert numbered.where("cast(line_id AS STRING) = raw_line").count() == 600_000
+
+
+def test_lines_of_several_files_are_numbered_by_file_name(spark, tmp_path):
+    for name, content in {"b": "2\n3\n4", "a": "1\n", "c": "", "d": "5\n6\n"}.items():
+        (tmp_path / name).write_text(content)
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"}
+    with configured(spark, one_task):
+        numbered = lines.read_lines(spark, str(tmp_path)).collect()
+    assert sorted(numbered) == [(n, str(n)) for n in range(1, 7)]
 
 
 def test_bad_paper_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pairlink.operators import ranking
-from pairlink.operators.skew import HotKeys, grid_join, lookup
+from pairlink.operators.skew import HotKeys, grid_join, lookup, with_copies_bundled
 from tests.support import assert_same_rows, configured
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -42,6 +42,19 @@ def test_a_lookup_spreads_a_hot_key(spark, columns):
     assert largest_share(lookup(rows, table, "key")) < 0.3
 
 
+def test_copies_are_worked_on_in_bundles_and_spread_even_from_one_partition(spark):
+    rows = skewed(spark, 4010, "a").select("key", (F.col("a") < 42).alias("early")).coalesce(1)
+    table, hot, sizes = spark.range(3000).toDF("key"), HotKeys.find(rows, "key"), []
+
+    def work(bundles):
+        sizes.append(bundles.where("key = 0").count())
+        return lookup(bundles, table, "key", hot=hot)
+
+    result = with_copies_bundled(rows, ["key"], hot, work)
+    assert_same_rows(result.collect(), rows.join(table, "key").collect())
+    assert sizes == [2 + 100] and largest_share(result) < 0.25
+
+
 def test_a_lookup_refuses_joins_that_would_repeat_table_rows(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")
