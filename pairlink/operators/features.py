@@ -14,14 +14,7 @@ from pairlink.functions import text, vectors
 from pairlink.functions.barriers import once
 from pairlink.functions.literals import literal
 from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
-from pairlink.operators.skew import (
-    HotKeys,
-    is_small,
-    lookup,
-    prepare_lookup,
-    spread,
-    with_copies_bundled,
-)
+from pairlink.operators.skew import is_small, lookup, prepare_lookup, spread, with_copies_bundled
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
 from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
 from pairlink.workspace import materialize
@@ -78,10 +71,7 @@ def compare_pairs(
         return compare(join_papers(spread(pairs), papers))
     if is_small(pairs):
         papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
-    hot = HotKeys.find(pairs, *PAIR)
-    return with_copies_bundled(
-        pairs, PAIR, hot, lambda rows: compare(join_papers(rows, papers.hint("merge"), hot=hot))
-    )
+    return join_papers(pairs, papers.hint("merge"), then=compare)
 
 
 def pair_distances(pairs: DataFrame, papers: DataFrame, *also: str) -> DataFrame:
@@ -111,7 +101,7 @@ def pair_distances_per_side(
     counted = materialize(paper_vectors(papers, pooled))
     keys = {side: ("split", f"{side}_id") for side in SIDES}
     rows = spread(pairs) if is_small(counted) else pairs
-    counted, hot = prepare_lookup(pairs, counted, *keys.values())
+    counted, hot = prepare_lookup(pairs, counted, *keys.values(), PAIR)
 
     def side_table(side: str) -> DataFrame:
         by_split = (_at_own_ranks(pooled, fitted, split, side) for split in splits)

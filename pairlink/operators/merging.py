@@ -39,7 +39,8 @@ class MergeRule:
         """
         was_merged = F.col(self.sequence).isNotNull()
         changed_keys = changes.select(*self.key).distinct()
-        untouched = lookup(table.where(~was_merged), changed_keys, self.key, "left_anti")
+        original = table.where(~was_merged)
+        untouched = lookup(original, changed_keys, self.key, "left_anti", copies=self.key)
         return untouched.unionByName(self.winners(table.where(was_merged).unionByName(changes)))
 
 

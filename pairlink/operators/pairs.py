@@ -1,18 +1,13 @@
 """Joins between pairs, their two papers and the true network."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
-from pairlink.operators.skew import (
-    NO_HOT_KEYS,
-    HotKeys,
-    lookup,
-    prepare_lookup,
-    with_copies_bundled,
-)
+from pairlink.operators.skew import NO_HOT_KEYS, lookup, prepare_lookup, with_copies_bundled
 from pairlink.schemas import PAIR, SIDES
 
 _SUFFIXES = {"source": "1", "target": "2"}
@@ -55,17 +50,24 @@ def as_side(papers: DataFrame, side: str) -> DataFrame:
 
 
 def join_papers(
-    pairs: DataFrame, papers: DataFrame, how: str = "inner", hot: HotKeys | None = None
+    pairs: DataFrame,
+    papers: DataFrame,
+    how: str = "inner",
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
 ) -> DataFrame:
     """Add the columns of a per-paper table to each pair, as ``source_*`` and ``target_*``.
 
-    Both sides use one list of hot papers, which lets Spark shuffle the papers only once.
+    Both sides use one list of hot papers, which lets Spark shuffle the papers only once. ``then``
+    may add further columns, and like the joins it is not repeated for copies of a pair.
     """
-    if hot is None:
-        papers, hot = prepare_lookup(pairs, papers, *PAIR)
-    for side in SIDES:
-        pairs = lookup(pairs, as_side(papers, side), f"{side}_id", how, hot)
-    return pairs
+    papers, hot = prepare_lookup(pairs, papers, *PAIR, PAIR)
+
+    def join(rows: DataFrame) -> DataFrame:
+        for side in SIDES:
+            rows = lookup(rows, as_side(papers, side), f"{side}_id", how, hot)
+        return then(rows)
+
+    return with_copies_bundled(pairs, PAIR, hot, join)
 
 
 def with_years(pairs: DataFrame, papers: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def attach_endpoint(pairs: DataFrame, papers: DataFrame, side: str) -> DataFrame
     key = f"{side}_id"
     details = _details(papers, side)
     paired = (
-        lookup(pairs, details.withColumn("_known", F.lit(True)), key, "left")
+        lookup(pairs, details.withColumn("_known", F.lit(True)), key, "left", copies=PAIR)
         .withColumn(key, F.when(F.col("_known"), F.col(key)))
         .drop("_known")
     )
@@ -96,7 +98,7 @@ def enrich_pairs(pairs: DataFrame, papers: DataFrame, keep_unknown: str | None =
     """
     if keep_unknown not in (None, *SIDES):
         raise ValueError(f"keep_unknown must be None or one of {SIDES}: {keep_unknown!r}")
-    papers, hot = prepare_lookup(pairs, papers, *PAIR)
+    papers, hot = prepare_lookup(pairs, papers, *PAIR, PAIR)
 
     def enrich(rows: DataFrame) -> DataFrame:
         for side in SIDES:
@@ -114,7 +116,7 @@ def mark_edges(pairs: DataFrame, edges: DataFrame, flag: str, distinct: bool = F
     Pairs known to be ``distinct`` need no search for a much-repeated one.
     """
     present = edges.select(*PAIR).distinct().withColumn(flag, F.lit(True))
-    marked = lookup(pairs, present, PAIR, "left", NO_HOT_KEYS if distinct else None)
+    marked = lookup(pairs, present, PAIR, "left", NO_HOT_KEYS if distinct else None, copies=PAIR)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -61,9 +61,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of slices for each hot key, by the key's hash. Other keys have one slice."""
+    """The number of slices for each hot value of a key, by its hash. Other values have one."""
 
     slices: Mapping[int, int]
+    found_in: frozenset[tuple[str, ...]] = frozenset()
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -76,15 +77,18 @@ class HotKeys:
         hashes = F.array(*(F.xxhash64(*_names(key)) for key in keys))
         hottest = (
             rows.sample(rate, seed=0)
-            .select(F.explode(hashes).alias("key"))
-            .groupBy("key")
+            .select(F.posexplode(hashes).alias("key", "hashed"))
+            .groupBy("key", "hashed")
             .agg(F.ceil(F.count("*") / (rate * limit)).alias("slices"))
             .where(F.col("slices") > 1)
-            .orderBy(F.desc("slices"), "key")
-            .limit(MAX_HOT_KEYS)
+            .orderBy(F.desc("slices"), "hashed")
+            .take(MAX_HOT_KEYS)
         )
         most = _most_slices(rows.sparkSession)
-        return cls({row.key: min(row.slices, most) for row in hottest.collect()})
+        slices: dict[int, int] = {}
+        for row in hottest:
+            slices.setdefault(row.hashed, min(row.slices, most))
+        return cls(slices, frozenset(tuple(_names(keys[row.key])) for row in hottest))
 
     def one_slice(self, rows: DataFrame, key: Key) -> Column:
         """The slice that each of the rows goes to.
@@ -126,16 +130,20 @@ def lookup(
     key: Key,
     how: str = "inner",
     hot: HotKeys | None = None,
+    copies: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has few rows for any key.
 
     Unless ``hot`` is given, the rows may be scanned for it first, so they should be cheap to read.
+    If whole rows can be much repeated, name the key that they are known by as ``copies``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched table rows: how={how!r}")
     names = _names(key)
     if hot is None:
-        table, hot = prepare_lookup(rows, table, names)
+        table, hot = prepare_lookup(rows, table, *{tuple(names), tuple(copies or names)})
+    if copies:
+        return with_copies_bundled(rows, copies, hot, lambda few: lookup(few, table, key, how, hot))
     if not hot:
         return rows.join(table, names, how)
     sliced = rows.withColumn("_slice", hot.one_slice(rows, names))
@@ -149,13 +157,12 @@ def with_copies_bundled(
     """Apply ``work``, which adds columns to rows or drops rows, without repeating it for copies.
 
     Rows of a much-repeated key go through as one row for each slice's worth of copies, and are
-    multiplied out afterwards. Where no part of the key is ``hot``, there can be no such rows.
+    multiplied out afterwards. ``hot`` must come from a search that included this key.
     """
-    repeated = HotKeys.find(rows, key) if hot else NO_HOT_KEYS
-    if not repeated:
+    if tuple(key) not in hot.found_in:
         return work(rows)
     limit = F.lit(rows_per_slice(rows.sparkSession)).cast("bigint")
-    is_repeated = F.xxhash64(*key).isin(list(repeated.slices))
+    is_repeated = F.xxhash64(*key).isin(list(hot.slices))
     bundles = (
         rows.where(is_repeated)
         .groupBy(*rows.columns)

@@ -8,18 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink import schemas
-from pairlink.functions.literals import small_table
+from pairlink.functions.scores import total
 from pairlink.operators import features, metrics, vocabulary
-from pairlink.operators.model import (
-    COEFFICIENTS_SCHEMA,
-    CostModel,
-    FitSettings,
-    LinkModel,
-    fit,
-    mean_loss,
-    predict,
-)
+from pairlink.operators.model import CostModel, FitSettings, LinkModel, fit, mean_loss, predict
 from pairlink.operators.pairs import has_binary_label, label_pairs
+from pairlink.operators.skew import is_small
 from pairlink.operators.validation import is_ok
 from pairlink.schemas import PAIR
 from pairlink.sources.lines import parse_pair_lines
@@ -56,9 +49,12 @@ def track_accuracy(
     totals = VersionedTable(feed.spark, f"{output}/totals")
 
     def add(candidates: DataFrame, batch_id: int) -> None:
-        asked_about = citations.join(candidates, list(PAIR), "left_semi")
+        network = citations
+        if is_small(candidates):
+            # The network is then only scanned for this batch, not shuffled.
+            network = citations.join(F.broadcast(candidates), list(PAIR), "left_semi")
         with cached(predict(features.pair_distances(candidates, paper_vectors), model)) as decided:
-            matrix = metrics.confusion_matrix(label_pairs(decided, asked_about))
+            matrix = metrics.confusion_matrix(label_pairs(decided, network))
             totals.write(batch_id, metrics.add_up_matrices(_on_top(matrix, totals, batch_id)))
 
     feed.run(feed.read(schemas.PAIRS), add, output)
@@ -141,11 +137,13 @@ def update_link_model(
         cells = _on_top(examples, tallies, batch_id).groupBy(*features.FEATURES, "label")
         tallies.write(batch_id, cells.agg(F.sum("n_pairs").alias("n_pairs")))
         tally = tallies.read(batch_id)
-        fitted = fit(tally, settings)
-        loss = tally.agg(mean_loss(fitted.model.margin())).first()[0]
-        row = {"n_pairs": fitted.n_pairs, **fitted.model.report(), "log_loss": loss}
-        schema = f"n_pairs BIGINT, {COEFFICIENTS_SCHEMA}, log_loss DOUBLE"
-        models.write(batch_id, small_table(feed.spark, [row], schema))
+        model = fit(tally, settings).model
+        report = tally.agg(
+            total("n_pairs").alias("n_pairs"),
+            *(F.lit(value).alias(name) for name, value in model.report().items()),
+            mean_loss(model.margin()).alias("log_loss"),
+        )
+        models.write(batch_id, report)
 
     feed.run(feed.read(schemas.LABELLED_PAIRS).where(has_binary_label()), learn, output)
 

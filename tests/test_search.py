@@ -115,6 +115,17 @@ def test_distinct_terms_are_estimated_within_five_percent(spark, data_dir):
         assert row.terms_to_date == pytest.approx(so_far.token.nunique(), rel=0.05)
 
 
+def test_the_empty_token_is_a_term_and_a_year_may_have_none(spark, tmp_path):
+    papers = [(1, 2000, "", None, None, None), (2, 2001, None, None, None, "a A")]
+    estimates = text.approx_distinct_terms(spark, write_tables(tmp_path, papers=papers))
+    assert sorted(estimates.collect()) == [
+        ("abstract", 2000, 0, 0, 0),
+        ("abstract", 2001, 2, 1, 1),
+        ("title", 2000, 1, 1, 1),
+        ("title", 2001, 0, 0, 1),
+    ]
+
+
 def assert_frequent_terms_are_bounded(spark, data_dir):
     found = text.approx_frequent_terms(spark, data_dir).toPandas()
     for field, stats in run_sql(data_dir, text_sql.TERM_STATS).to_pandas().groupby("field"):

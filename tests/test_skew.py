@@ -27,6 +27,13 @@ def test_only_crowded_keys_are_hot(spark):
     assert not HotKeys.find(spark.range(1000), "id")
 
 
+def test_a_value_that_is_hot_in_two_keys_gets_the_slices_of_the_busier(spark):
+    rows = spark.range(1000).selectExpr("47L AS always", "greatest(id, 47) AS sometimes", "id")
+    hot = HotKeys.find(rows, *rows.columns)
+    assert list(hot.slices.values()) == [50]
+    assert hot.found_in == {("always",), ("sometimes",)}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_the_plain_join_even_across_key_types(spark, how):
     rows = skewed(spark, 1000, "a")
