@@ -6,6 +6,8 @@ even if it is one long chain (Bögeholz, Brand and Todor, "In-database connected
 analysis", 2020).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,7 @@ def connected_components(papers: DataFrame, citations: DataFrame) -> DataFrame:
 
     # Going from the smallest graph back to the papers joins each table only once.
     members = papers.select("paper_id", F.col("paper_id").alias("group"))
-    final = None
-    for groups in reversed([members, *contractions]):
-        final = groups if final is None else _follow(groups, final)
-    final = materialize(final)
+    final = materialize(reduce(_follow, reversed([members, *contractions])))
 
     components = final.groupBy("group").agg(
         F.min("paper_id").alias("component_id"), F.count("*").alias("component_size")
@@ -59,7 +58,7 @@ def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return between.select(F.least(*ends), F.greatest(*ends)).toDF(*PAIR).distinct()
 
 
-def _follow(groups: DataFrame, later: DataFrame) -> DataFrame:
-    """Replace each group with the one that it went on to join, if any."""
+def _follow(later: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace each of the groups with the ``later`` one that it went on to join, if any."""
     joined = lookup(groups, later.toDF("group", "later_group"), "group", "left")
     return joined.select("paper_id", F.coalesce("later_group", "group").alias("group"))

@@ -10,6 +10,9 @@ from pairlink import filesystem
 from pairlink.operators.skew import spread
 from pairlink.sources.versioned import VersionedTable
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,6 +32,7 @@ class Feed:
         return (
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", self.files_per_batch)
+            .option("maxFileAge", _ANY_AGE)
             .parquet(self.folder, recursiveFileLookup=True)
         )
 

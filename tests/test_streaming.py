@@ -1,17 +1,20 @@
 """Streaming jobs that fail in the middle of a batch and are started again."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
 from queue import Queue
 
 import pytest
 
 from pairlink import schemas
+from pairlink.operators.skew import is_small
 from pairlink.plans import evaluation_sql, inputs_sql, text_sql
 from pairlink.sources.versioned import VersionedTable
 from pairlink.streaming import backfills, backfills_sql, jobs
 from pairlink.streaming.feed import Feed
 from tests.brute_force import examples_of, log_loss
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, configured
 
 
 @pytest.fixture
@@ -107,3 +110,23 @@ def test_a_feed_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
             for query in spark.streams.active:
                 query.stop()
         job.result(timeout=120)
+
+
+def test_a_file_written_long_before_it_arrives_is_still_read(spark, tmp_path):
+    feed, seen = Feed(spark, f"{tmp_path}/inbox"), []
+    for n_rows, written_at in ((2, time.time()), (3, time.time() - 400 * 86_400)):
+        delivery = tmp_path / "inbox" / str(n_rows)
+        spark.range(n_rows, numPartitions=1).write.parquet(str(delivery))
+        os.utime(next(delivery.glob("part-*")), (written_at, written_at))
+        feed.run(feed.read("id BIGINT"), lambda rows, _: seen.append(rows.count()), str(tmp_path))
+    assert seen == [2, 3]
+
+
+def test_the_size_of_a_batch_is_known_to_the_broadcast_check(spark, tmp_path):
+    feed, small = Feed(spark, f"{tmp_path}/inbox"), []
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        for n_rows in (10, 100_000):
+            spark.range(n_rows).write.mode("append").parquet(feed.folder)
+            stream = feed.read("id BIGINT")
+            feed.run(stream, lambda rows, _: small.append(is_small(rows)), str(tmp_path))
+    assert small == [True, False]
