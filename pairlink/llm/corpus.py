@@ -53,6 +53,11 @@ def document_key() -> Column:
     )
 
 
+def random_share(purpose: str) -> Column:
+    """A number from 0 to 1 that looks random, but follows from the document and the purpose."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), document_key()), 11) / 2.0**53
+
+
 def scratch_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex[:12]}"

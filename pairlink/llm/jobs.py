@@ -5,16 +5,29 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlink.llm import secret_scan, spans
+from pairlink.llm import pii, secret_scan, spans
 from pairlink.llm.corpus import read_documents, read_table, whole_text
 from pairlink.llm.decontamination import decontaminate
+from pairlink.llm.language_id import fit_languages, identify_languages
+from pairlink.llm.mixing import mix
+from pairlink.llm.ngram_lm import score_documents
 from pairlink.llm.quality import judge_quality
+from pairlink.llm.simhash import near_duplicate_groups
 from pairlink.llm.substring_dedup import remove_repeats
 from pairlink.llm.token_counts import count_tokens
+from pairlink.llm.topics import with_topics
 
 DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, with counts and a digest of the pattern matches."""
+    matched = F.filter("pii", lambda span: span.by_pattern)
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id", *_span_report(F.col("pii"), matched, pii.PATTERN_KINDS)
+    )
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's credentials, with counts and a digest of those of the base rules."""
     kinds, found = [rule.kind for rule in secret_scan.BASE_RULES], F.col("secrets")
@@ -48,12 +61,55 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).select(
+        "document.doc_id",
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("leader.doc_id").alias("component_id"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select half of the tokens so that sources, languages and topics are more even."""
+    targets = dict.fromkeys(["source", "lang", "topic"])
+    mixed = mix(with_topics(read_documents(spark, data_dir)), targets)
+    return mixed.select("doc_id", *targets, "n_tokens", "probability", "selected")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, learning from three quarters of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, n_folds=4)
+    spans_found = F.transform("lang_spans", lambda s: F.concat_ws(":", s.lang, s.start, s.end))
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.array_join(spans_found, ",").alias("spans"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Count each document's tokens, by default with a vocabulary in ``$TOKENIZER_DIR``."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     return count_tokens(read_documents(spark, data_dir), model_file).select("doc_id", "n_tokens")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a trigram model of four fifths of them."""
+    return score_documents(read_documents(spark, data_dir), ~_in_fold(1, n_folds=5)).select(
+        "doc_id",
+        (~F.col("is_training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "deleted_score",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document against what is usual for its language and source."""
     return judge_quality(read_documents(spark, data_dir)).select(
@@ -69,6 +125,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the id's checksum puts a document in that fold. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def _span_report(found: Column, base: Column, kinds: list[str]) -> list[Column]:
     return [
         *(_count(spans.of_kinds(base, kind)).alias(f"n_{kind}") for kind in kinds),
