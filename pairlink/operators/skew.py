@@ -10,7 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    UserDefinedType,
+)
 
 from pairlink import filesystem
 from pairlink.functions.literals import literal
@@ -20,9 +29,9 @@ Key = str | Sequence[str]
 ROWS_PER_SLICE_SETTING = "spark.pairlink.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 25_000
 
-# Any further key has under a thousandth of the rows and is left to adaptive skew handling.
-MAX_HOT_KEYS = 1000
-
+_MIN_HOT_KEYS = 4096
+_SLICES_PER_PARTITION = 8
+_FIELD_BYTES = 8
 _PROBES_PER_SLICE = 50
 _MIN_SPREAD_BYTES = 2**17
 _MAX_SPREAD_BYTES = 2**25
@@ -39,9 +48,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    """Whether the decoded rows are within the session's broadcast threshold.
+
+    Spark's estimate goes by compressed files, so it only rules tables out. The others are measured,
+    which reads them once. A table with arrays or maps, such as vectors, never counts as small.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= threshold
+    row_bytes = _decoded_bytes(F.struct("*"), rows.schema)
+    if row_bytes is None or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() > threshold:
+        return False
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -71,7 +87,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Key) -> "HotKeys":
-        """Estimate the hot values of the keys, each a column or several, in one narrow scan."""
+        """Estimate the hot values of the keys, each a column or several, in one narrow scan.
+
+        Their number is bounded by that of the partitions. A value that does not make the list has
+        under an eighth of a mean partition, so that it needs no cutting.
+        """
         limit = rows_per_slice(rows.sparkSession)
         rate = min(1.0, _PROBES_PER_SLICE / limit)
         hashes = F.array(*(F.xxhash64(*_names(key)) for key in keys))
@@ -82,7 +102,7 @@ class HotKeys:
             .agg(F.ceil(F.count("*") / (rate * limit)).alias("slices"))
             .where(F.col("slices") > 1)
             .orderBy(F.desc("slices"), "hashed")
-            .take(MAX_HOT_KEYS)
+            .take(len(keys) * _most_hot_keys(rows.sparkSession))
         )
         most = _most_slices(rows.sparkSession)
         slices: dict[int, int] = {}
@@ -97,19 +117,23 @@ class HotKeys:
         spread too, and a retried task sends every row where the lost one did.
         """
         numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-        return F.pmod(F.hash(F.spark_partition_id(), *numbers), self._slice_count(rows, key))
+        return F.pmod(F.hash(F.spark_partition_id(), *numbers), self.slice_count(rows, key))
 
     def all_slices(self, rows: DataFrame, key: Key) -> Column:
         """A generator for the table that the rows will meet: one copy for each slice."""
-        return F.explode(F.sequence(F.lit(0), self._slice_count(rows, key) - 1))
+        return F.explode(F.sequence(F.lit(0), self.slice_count(rows, key) - 1))
 
-    def _slice_count(self, rows: DataFrame, key: Key) -> Column:
+    def slice_count(self, rows: DataFrame, key: Key) -> Column:
+        """The number of slices of each row's key."""
         hashed = F.xxhash64(*_typed_like(rows, key).values())
-        counts = F.map_from_arrays(
-            literal(list(self.slices), "array<bigint>"),
-            literal(list(self.slices.values()), "array<int>"),
-        )
-        return F.when(hashed.isin(list(self.slices)), counts[hashed]).otherwise(1)
+        # Spark searches a constant map entry by entry, so the keys are dealt into short bins.
+        bins = [{"keys": [], "slices": [1]} for _ in range(len(self.slices) // 4 + 1)]
+        for hot, slices in self.slices.items():
+            bins[hot % len(bins)]["keys"].append(hot)
+            bins[hot % len(bins)]["slices"].append(slices)
+        table = literal(bins, "array<struct<keys: array<bigint>, slices: array<int>>>")
+        own = table[F.pmod(hashed, len(bins))]
+        return own["slices"][F.array_position(own["keys"], hashed)]
 
 
 NO_HOT_KEYS = HotKeys({})
@@ -121,7 +145,12 @@ def prepare_lookup(
     """Mark a small table for broadcast, which no key can unbalance, or else find the hot keys."""
     if is_small(table):
         return F.broadcast(table), NO_HOT_KEYS
-    return table, HotKeys.find(rows, *keys)
+    return shuffled(table), HotKeys.find(rows, *keys)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table for a shuffle join, or Spark might broadcast it for the size of its files."""
+    return table.hint("merge")
 
 
 def lookup(
@@ -162,7 +191,7 @@ def with_copies_bundled(
     if tuple(key) not in hot.found_in:
         return work(rows)
     limit = F.lit(rows_per_slice(rows.sparkSession)).cast("bigint")
-    is_repeated = F.xxhash64(*key).isin(list(hot.slices))
+    is_repeated = hot.slice_count(rows, key) > 1
     bundles = (
         rows.where(is_repeated)
         .groupBy(*rows.columns)
@@ -174,18 +203,16 @@ def with_copies_bundled(
     return done.withColumn("_left", copies).drop("_left")
 
 
-def busiest_keys(left: DataFrame, right: DataFrame, key: Key, limit: int) -> DataFrame:
-    """Up to ``limit`` keys whose join result exceeds a slice, with ``n_left`` and ``n_right``."""
+def busy_keys(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
+    """The keys whose join has more rows, ``n_joined``, than a slice; with ``n_left``, ``n_right``."""
     names, is_left = _names(key), F.col("is_left")
-    result_size = F.col("n_left").cast("double") * F.col("n_right")
     return (
         left.select(*names, F.lit(True).alias("is_left"))
         .union(right.select(*names, F.lit(False)))
         .groupBy(*names)
         .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
-        .where(result_size > rows_per_slice(left.sparkSession))
-        .orderBy(result_size.desc(), *names)
-        .limit(limit)
+        .withColumn("n_joined", F.col("n_left").cast("double") * F.col("n_right"))
+        .where(F.col("n_joined") > rows_per_slice(left.sparkSession))
     )
 
 
@@ -197,11 +224,10 @@ def grid_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """
     spark, names = left.sparkSession, _names(key)
     right = right.withColumns(_typed_like(left, key))
-    busy = busiest_keys(left, right, key, MAX_HOT_KEYS).withColumn("hashed", F.xxhash64(*names))
+    busy = busy_keys(left, right, key).withColumn("hashed", F.xxhash64(*names))
+    busiest = busy.orderBy(F.desc("n_joined"), "hashed").take(_most_hot_keys(spark))
     tile_rows, most_tiles = rows_per_slice(spark), _most_slices(spark)
-    grids = {
-        row.hashed: _grid(row.n_left, row.n_right, tile_rows, most_tiles) for row in busy.collect()
-    }
+    grids = {row.hashed: _grid(row.n_left, row.n_right, tile_rows, most_tiles) for row in busiest}
     if not grids:
         return left.join(right, names)
     down = HotKeys({hashed: grid[0] for hashed, grid in grids.items()})
@@ -221,6 +247,17 @@ def grid_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     )
 
 
+def _decoded_bytes(value: Column, data_type: DataType) -> Column | None:
+    """The size of a value in memory, or None if it holds an array or a map."""
+    if isinstance(data_type, ArrayType | MapType | UserDefinedType):
+        return None
+    if isinstance(data_type, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + _FIELD_BYTES
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    sizes = [_decoded_bytes(value[field.name], field.dataType) for field in fields]
+    return None if any(size is None for size in sizes) else sum(sizes, F.lit(_FIELD_BYTES))
+
+
 def _grid(n_left: int, n_right: int, tile_rows: int, most_tiles: int) -> tuple[int, int]:
     """Slices of each side for tiles as square as can be, which repeats the fewest rows."""
     tiles = min(math.ceil(n_left * n_right / tile_rows), most_tiles)
@@ -230,7 +267,11 @@ def _grid(n_left: int, n_right: int, tile_rows: int, most_tiles: int) -> tuple[i
 
 def _most_slices(spark: SparkSession) -> int:
     """Several slices per partition even out the hashing; more would only repeat rows."""
-    return 8 * shuffle_partitions(spark)
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def _most_hot_keys(spark: SparkSession) -> int:
+    return max(_MIN_HOT_KEYS, _most_slices(spark))
 
 
 def _typed_like(rows: DataFrame, key: Key) -> dict[str, Column]:

@@ -23,13 +23,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
-    # One row per file split, like the list that Spark plans the scan from. No line is shuffled.
+    # One row per file split, like the list that Spark plans the scan from.
     splits = lines.groupBy("file", "block").agg(
         F.count("*").alias("n"), F.max("place").alias("end")
     )
     last_line = F.sum("n").over(Window.orderBy("file", "block"))
     shifts = splits.select("file", "block", (last_line - F.col("end")).alias("shift"))
-    return lines.join(F.broadcast(shifts), ["file", "block"]).select(
+    return lines.join(shifts, ["file", "block"]).select(
         (F.col("place") + F.col("shift")).alias("line_id"), "raw_line"
     )
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairlink.operators.skew import ROWS_PER_SLICE_SETTING
 from tests.awkward_tables import SCHEMAS
@@ -34,6 +35,17 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def largest_share(rows: DataFrame) -> float:
+    sizes = rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().toPandas()
+    return sizes["count"].max() / sizes["count"].sum()
+
+
+def colliding_keys(spark: SparkSession, n: int, *slices: int) -> DataFrame:
+    """Keys that all land in one of eight partitions, as long as they have just the given slices."""
+    partition = F.pmod(F.hash("id", *map(F.lit, slices)), 8)
+    return spark.range(8 * n).where(partition == 0).toDF("key")
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

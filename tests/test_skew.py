@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pairlink.operators import ranking
-from pairlink.operators.skew import HotKeys, grid_join, lookup, with_copies_bundled
-from tests.support import assert_same_rows, configured
+from pairlink.operators.skew import HotKeys, grid_join, is_small, lookup, with_copies_bundled
+from tests.support import assert_same_rows, colliding_keys, configured, largest_share
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -17,11 +17,6 @@ def skewed(spark, n, value):
     return spark.range(n, numPartitions=8).select(key.alias("key"), F.col("id").alias(value))
 
 
-def largest_share(rows):
-    sizes = rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().toPandas()
-    return sizes["count"].max() / sizes["count"].sum()
-
-
 def test_only_crowded_keys_are_hot(spark):
     assert len(HotKeys.find(skewed(spark, 1000, "a"), "key").slices) == 2
     assert not HotKeys.find(spark.range(1000), "id")
@@ -75,6 +70,32 @@ def test_a_grid_join_equals_the_plain_join_and_is_spread(spark, n_left, n_right)
     assert largest_share(joined) < 0.3
 
 
+def test_thousands_of_hot_keys_are_all_spread(spark):
+    def repeated(keys, times, name):
+        return keys.withColumn(name, F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+    keys = colliding_keys(spark, 3000, 0)
+    assert largest_share(lookup(repeated(keys, 80, "a"), keys, "key")) < 0.4
+    keys = colliding_keys(spark, 3000, 0, 0)
+    assert largest_share(grid_join(repeated(keys, 12, "a"), repeated(keys, 12, "b"), "key")) < 0.4
+
+
+def test_more_partitions_make_room_for_more_hot_keys(spark):
+    rows = spark.range(5000 * 21).select((F.col("id") % 5000).alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "700"}):
+        assert len(HotKeys.find(rows, "key").slices) == 5000
+
+
+def test_a_table_is_small_by_its_decoded_size_and_not_by_its_file(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("1L AS one", "repeat('x', 5000) AS text", "array(1) AS list")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert [is_small(stored.select(name)) for name in stored.columns] == [True, False, False]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "15k"}):
+        assert not is_small(stored.select("one"))
+
+
 def test_running_totals_equal_those_of_one_window(spark):
     rows = spark.range(5000).select((F.col("id") % 9 == 0).alias("group"), F.col("id").alias("n"))
     group = Window.partitionBy("group")
