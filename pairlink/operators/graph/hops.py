@@ -10,35 +10,40 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairlink.functions.literals import small_table
 from pairlink.operators.graph.edges import two_step_paths
 from pairlink.operators.graph.neighbours import shared_members
-from pairlink.operators.pairs import join_papers, reverse
-from pairlink.operators.skew import HotKeys, busiest_keys, lookup
-from pairlink.schemas import PAIR
+from pairlink.operators.pairs import as_side, join_papers, reverse
+from pairlink.operators.skew import HotKeys, busy_keys, lookup, prepare_lookup
+from pairlink.schemas import PAIR, SIDES
 from pairlink.workspace import materialize
 
 MAX_HOPS = 4
 
-# Each hub is one bit of a BIGINT. Any further ones stay in the graph as ordinary papers.
-MAX_HUBS = 63
+# A set of hubs is a row for each word of this many bits that is not empty.
+_WORD_BITS = 64
 
 
 def hop_distances(pairs: DataFrame, citations: DataFrame) -> DataFrame:
     """``hops`` from source to target for each distinct pair, null if more than ``MAX_HOPS``."""
     pairs = materialize(pairs.select(*PAIR))
     cited, citing = (citations.select(F.col(name).alias("paper_id")) for name in reversed(PAIR))
-    hubs = [row.paper_id for row in busiest_keys(cited, citing, "paper_id", MAX_HUBS).collect()]
-    others = citations.where(~F.col("source_id").isin(hubs) & ~F.col("target_id").isin(hubs))
-    paths = [
-        pairs.withColumn("hops", F.when(F.col("source_id") == F.col("target_id"), 0)),
-        _meeting_paths(pairs, others),
-    ]
-    if hubs:
+    busy = busy_keys(cited, citing, "paper_id")
+    hubs = materialize(busy.select("paper_id", F.monotonically_increasing_id().alias("number")))
+    paths = [pairs.withColumn("hops", F.when(F.col("source_id") == F.col("target_id"), 0))]
+    if not hubs.isEmpty():
         paths.append(_hub_paths(pairs, citations, hubs))
+        citations = _without(citations, hubs)
+    paths.append(_meeting_paths(pairs, citations))
     return reduce(DataFrame.unionByName, paths).groupBy(*PAIR).agg(F.min("hops").alias("hops"))
 
 
+def _without(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    ids, hot = prepare_lookup(edges, hubs.select("paper_id"), *PAIR)
+    for side in SIDES:
+        edges = lookup(edges, as_side(ids, side), f"{side}_id", "left_anti", hot)
+    return materialize(edges)
+
+
 def _meeting_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Path lengths by way of each paper at most two hops after the source and before the target."""
     ahead = _within_two_hops(pairs, edges).withColumn("is_ahead", F.lit(True))
@@ -73,16 +78,16 @@ def _within_two_hops(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _hub_paths(pairs: DataFrame, edges: DataFrame, hubs: list) -> DataFrame:
-    """The length of each pair's shortest path that touches a hub."""
-    id_type = edges.schema["source_id"].dataType.simpleString()
-    bits = [{"paper_id": hub, "hubs_0": 1 << bit} for bit, hub in enumerate(hubs)]
-    start = small_table(edges.sparkSession, bits, f"paper_id {id_type}, hubs_0 BIGINT")
+def _hub_paths(pairs: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """For each word of hubs, the length of each pair's shortest path that touches one of them."""
+    number = F.col("number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _WORD_BITS).cast("int"))
+    start = hubs.select("paper_id", (number - number % _WORD_BITS).alias("word"), bit.alias("hubs_0"))
     hot_edges, hot_pairs = HotKeys.find(edges, *PAIR), HotKeys.find(pairs, *PAIR)
-    to_hubs = _hub_distances(start, reverse(edges), hot_edges).toDF("source_id", "to_hubs")
-    from_hubs = _hub_distances(start, edges, hot_edges).toDF("target_id", "from_hubs")
-    joined = lookup(pairs, to_hubs, "source_id", hot=hot_pairs)
-    joined = lookup(joined, from_hubs, "target_id", hot=hot_pairs)
+    to_hubs = _hub_distances(start, reverse(edges), hot_edges).toDF("source_id", "word", "to_hubs")
+    from_hubs = _hub_distances(start, edges, hot_edges).toDF("target_id", "word", "from_hubs")
+    halfway = materialize(lookup(pairs, to_hubs, "source_id", hot=hot_pairs))
+    joined = lookup(halfway, from_hubs, ["target_id", "word"])
     lengths = (
         F.when(F.col("to_hubs")[before].bitwiseAND(F.col("from_hubs")[after]) != 0, before + after)
         for before in range(MAX_HOPS + 1)
@@ -92,12 +97,12 @@ def _hub_paths(pairs: DataFrame, edges: DataFrame, hubs: list) -> DataFrame:
 
 
 def _hub_distances(start: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
-    """Per paper an array of bit sets, whose n-th holds the hubs that reach it in n steps."""
+    """Per paper and word an array of bit sets, whose n-th has the hubs that are n steps away."""
     levels = [start]
     for n in range(1, MAX_HOPS + 1):
-        stepped = lookup(edges, levels[-1].toDF("source_id", "hubs"), "source_id", hot=hot)
-        reached = stepped.groupBy(F.col("target_id").alias("paper_id"))
+        stepped = lookup(edges, levels[-1].toDF("source_id", "word", "hubs"), "source_id", hot=hot)
+        reached = stepped.groupBy(F.col("target_id").alias("paper_id"), "word")
         levels.append(reached.agg(F.bit_or("hubs").alias(f"hubs_{n}")))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
     by_distance = F.array(*(F.bit_or(f"hubs_{n}") for n in range(MAX_HOPS + 1)))
-    return stacked.groupBy("paper_id").agg(by_distance)
+    return stacked.groupBy("paper_id", "word").agg(by_distance)

@@ -42,8 +42,9 @@ def shared_members(
     others = sets.withColumnsRenamed({x: f"other_{x}" for x in sets.columns if x != "member"})
     key = [*larger, "member"]
     # One member can only be asked for often in a set that many pairs ask about.
-    hot = HotKeys.find(listed, key) if HotKeys.find(oriented, list(larger)) else NO_HOT_KEYS
-    return lookup(listed, others, key, hot=hot)
+    if HotKeys.find(oriented, list(larger)):
+        return lookup(materialize(listed), others, key)
+    return lookup(listed, others, key, hot=NO_HOT_KEYS)
 
 
 def neighbour_scores(pairs: DataFrame, citations: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ import random
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from pairlink.operators.graph import hops
+from pairlink.operators.graph import hops, pagerank
 from pairlink.plans import graph, graph_sql
+from pairlink.workspace import cached, materialize
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, colliding_keys, largest_share
 
 
 def graph_tables(folder, n_papers, edges, candidates=()):
@@ -33,14 +35,40 @@ def test_pagerank_stops_after_twenty_iterations_on_a_slow_graph(spark, tmp_path)
     assert ranks.groupBy().sum("pagerank").first()[0] == pytest.approx(1)
 
 
-@pytest.mark.parametrize("max_hubs", [1, 63])
-def test_hops_are_exact_however_many_hubs_are_set_apart(
-    spark, tmp_path, monkeypatch, as_if_large, max_hubs
-):
-    monkeypatch.setattr(hops, "MAX_HUBS", max_hubs)
+def test_pagerank_spreads_the_references_of_over_a_thousand_hubs(spark, monkeypatch, as_if_large):
+    shares = []
+    monkeypatch.setattr(pagerank, "cached", lambda e: shares.append(largest_share(e)) or cached(e))
+    hubs = colliding_keys(spark, 3000, 0).toDF("source_id")
+    citations = materialize(hubs.withColumn("target_id", F.expr("explode(sequence(1L, 80L))")))
+    pagerank.pagerank(hubs.toDF("paper_id"), citations, iterations=1)
+    assert shares[0] < 0.4
+
+
+def test_no_hub_pairs_its_citers_with_its_references(spark, tmp_path, monkeypatch, as_if_large):
+    sizes, rng, others = [], random.Random(0), range(200, 3000)
+
+    def counted(rows):
+        rows = materialize(rows)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(hops, "materialize", counted)
+    citers, references = others[:1400], others[1400:]
+    edges = [(citer, hub) for hub in range(200) for citer in rng.sample(citers, 60)]
+    edges += [(hub, cited) for hub in range(200) for cited in rng.sample(references, 60)]
+    edges += [tuple(rng.sample(range(200), 2)) for _ in range(300)]
+    data_dir = graph_tables(tmp_path, 3000, edges, zip(citers, references))
+    distances = graph.candidate_hop_distance(spark, data_dir)
+    assert_matches_sql(distances, data_dir, graph_sql.HOP_DISTANCES)
+    assert {row.hops for row in distances.collect()} == {None, 2, 3, 4}
+    assert max(sizes) < len(edges)
+
+
+@pytest.mark.parametrize("n_hubs", [3, 12])
+def test_hops_are_exact_however_many_hubs_are_set_apart(spark, tmp_path, as_if_large, n_hubs):
     rng = random.Random(1)
     edges = [tuple(rng.sample(range(70), 2)) for _ in range(90)]
-    for hub, _ in product(range(3), range(5)):
+    for hub, _ in product(range(n_hubs), range(5)):
         edges += [(hub, rng.randrange(70)), (rng.randrange(70), hub)]
     data_dir = graph_tables(tmp_path, 70, edges, product(range(70), repeat=2))
     distances = graph.candidate_hop_distance(spark, data_dir)
