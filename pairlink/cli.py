@@ -20,6 +20,7 @@ from pairlink.plans import (
     training,
 )
 from pairlink.session import build_session
+from pairlink.sources import delimited
 from pairlink.streaming import backfills
 
 _JOB_MODULES = (
@@ -64,6 +65,8 @@ def _predict(arguments: argparse.Namespace) -> None:
         bare_file=arguments.bare_file,
         multiline=arguments.multiline,
         id_type=arguments.id_type,
+        paper_sep=arguments.paper_sep,
+        pair_sep=arguments.pair_sep,
         feature_settings=FeatureSettings(
             arguments.vocab_mode, arguments.vocab_size, arguments.min_df
         ),
@@ -113,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--unlabelled", action="store_true", help="the test pairs have no labels")
     add("--bare-file", action="store_true", help="write one ordered file of 0.0 and 1.0 lines")
     add("--multiline", action="store_true", help="quoted paper fields may hold line breaks")
+    add("--paper-sep", default=delimited.PAPER_SEPARATOR, help="between the fields of a paper")
+    add("--pair-sep", default=delimited.PAIR_SEPARATOR, help="between the fields of a pair")
     add("--vocab-mode", choices=VOCAB_MODES, default=SHARED.vocab_mode)
     add("--vocab-size", type=int, default=SHARED.vocab_size)
     add("--min-df", type=int, default=SHARED.min_df)

@@ -64,14 +64,12 @@ def compare_pairs(
 ) -> DataFrame:
     """Join pairs to papers that are costly to compute, such as vectors, and ``compare`` the two.
 
-    Either way both sides take the papers from one exchange, so they are computed once. Left to
-    itself, Spark would broadcast a few pairs and compute the papers again for each side.
+    Both sides take the papers from one exchange, so they are computed once. For a few pairs, only
+    the papers that they name are.
     """
-    if is_small(papers):
-        return compare(join_papers(spread(pairs), papers))
-    if is_small(pairs):
+    if is_small(pairs.select(*PAIR)):
         papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
-    return join_papers(pairs, papers.hint("merge"), then=compare)
+    return join_papers(pairs, papers, then=compare)
 
 
 def pair_distances(pairs: DataFrame, papers: DataFrame, *also: str) -> DataFrame:
@@ -90,22 +88,26 @@ def pair_distances_per_side(
 ) -> DataFrame:
     """Add the ``FEATURES`` with each split and side counted over a vocabulary of its own.
 
-    Counts are compared by rank, although equal ranks may be different words. Each text is counted
-    once over all its field's terms, and the counts are then moved to each vocabulary's ranks.
+    Counts are compared by rank, although equal ranks may be different words. Each text of the
+    ``papers_in_pairs`` is counted once over all its field's terms, and the counts are then moved to
+    the ranks of each vocabulary in whose pairs it occurs.
     """
     fitted = Vocabularies.from_table(side_vocabularies, SIDE_KEY)
     pooled = Vocabularies()
     for field in TEXT_FIELDS:
         terms = (term for key in fitted if key[-1] == field for term in fitted[key].terms)
         pooled[field] = Vocabulary(tuple(dict.fromkeys(terms)))
-    counted = materialize(paper_vectors(papers, pooled))
+    counted = materialize(vectorize(papers, pooled))
     keys = {side: ("split", f"{side}_id") for side in SIDES}
-    rows = spread(pairs) if is_small(counted) else pairs
     counted, hot = prepare_lookup(pairs, counted, *keys.values(), PAIR)
 
     def side_table(side: str) -> DataFrame:
-        by_split = (_at_own_ranks(pooled, fitted, split, side) for split in splits)
-        ranked = counted.select("paper_id", "pub_year", F.inline(F.array(*by_split))).withColumns(
+        by_split = (
+            F.when(F.col(f"{split}_{side}") > 0, _at_own_ranks(pooled, fitted, split, side))
+            for split in splits
+        )
+        occurring = F.inline(F.array_compact(F.array(*by_split)))
+        ranked = counted.select("paper_id", "pub_year", occurring).withColumns(
             {field: vectors.sparse_vector(F.col(field)) for field in TEXT_FIELDS}
         )
         return as_side(ranked, side).withColumnRenamed(f"{side}_split", "split")
@@ -115,7 +117,7 @@ def pair_distances_per_side(
             joined = lookup(joined, side_table(side), key, hot=hot)
         return with_distances(joined)
 
-    return with_copies_bundled(rows, PAIR, hot, compare).select(*pairs.columns, *FEATURES)
+    return with_copies_bundled(pairs, PAIR, hot, compare).select(*pairs.columns, *FEATURES)
 
 
 def compare_vectors(
@@ -158,7 +160,7 @@ def with_terms(papers: DataFrame, field: str = "abstract") -> DataFrame:
 def drop_empty_vectors(pairs: DataFrame, papers: DataFrame, field: str = "abstract") -> DataFrame:
     """Keep the pairs whose two vectors both have entries, counted in ``<side>_terms``."""
     sizes = with_terms(papers, field).select("paper_id", F.size(f"{field}.entries").alias("terms"))
-    kept = compare_pairs(pairs, sizes, lambda joined: joined)
+    kept = join_papers(pairs, materialize(sizes))
     return kept.select(*pairs.columns, "source_terms", "target_terms")
 
 

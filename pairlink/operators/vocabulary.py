@@ -15,7 +15,7 @@ from pairlink.functions import text
 from pairlink.functions.literals import small_table
 from pairlink.operators.pairs import with_years
 from pairlink.operators.ranking import top_per_group
-from pairlink.operators.skew import spread
+from pairlink.operators.skew import shuffled, spread
 from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
 
 # A vocabulary holds at most this many terms, each found in at least this many texts.
@@ -117,31 +117,30 @@ def fit_vocabularies(
     return top_terms(count_terms(papers, fields), size=size, min_df=min_df)
 
 
+def papers_in_pairs(pairs: DataFrame, papers: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
+    """The year and texts of each paper in a usable pair, and its pairs in each ``<split>_<side>``."""
+    split, end = F.col("split"), F.col("end")
+    by_role = (
+        F.count_if((split == name) & (end == f"{side}_id")).alias(f"{name}_{side}")
+        for name, side in product(splits, SIDES)
+    )
+    ends = with_years(pairs, papers).unpivot("split", list(PAIR), "end", "paper_id")
+    texts = shuffled(papers.select("paper_id", "pub_year", *TEXT_FIELDS))
+    return texts.join(ends.groupBy("paper_id").agg(*by_role), "paper_id")
+
+
 def fit_side_vocabularies(
-    pairs: DataFrame,
-    papers: DataFrame,
+    weighted: DataFrame,
     splits: Sequence[str] = SPLITS,
     size: int = VOCABULARY_SIZE,
     min_df: int = MIN_DOC_FREQ,
 ) -> DataFrame:
-    """One vocabulary per split, side and field, counting a paper once for each of its pairs.
+    """One vocabulary per split, side and field of the ``papers_in_pairs``.
 
     Every paper is tokenized once and weighted by its numbers of pairs, which gives the counts of
     the joined table without copying any text to the pairs.
     """
     roles = {f"{split}_{side}": (split, side) for split, side in product(splits, SIDES)}
-    weights = (
-        with_years(pairs, papers)
-        .unpivot("split", list(PAIR), "end", "paper_id")
-        .groupBy("paper_id")
-        .agg(
-            *(
-                F.count_if((F.col("split") == split) & (F.col("end") == f"{side}_id")).alias(role)
-                for role, (split, side) in roles.items()
-            )
-        )
-    )
-    weighted = papers.select("paper_id", *TEXT_FIELDS).join(weights.hint("merge"), "paper_id")
     counts_by_role = (
         F.struct(
             F.lit(split).alias("split"),

@@ -1,5 +1,7 @@
 """Deciding pairs: whole jobs from files to predictions, and scoring with a model at hand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairlink import filesystem
@@ -27,6 +29,8 @@ def predict_from_files(
     bare_file: bool = False,
     multiline: bool = False,
     id_type: str = "BIGINT",
+    paper_sep: str = delimited.PAPER_SEPARATOR,
+    pair_sep: str = delimited.PAIR_SEPARATOR,
     feature_settings: FeatureSettings = linking.SHARED,
     fit_settings: FitSettings = DEFAULT_FIT,
 ) -> DataFrame:
@@ -37,13 +41,16 @@ def predict_from_files(
     file is ``labelled``, it also gets ``f1_curves``, a Parquet table for both splits.
     """
     filesystem.require_absent(spark, output)
-    result = linking.learn_and_predict(
-        delimited.read_papers(spark, papers_path, id_type=id_type, multiline=multiline),
-        delimited.read_pairs(spark, train_path, id_type=id_type),
-        delimited.read_pairs(spark, test_path, labelled=labelled, id_type=id_type),
-        feature_settings,
-        fit_settings,
-    )
+    papers = delimited.read_papers(spark, papers_path, paper_sep, id_type, multiline)
+    files = {
+        "papers": papers.drop("authors", "journal"),
+        "train": delimited.read_pairs(spark, train_path, pair_sep, id_type=id_type),
+        "test": delimited.read_pairs(spark, test_path, pair_sep, labelled, id_type),
+    }
+    # Each table is read several times, but its text is parsed only here.
+    parsing = (partial(store, rows, new_folder(spark, name)) for name, rows in files.items())
+    tables = concurrently(spark, *parsing)
+    result = linking.learn_and_predict(*tables, feature_settings, fit_settings)
 
     def write_predictions() -> None:
         delimited.write_predictions(

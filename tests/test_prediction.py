@@ -214,6 +214,19 @@ def test_command_line_predicts_and_evaluates_files_with_text_ids(spark, tmp_path
     assert "|1|0|0|1|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_command_line_takes_other_separators(spark, tmp_path):
+    files = {
+        "papers": "1|2000|a|||x\n2|2000|a|||x\n3|1990|b|||y\n",
+        "train": "1 2 1\n2 1 1\n1 3 0\n3 2 0\n",
+        "test": "1 2 1\n2 3 0\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    paths = [str(tmp_path / name) for name in (*files, "out")]
+    cli.main(["predict", *paths, "--paper-sep=|", "--pair-sep= "])
+    assert sorted(lines_in(tmp_path / "out" / "predictions")) == ["1,2,1.0", "2,3,0.0"]
+
+
 def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "label_candidates\n    Label each candidate" in capsys.readouterr().out
