@@ -1,38 +1,78 @@
-"""Renewing stored examples after papers have changed."""
+"""Stored examples that follow the changes of their papers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.operators import features
-from pairlink.operators.pairs import as_side, join_papers
-from pairlink.operators.skew import lookup, prepare_lookup
-from pairlink.operators.vocabulary import Vocabularies
-from pairlink.schemas import PAIR, SIDES
+from pairlink.operators.merging import PAPER_RULE
+from pairlink.operators.pairs import dated, join_papers
+from pairlink.operators.vocabulary import Vocabularies, fit_vocabularies
+from pairlink.schemas import TEXT_FIELDS
+from pairlink.sources import merged
+from pairlink.sources.versioned import VersionedTable
 from pairlink.workspace import materialize
 
 
-def renew_examples(
-    pairs: DataFrame, vectors: DataFrame, revised: DataFrame, vocabularies: Vocabularies
-) -> DataFrame:
-    """The examples of the pairs that involve a ``revised`` paper, from the papers' new values.
+class ExampleStore:
+    """The examples of some pairs, over the vocabularies that were fitted when they were stored.
 
-    Only the revised papers are counted again. The others keep their stored ``vectors``.
+    The papers' vectors are a ``MergedTable``, so updates may come in any order and in any number of
+    deliveries. A refresh writes only the ids of the papers that it changed and their pairs' new
+    examples. An example holds until one of its papers has a later ``revision`` than itself.
     """
-    flags = revised.select("paper_id", F.lit(True).alias("revised"))
-    affected = materialize(
-        join_papers(pairs, flags, "left")
-        .where(F.col("source_revised") | F.col("target_revised"))
-        .select(*pairs.columns)
-    )
-    unchanged = vectors.join(flags, "paper_id", "left_anti")
-    current = unchanged.unionByName(features.paper_vectors(revised, vocabularies))
-    return features.as_examples(features.pair_distances(affected, current))
-
-
-def replace_examples(examples: DataFrame, revised: DataFrame, renewed: DataFrame) -> DataFrame:
-    """Swap all the examples that involve a ``revised`` paper for the ``renewed`` ones."""
-    ids, hot = prepare_lookup(examples, revised.select("paper_id"), *PAIR)
-    kept = examples
-    for side in SIDES:
-        kept = lookup(kept, as_side(ids, side), f"{side}_id", "left_anti", hot)
-    return renewed.unionByName(kept)
+
+    def __init__(self, pairs: DataFrame, papers: DataFrame, folder: str) -> None:
+        """Open the folder, after storing the examples of ``papers`` as they are if it is new."""
+        spark, self._pairs = pairs.sparkSession, pairs
+        fitted = VersionedTable(spark, f"{folder}/vocabularies")
+        self._vocabularies = Vocabularies.from_table(
+            fitted.latest_or_create(lambda: fit_vocabularies(papers))
+        )
+        self._vectors = merged.MergedTable.open_or_create(
+            features.paper_vectors(papers, self._vocabularies), f"{folder}/vectors", PAPER_RULE
+        )
+        self._snapshots = VersionedTable(spark, f"{folder}/examples")
+        self._renewals = VersionedTable(spark, f"{folder}/renewals")
+        self._snapshots.latest_or_create(lambda: self._examples_of(pairs, revision=0))
+
+    def refresh(self, updates: DataFrame) -> None:
+        """Take in paper updates. Those that have lost or were seen before cause no write."""
+        columns = ["paper_id", "pub_year", *TEXT_FIELDS, PAPER_RULE.time, PAPER_RULE.sequence]
+        news = materialize(self._vectors.effective(updates.select(columns)))
+        if not news.isEmpty():
+            self._vectors.merge(features.vectorize(news, self._vocabularies))
+
+        # This also completes a refresh that stopped after its merge.
+        done, revision = self._revision(), self._vectors.version()
+        if revision > done:
+            revised = self._vectors.changed_keys(after=done).withColumn("revision", F.lit(revision))
+            renewed = self._examples_of(materialize(involving(self._pairs, revised)), revision)
+            self._renewals.write(revision, renewed.unionByName(revised, allowMissingColumns=True))
+        if revision - max(self._snapshots.versions()) >= merged.MERGES_PER_SNAPSHOT:
+            self._snapshots.write(revision, self.read())
+
+    def read(self) -> DataFrame:
+        """The current examples, each with the ``revision`` that last renewed it, or 0."""
+        version = max(self._snapshots.versions())
+        snapshot, pending = self._snapshots.read(version), self._renewals.appended(after=version)
+        if pending is None:
+            return snapshot
+        is_paper = F.col("paper_id").isNotNull()
+        revised = pending.where(is_paper).groupBy("paper_id").agg(F.max("revision").alias("last"))
+        examples = snapshot.unionByName(pending.where(~is_paper).drop("paper_id"))
+        holds = F.col("revision") >= F.greatest("source_last", "target_last", F.lit(0))
+        return join_papers(examples, revised, "left").where(holds).select(snapshot.columns)
+
+    def _examples_of(self, pairs: DataFrame, revision: int) -> DataFrame:
+        featured = features.pair_distances(pairs, dated(self._vectors.read()))
+        return features.as_examples(featured).withColumn("revision", F.lit(revision))
+
+    def _revision(self) -> int:
+        return max([*self._snapshots.versions(), *self._renewals.versions()])
+
+
+def involving(pairs: DataFrame, papers: DataFrame) -> DataFrame:
+    """The pairs that have one of the papers on either side."""
+    flags = papers.select("paper_id", F.lit(True).alias("is_named")).distinct()
+    either = F.col("source_is_named") | F.col("target_is_named")
+    return join_papers(pairs, flags, "left").where(either).select(pairs.columns)

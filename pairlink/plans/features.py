@@ -5,14 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pairlink.operators import features, linking, refresh, similarity
-from pairlink.operators.merging import PAPER_RULE
 from pairlink.operators.pairs import has_binary_label
-from pairlink.operators.vocabulary import Vocabularies, fit_vocabularies
 from pairlink.plans.inputs import labelled_examples, labelled_pairs
 from pairlink.schemas import PAIR
 from pairlink.sources.tables import Tables
-from pairlink.sources.versioned import VersionedTable
-from pairlink.workspace import materialize, new_folder, store
+from pairlink.workspace import new_folder, store
 
 
 def pair_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,26 +34,13 @@ def refresh_pair_features(
     """Renew the stored training examples that involve an updated paper, and return those.
 
     The first run in a folder stores the vocabularies, vectors and examples as they are before any
-    update. Every run keeps those vocabularies and adds a version of the examples.
+    update. Later runs may bring all updates again or only the new ones.
     """
-    tables = Tables(spark, data_dir)
-    papers, pairs = tables.papers, tables.train_pairs.where(has_binary_label())
-    output = output or new_folder(spark, "examples")
-    fitted = VersionedTable(spark, f"{output}/vocabularies").latest_or_create(
-        lambda: fit_vocabularies(papers)
-    )
-    vocabularies = Vocabularies.from_table(fitted)
-    vectors = VersionedTable(spark, f"{output}/paper_vectors").latest_or_create(
-        lambda: features.paper_vectors(papers, vocabularies)
-    )
-    examples = VersionedTable(spark, f"{output}/examples")
-    before = examples.latest_or_create(
-        lambda: features.as_examples(features.pair_distances(pairs, vectors))
-    )
-    revised = materialize(PAPER_RULE.winners(tables.paper_updates))
-    renewed = materialize(refresh.renew_examples(pairs, vectors, revised, vocabularies))
-    examples.write_next(refresh.replace_examples(before, revised, renewed))
-    return renewed.drop("features")
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "examples")
+    stored = refresh.ExampleStore(tables.train_pairs.where(has_binary_label()), tables.papers, output)
+    stored.refresh(tables.paper_updates)
+    renewed = stored.read().where("revision > 0").drop("features", "revision")
+    return refresh.involving(renewed, tables.paper_updates)
 
 
 def drop_empty_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,14 +33,14 @@ class MergedTable:
 
     def merge(self, changes: DataFrame) -> None:
         """Take in changes that have the table's columns and the rule's time and sequence."""
-        version = self._version() + 1
+        version = self.version() + 1
         self._changes.write(version, self._rule.winners(changes))
         if version - max(self._snapshots.versions()) >= MERGES_PER_SNAPSHOT:
             self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a new snapshot, if any merge is pending."""
-        self._snapshots.write(self._version(), self.read())
+        self._snapshots.write(self.version(), self.read())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -49,5 +49,18 @@ class MergedTable:
         pending = self._changes.appended(after=version)
         return snapshot if pending is None else self._rule.apply(snapshot, pending)
 
-    def _version(self) -> int:
+    def effective(self, changes: DataFrame) -> DataFrame:
+        """The winners among some changes that would also beat all that was merged before."""
+        rule, stamp = self._rule, F.struct(self._rule.time, self._rule.sequence)
+        merged = self.read().where(F.col(rule.sequence).isNotNull())
+        held = merged.select(*rule.key, stamp.alias("_held"))
+        contested = rule.winners(changes).join(held, list(rule.key), "left")
+        return contested.where(F.isnull("_held") | (stamp > F.col("_held"))).drop("_held")
+
+    def changed_keys(self, after: int) -> DataFrame:
+        """The distinct keys of the merges since a version, of which there must be some."""
+        return self._changes.appended(after).select(*self._rule.key).distinct()
+
+    def version(self) -> int:
+        """The number of merges so far."""
         return max([*self._snapshots.versions(), *self._changes.versions()])

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from pairlink import schemas, workspace
 from pairlink.operators.merging import LABEL_RULE
+from pairlink.operators.pairs import has_binary_label
+from pairlink.operators.refresh import ExampleStore
 from pairlink.plans import features, ingest, inputs_sql, text
 from pairlink.sources import merged
+from pairlink.sources.tables import Tables
 from pairlink.sources.versioned import VersionedTable
+from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 LABEL_CHANGES = f"{schemas.LABELLED_PAIRS}, sent_at TIMESTAMP_NTZ, line_id BIGINT"
+EXAMPLES = "SELECT source_id, target_id, label, abstract_dist, title_dist, year_diff FROM examples"
 
 
 def failing(rows, column):
@@ -58,16 +63,49 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)).collect(), first)
 
 
-def test_refreshed_examples_equal_a_rebuild_over_the_old_vocabularies(spark, awkward_dir, tmp_path):
-    query = "SELECT source_id, target_id, label, abstract_dist, title_dist, year_diff FROM examples"
+def assert_store_equals_a_rebuild(spark, folder, data_dir):
     updated = inputs_sql.examples(inputs_sql.TRAINING_PAIRS, "updated_papers")
-    rebuilt = f"{inputs_sql.LATEST_UPDATES}, {updated}"
-    stored = VersionedTable(spark, f"{tmp_path}/examples")
+    tables = Tables(spark, data_dir)
+    stored = ExampleStore(tables.train_pairs.where(has_binary_label()), tables.papers, folder).read()
+    rebuilt = f"WITH {inputs_sql.LATEST_UPDATES}, {updated} {EXAMPLES}"
+    assert_matches_sql(stored.drop("features", "revision"), data_dir, rebuilt)
+
+
+def test_refreshed_examples_equal_a_rebuild_over_the_old_vocabularies(spark, awkward_dir, tmp_path):
+    results = []
     for _ in range(2):
-        features.refresh_pair_features(spark, awkward_dir, str(tmp_path))
-        assert_matches_sql(stored.latest().drop("features"), awkward_dir, f"WITH {rebuilt} {query}")
-    original = stored.read(0).drop("features")
-    assert_matches_sql(original, awkward_dir, f"WITH {inputs_sql.TRAINING_EXAMPLES} {query}")
+        results.append(features.refresh_pair_features(spark, awkward_dir, str(tmp_path)).collect())
+        assert_store_equals_a_rebuild(spark, str(tmp_path), awkward_dir)
+    assert_same_rows(*results)
+    assert list(VersionedTable(spark, f"{tmp_path}/renewals").versions()) == [1]
+    original = VersionedTable(spark, f"{tmp_path}/examples").read(0).drop("features", "revision")
+    assert_matches_sql(original, awkward_dir, f"WITH {inputs_sql.TRAINING_EXAMPLES} {EXAMPLES}")
+
+
+def test_separate_deliveries_add_up_and_write_only_what_they_affect(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "MERGES_PER_SNAPSHOT", 2)
+
+    def update(update_id, paper_id, month, year):
+        return update_id, paper_id, datetime(2004, month, 1), year, "Star", None, None, "halo " * month
+
+    def folder_with(name, updates):
+        (tmp_path / name).mkdir()
+        return write_tables(tmp_path / name, **tables | {"paper_updates": updates})
+
+    tables, store, so_far = awkward_tables(), f"{tmp_path}/store", []
+    tables["train_pairs"] += [(1, 2, 1.0), (3, 2, 0.0)]
+    deliveries = [
+        ([update(1, 1, 3, 2003), update(2, 3, 3, None)], {1, 3}),
+        ([update(3, 2, 4, 1995), update(4, 1, 2, 1990)], {2}),
+        ([update(5, 3, 5, 1999)], {3}),
+    ]
+    for revision, (delivery, changed) in enumerate(deliveries, 1):
+        features.refresh_pair_features(spark, folder_with(f"new{revision}", delivery), store)
+        so_far += delivery
+        assert_store_equals_a_rebuild(spark, store, folder_with(f"all{revision}", so_far))
+        written = VersionedTable(spark, f"{store}/renewals").read(revision).collect()
+        assert all({row.source_id, row.target_id, row.paper_id} & changed for row in written)
+    assert sorted(VersionedTable(spark, f"{store}/examples").versions()) == [0, 2]
 
 
 def test_vectors_are_stored_for_papers_without_terms_too(spark, awkward_dir, tmp_path):
