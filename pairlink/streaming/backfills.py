@@ -11,7 +11,8 @@ from pairlink.operators.features import paper_vectors
 from pairlink.operators.merging import PAPER_RULE
 from pairlink.operators.model import DEFAULT_COSTS, CostModel
 from pairlink.operators.vocabulary import Vocabularies
-from pairlink.schemas import PAPER_COLUMNS
+from pairlink.schemas import PAIR, PAPER_COLUMNS
+from pairlink.sources.keyed import KeyedTable
 from pairlink.sources.merged import MergedTable
 from pairlink.sources.tables import Tables
 from pairlink.sources.versioned import VersionedTable
@@ -36,9 +37,8 @@ def stream_network_accuracy(
     """Keep a running confusion matrix of a given model's decisions against the true network."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "accuracy-stream")
     vectors = _stored_vectors(tables, output)
-    job = partial(
-        jobs.track_accuracy, paper_vectors=vectors, citations=tables.citations, model=model
-    )
+    network = KeyedTable.open_or_create(spark, f"{output}/network", PAIR, tables.citations.distinct)
+    job = partial(jobs.track_accuracy, paper_vectors=vectors, citations=network, model=model)
     replay(tables.candidate_pairs, output, job)
     return VersionedTable(spark, f"{output}/totals").latest()
 
@@ -79,8 +79,11 @@ def stream_update_link_model(
     return VersionedTable(spark, f"{output}/model").latest()
 
 
-def _stored_vectors(tables: Tables, output: str) -> DataFrame:
+def _stored_vectors(tables: Tables, output: str) -> KeyedTable:
     """The papers' vectors, counted once so that every batch and restart sees the same ones."""
-    return VersionedTable(tables.spark, f"{output}/paper_vectors").latest_or_create(
-        lambda: paper_vectors(tables.papers, Vocabularies.fit(tables.papers))
+    return KeyedTable.open_or_create(
+        tables.spark,
+        f"{output}/paper_vectors",
+        ["paper_id"],
+        lambda: paper_vectors(tables.papers, Vocabularies.fit(tables.papers)),
     )

@@ -2,6 +2,8 @@
 
 A batch's results are stored as the version of a ``VersionedTable`` that bears the batch's id. A
 batch that comes again finds its version complete, and so nothing is lost or counted twice.
+
+The static tables are ``KeyedTable``s, so a batch shuffles only the papers and edges that it names.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +13,10 @@ from pairlink import schemas
 from pairlink.functions.scores import total
 from pairlink.operators import features, metrics, vocabulary
 from pairlink.operators.model import CostModel, FitSettings, LinkModel, fit, mean_loss, predict
-from pairlink.operators.pairs import has_binary_label, label_pairs
-from pairlink.operators.skew import is_small
+from pairlink.operators.pairs import has_binary_label, label_pairs, paper_ids
 from pairlink.operators.validation import is_ok
 from pairlink.schemas import PAIR
+from pairlink.sources.keyed import KeyedTable
 from pairlink.sources.lines import parse_pair_lines
 from pairlink.sources.merged import MergedTable
 from pairlink.sources.versioned import VersionedTable
@@ -26,13 +28,13 @@ RUNNING_FIT = FitSettings(penalty=0.0, l1_share=0.0, max_iterations=200, toleran
 
 
 def score_candidates(
-    feed: Feed, output: str, paper_vectors: DataFrame, model: LinkModel | CostModel
+    feed: Feed, output: str, paper_vectors: KeyedTable, model: LinkModel | CostModel
 ) -> None:
     """Append each arriving candidate with its score and prediction to ``output/scored``."""
     scored = VersionedTable(feed.spark, f"{output}/scored")
 
     def append(candidates: DataFrame, batch_id: int) -> None:
-        decided = predict(features.pair_distances(candidates, paper_vectors), model)
+        decided = predict(_with_features(candidates, paper_vectors), model)
         scored.write(batch_id, decided.select(*PAIR, "score", "prediction"))
 
     feed.run(feed.read(schemas.PAIRS), append, output)
@@ -41,19 +43,16 @@ def score_candidates(
 def track_accuracy(
     feed: Feed,
     output: str,
-    paper_vectors: DataFrame,
-    citations: DataFrame,
+    paper_vectors: KeyedTable,
+    citations: KeyedTable,
     model: LinkModel | CostModel,
 ) -> None:
     """Publish in ``output/totals`` the confusion matrix of all candidates decided so far."""
     totals = VersionedTable(feed.spark, f"{output}/totals")
 
     def add(candidates: DataFrame, batch_id: int) -> None:
-        network = citations
-        if is_small(candidates):
-            # The network is then only scanned for this batch, not shuffled.
-            network = citations.join(F.broadcast(candidates), list(PAIR), "left_semi")
-        with cached(predict(features.pair_distances(candidates, paper_vectors), model)) as decided:
+        network = citations.fetch(candidates)
+        with cached(predict(_with_features(candidates, paper_vectors), model)) as decided:
             matrix = metrics.confusion_matrix(label_pairs(decided, network))
             totals.write(batch_id, metrics.add_up_matrices(_on_top(matrix, totals, batch_id)))
 
@@ -122,7 +121,7 @@ def take_in_labelled_lines(feed: Feed, output: str) -> None:
 
 
 def update_link_model(
-    feed: Feed, output: str, paper_vectors: DataFrame, settings: FitSettings = RUNNING_FIT
+    feed: Feed, output: str, paper_vectors: KeyedTable, settings: FitSettings = RUNNING_FIT
 ) -> None:
     """Save in ``output/model`` the link model of all labelled pairs so far, with its loss.
 
@@ -133,7 +132,7 @@ def update_link_model(
     models = VersionedTable(feed.spark, f"{output}/model")
 
     def learn(pairs: DataFrame, batch_id: int) -> None:
-        examples = features.pair_distances(pairs, paper_vectors).withColumn("n_pairs", F.lit(1))
+        examples = _with_features(pairs, paper_vectors).withColumn("n_pairs", F.lit(1))
         cells = _on_top(examples, tallies, batch_id).groupBy(*features.FEATURES, "label")
         tallies.write(batch_id, cells.agg(F.sum("n_pairs").alias("n_pairs")))
         tally = tallies.read(batch_id)
@@ -148,6 +147,10 @@ def update_link_model(
     feed.run(feed.read(schemas.LABELLED_PAIRS).where(has_binary_label()), learn, output)
 
 
+def _with_features(pairs: DataFrame, paper_vectors: KeyedTable) -> DataFrame:
+    return features.pair_distances(pairs, paper_vectors.fetch(paper_ids(pairs)))
+
+
 def _on_top(rows: DataFrame, table: VersionedTable, batch_id: int) -> DataFrame:
     """The rows together with what the table held before this batch."""
     if batch_id == 0:

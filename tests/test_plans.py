@@ -5,6 +5,8 @@ import re
 import pytest
 
 from pairlink.plans import evaluation, pairs, text, training
+from pairlink.sources import keyed
+from tests.awkward_tables import write_tables
 
 
 @pytest.fixture
@@ -26,6 +28,36 @@ def test_vectors_are_counted_once_in_the_jvm_and_joined_in_slices(final_plan):
     assert not re.search("Python|Broadcast|Cartesian|authors", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        pairs.attach_source_paper,
+        pairs.attach_target_paper,
+        pairs.enrich_pairs_known_source,
+        pairs.enrich_pairs_known_target,
+    ],
+)
+def test_abstracts_that_compress_well_are_not_broadcast(spark, tmp_path, capsys, job):
+    papers = [(n, 2000, "title", None, None, f"word{n % 20} " * 3000) for n in range(2000)]
+    few = [(n, n + 1, 1.0) for n in range(100)]
+    job(spark, write_tables(tmp_path, papers=papers, train_pairs=few, test_pairs=few)).explain("formatted")
+    sent = re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out)
+    assert not [columns for columns in sent if "abstract" in columns]
+
+
+def test_a_batch_reads_only_its_buckets_of_a_static_table_and_shuffles_none(
+    spark, tmp_path, monkeypatch, final_plan
+):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(keyed, "KEYS_PER_FETCH", 100)
+    table = keyed.KeyedTable.open_or_create(spark, str(tmp_path), ["id"], lambda: spark.range(1000))
+    plan = final_plan(lambda *_: table.matching(spark.range(2)))
+    assert re.search(r"PartitionFilters: \[bucket#\d+L IN \(\d+,\d+\)\]", plan)
+    assert table.n_buckets > 20 and "Exchange hashpartitioning" not in plan
+    fetched = table.fetch(spark.range(750, 1100).selectExpr("int(id) AS id"))
+    assert sorted(row.id for row in fetched.collect()) == list(range(750, 1000))
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(final_plan):
     plan = final_plan(pairs.link_rate_by_year_gap)
     assert "ReadSchema: struct<paper_id:bigint,pub_year:int>" in plan
