@@ -13,6 +13,7 @@ PAIRS = "source_id BIGINT, target_id BIGINT"
 LABELLED_PAIRS = f"{PAIRS}, label DOUBLE"
 PAPER_UPDATES = f"update_id BIGINT, paper_id BIGINT, changed_at TIMESTAMP_NTZ, {PAPER_DETAILS}"
 SUBMISSIONS = f"submission_id BIGINT, {PAPER_DETAILS}"
+SUBMISSION_CITATIONS = "submission_id BIGINT, paper_id BIGINT"
 PAPER_LINES = "line_id BIGINT, raw_line STRING"
 PAIR_LINES = "line_id BIGINT, file_kind STRING, sent_at TIMESTAMP_NTZ, raw_line STRING"
 STOP_WORDS = "word STRING"

@@ -49,6 +49,11 @@ class Tables:
         """New papers whose abstracts have not been cleaned."""
         return self._read("submissions", schemas.SUBMISSIONS)
 
+    @property
+    def submission_citations(self) -> DataFrame:
+        """The papers that the submissions really cite, for evaluation only."""
+        return self._read("submission_citations", schemas.SUBMISSION_CITATIONS)
+
     @property
     def paper_lines(self) -> DataFrame:
         """Unparsed lines of a paper file."""

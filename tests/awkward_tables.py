@@ -17,6 +17,7 @@ SCHEMAS = {
     "citations": schemas.PAIRS,
     "paper_updates": schemas.PAPER_UPDATES,
     "submissions": schemas.SUBMISSIONS,
+    "submission_citations": schemas.SUBMISSION_CITATIONS,
     "paper_lines": schemas.PAPER_LINES,
     "pair_lines": schemas.PAIR_LINES,
     "stop_words": schemas.STOP_WORDS,
@@ -191,6 +192,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (n, (2003, 1998, None)[n % 3], "On Gauge", None, None, abstract)
             for n, abstract in enumerate(abstracts)
         ],
+        "submission_citations": [
+            (rng.choice([*range(12), None, UNKNOWN]), row[1]) for row in pairs(600)
+        ],
         "paper_lines": list(enumerate(PAPER_LINES)),
         "pair_lines": [(n, kind, rng.choice(times), line) for n, (kind, line) in enumerate(lines)],
         "stop_words": [("the",), ("of",), ("a",), ("dust",), ("",)],

@@ -1,12 +1,19 @@
 """Approximate results against exhaustive ones."""
 
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from pairlink.functions.vectors import sparse_vector
-from pairlink.operators.features import abstract_vectors, with_terms
-from pairlink.operators.nearest import SearchSettings, nearest
+from pairlink.operators.features import abstract_vectors, paper_vectors, with_terms
+from pairlink.operators.model import LinkModel
+from pairlink.operators.nearest import SearchQualityError, SearchSettings, nearest
+from pairlink.operators.suggestions import SUGGESTION_SEARCH, submission_vectors, suggest_citations
+from pairlink.operators.vocabulary import Vocabularies
 from pairlink.plans import inputs_sql, search, text, text_sql
 from pairlink.sources.tables import Tables
 from tests.awkward_tables import write_tables
@@ -46,12 +53,25 @@ def test_every_paper_gets_five_close_neighbours_in_order(spark, data_dir):
 
 def test_a_search_that_fails_its_audit_is_widened(spark, small_dir):
     papers = with_terms(abstract_vectors(Tables(spark, small_dir).papers))
-    with pytest.warns(UserWarning, match="audited neighbours"):
-        nearest(papers, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=1))
-    found = nearest(papers, 5, settings=SearchSettings(orderings=1, block_size=4, attempts=8))
+    narrow = SearchSettings(cell_size=2, probes=1, attempts=1)
+    with pytest.raises(SearchQualityError):
+        nearest(papers, 5, settings=narrow)
+    found = nearest(papers, 5, settings=replace(narrow, attempts=8))
     assert share_close_enough(found.toPandas(), abstract_counts(small_dir)) >= 0.9
 
 
+def test_neighbours_are_found_that_share_none_of_their_most_repeated_terms(spark):
+    rng, counts = np.random.default_rng(0), np.zeros((36_000, 1000), np.float32)
+    for group in np.split(counts, 6000):
+        group[:, rng.choice(1000, 45, replace=False)] = 1
+        for paper in group:
+            paper[rng.choice(1000, 3, replace=False)] += 2
+    entries = [{int(term): int(row[term]) for term in np.flatnonzero(row)} for row in counts]
+    found = nearest(papers_with(spark, entries), 5).toPandas().sort_values(["id", "rank_no"])
+    true = np.sort(squared_distances(counts[::37], counts), axis=1)[:, 1:6]
+    assert (found.distance.to_numpy().reshape(-1, 5)[::37] <= 1.5 * true).mean() >= 0.9
+
+
 def test_few_papers_get_all_the_others_and_empty_vectors_none(spark):
     found = nearest(with_terms(papers_with(spark, [{0: 1}, {}, {0: 3}, {5: 1}])), 5).collect()
     assert sorted(map(tuple, found)) == [
@@ -75,10 +95,10 @@ def test_suggestions_are_near_the_best_of_an_exhaustive_ranking(spark, data_dir)
     # Every submission with every paper that is no newer, as pairs in an enlarged catalogue.
     enlarged = f"""
         cleaned AS (
-            SELECT 'new ' || submission_id AS paper_id, title, clean_abstract AS abstract,
+            SELECT 'new ' || submission_id AS paper_id, title,
+                   nullif(clean_abstract, '') AS abstract,
                    coalesce(pub_year, (SELECT max(pub_year) FROM papers)) AS pub_year, submission_id
-            FROM submissions JOIN ({text_sql.CLEAN_ABSTRACTS}) USING (submission_id)
-            SEMI JOIN ({text_sql.SUBMISSION_VECTORS}) USING (submission_id)),
+            FROM submissions JOIN ({text_sql.CLEAN_ABSTRACTS}) USING (submission_id)),
         enlarged AS (FROM cleaned UNION ALL BY NAME FROM papers)"""
     pairs = """
         SELECT s.paper_id AS source_id, p.paper_id::VARCHAR AS target_id, submission_id
@@ -92,7 +112,7 @@ def test_suggestions_are_near_the_best_of_an_exhaustive_ranking(spark, data_dir)
     exact = found[["submission_id", "paper_id"]].merge(every, how="left")
     np.testing.assert_array_equal(found[FEATURES], exact[FEATURES])
     np.testing.assert_allclose(found.score, exact.score, atol=1e-6)
-    assert (exact.true_rank <= 10).mean() >= 0.9
+    assert (exact.true_rank <= 10).mean() >= 0.95
     ranked = found.assign(doubt=-found.score).sort_values(["doubt", "abstract_dist", "paper_id"])
     lengths = every.groupby("submission_id").size().clip(upper=10)
     assert ranked.groupby("submission_id").rank_no.agg(list).to_dict() == {
@@ -100,6 +120,72 @@ def test_suggestions_are_near_the_best_of_an_exhaustive_ranking(spark, data_dir)
     }
 
 
+def test_suggestions_keep_their_recall_among_a_thousand_cells(spark, medium_dir):
+    tables = Tables(spark, medium_dir)
+    vocabularies = Vocabularies.fit(tables.papers)
+    papers = paper_vectors(tables.papers, vocabularies)
+    submissions = submission_vectors(tables.submissions, tables.stop_words, vocabularies)
+    model = LinkModel(4.0, {"abstract_dist": -0.02, "title_dist": -0.05, "year_diff": -0.5})
+    exhaustive, found = (
+        suggest_citations(submissions, papers, model, 10, settings).toPandas()
+        for size in (10**6, 2)
+        for settings in [replace(SUGGESTION_SEARCH, cell_size=size, audited=50)]
+    )
+    tenth_best = found.source_id.map(exhaustive.groupby("source_id").score.min())
+    assert len(found) == len(exhaustive) == 10 * tables.submissions.count()
+    assert (found.score >= tenth_best).mean() >= 0.95
+
+
+def test_suggestions_are_held_against_the_real_references(spark, data_dir):
+    really_cited = """
+        SELECT DISTINCT submission_id, paper_id FROM submission_citations
+        SEMI JOIN submissions USING (submission_id) SEMI JOIN papers USING (paper_id)"""
+    truth = run_sql(data_dir, really_cited).to_pandas()
+    suggested = search.suggest_citations_for_submissions(spark, data_dir).toPandas()
+    rows = search.evaluate_suggestions(spark, data_dir).collect()
+    assert sorted(row.rank_no for row in rows) == list(range(1, 11))
+    for row in rows:
+        first = suggested[suggested.rank_no <= row.rank_no]
+        n_hits = len(first.merge(truth))
+        assert row[1:] == (len(first), n_hits, n_hits / len(first), n_hits / len(truth))
+
+
+def test_discovery_gives_ten_open_targets_and_beats_counting_paths(spark, data_dir):
+    open_pairs = """
+        WITH known AS (
+            SELECT DISTINCT source_id, target_id FROM train_pairs
+            WHERE label = 1 AND source_id <> target_id
+              AND source_id IN (SELECT paper_id FROM papers)
+              AND target_id IN (SELECT paper_id FROM papers)),
+        paths AS (
+            SELECT a.source_id, b.target_id, count(*) AS n_paths
+            FROM known a JOIN known b ON a.target_id = b.source_id GROUP BY ALL)
+        SELECT source_id, target_id, coalesce(is_true, false) AS in_network, row_number() OVER (
+            PARTITION BY source_id ORDER BY n_paths DESC, n_received DESC, target_id) AS place
+        FROM (SELECT s.paper_id AS source_id, t.paper_id AS target_id FROM papers s, papers t)
+        ANTI JOIN train_pairs USING (source_id, target_id)
+        LEFT JOIN paths USING (source_id, target_id)
+        LEFT JOIN (SELECT target_id, count(*) AS n_received FROM known GROUP BY 1) USING (target_id)
+        LEFT JOIN (SELECT DISTINCT *, true AS is_true FROM citations) USING (source_id, target_id)
+        WHERE source_id <> target_id"""
+    every = run_sql(data_dir, open_pairs).to_pandas()
+    baseline = every[every.place <= 10]
+    found = search.discover_missing_citations(spark, data_dir).toPandas()
+    found = found.sort_values(["score", "target_id"], ascending=[False, True])
+    assert Counter(found.source_id) == Counter(baseline.source_id)
+    assert len(pd.merge(found, every).drop_duplicates(["source_id", "target_id"])) == len(found)
+    assert (found.rank_no == found.groupby("source_id").cumcount() + 1).all()
+    assert found.score.between(0, 1).all()
+    assert found.in_network.sum() >= baseline.in_network.sum()
+
+
+def test_discovery_offers_all_that_is_open_if_there_is_little_and_nothing_to_learn(spark, tmp_path):
+    papers = [(n, None, None, None, None, None) for n in range(3)]
+    data_dir = write_tables(tmp_path, papers=papers, train_pairs=[(0, 1, None), (1, 0, 0.0)])
+    found = search.discover_missing_citations(spark, data_dir).collect()
+    assert sorted(row[:3] for row in found) == [(0, 1, 2), (1, 1, 2), (2, 1, 0), (2, 2, 1)]
+
+
 def test_distinct_terms_are_estimated_within_five_percent(spark, data_dir):
     dated_tokens = f"""
         SELECT field, token, pub_year FROM ({text_sql.PAPER_TOKENS}) JOIN papers USING (paper_id)"""
