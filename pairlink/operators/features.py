@@ -7,17 +7,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlink.functions import text, vectors
 from pairlink.functions.barriers import once
 from pairlink.functions.literals import literal
 from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
-from pairlink.operators.skew import is_small, lookup, prepare_lookup, spread, with_copies_bundled
+from pairlink.operators.skew import (
+    is_small,
+    lookup,
+    may_be_small,
+    prepare_lookup,
+    shuffled,
+    spread,
+    with_copies_bundled,
+)
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
 from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
-from pairlink.workspace import materialize
+from pairlink.workspace import materialize, new_folder, store
 
 # The features of an example, in the order of its vector.
 FEATURES = ("abstract_dist", "title_dist", "year_diff")
@@ -26,7 +34,7 @@ FEATURES = ("abstract_dist", "title_dist", "year_diff")
 def count_vectorize(rows: DataFrame, column: str, terms: Sequence[str]) -> DataFrame:
     """Replace a column of tokens with the sparse vector of their counts over ``terms``."""
     # MLlib refuses an empty vocabulary. No token is a space, so that one matches nothing.
-    counter = CountVectorizerModel.from_vocabulary(list(terms) or [" "], column, "_counts")
+    counter = _counter(rows.sparkSession, terms or [" "]).setInputCol(column).setOutputCol("_counts")
     counts = F.col("_counts")
     entries = F.map_from_arrays(counts["indices"], counts["values"].cast("array<int>"))
     return (
@@ -64,9 +72,11 @@ def compare_pairs(
 ) -> DataFrame:
     """Join pairs to papers that are costly to compute, such as vectors, and ``compare`` the two.
 
-    Both sides take the papers from one exchange, so they are computed once. For a few pairs, only
-    the papers that they name are.
+    The papers are computed once: few are stored so that they can be measured, and many reach both
+    sides through one exchange. Of those, a few pairs need only the ones that they name.
     """
+    if may_be_small(papers):
+        return join_papers(spread(pairs), materialize(papers), then=compare)
     if is_small(pairs.select(*PAIR)):
         papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
     return join_papers(pairs, papers, then=compare)
@@ -83,22 +93,25 @@ def pair_distances(pairs: DataFrame, papers: DataFrame, *also: str) -> DataFrame
 def pair_distances_per_side(
     pairs: DataFrame,
     papers: DataFrame,
+    weights: DataFrame,
     side_vocabularies: DataFrame,
     splits: Sequence[str] = SPLITS,
 ) -> DataFrame:
     """Add the ``FEATURES`` with each split and side counted over a vocabulary of its own.
 
-    Counts are compared by rank, although equal ranks may be different words. Each text of the
-    ``papers_in_pairs`` is counted once over all its field's terms, and the counts are then moved to
-    the ranks of each vocabulary in whose pairs it occurs.
+    Counts are compared by rank, although equal ranks may be different words. Each text is counted
+    once over all its field's terms. The counts are then moved to the ranks of each vocabulary for
+    which the paper has ``weights``, its ``pair_counts``.
     """
     fitted = Vocabularies.from_table(side_vocabularies, SIDE_KEY)
     pooled = Vocabularies()
     for field in TEXT_FIELDS:
         terms = (term for key in fitted if key[-1] == field for term in fitted[key].terms)
         pooled[field] = Vocabulary(tuple(dict.fromkeys(terms)))
-    counted = materialize(vectorize(papers, pooled))
+    used = paper_vectors(papers, pooled).join(shuffled(weights), "paper_id")
+    counted = store(used, new_folder(pairs.sparkSession, "vectors"))
     keys = {side: ("split", f"{side}_id") for side in SIDES}
+    rows = spread(pairs) if may_be_small(counted) else pairs
     counted, hot = prepare_lookup(pairs, counted, *keys.values(), PAIR)
 
     def side_table(side: str) -> DataFrame:
@@ -117,7 +130,7 @@ def pair_distances_per_side(
             joined = lookup(joined, side_table(side), key, hot=hot)
         return with_distances(joined)
 
-    return with_copies_bundled(pairs, PAIR, hot, compare).select(*pairs.columns, *FEATURES)
+    return with_copies_bundled(rows, PAIR, hot, compare).select(*pairs.columns, *FEATURES)
 
 
 def compare_vectors(
@@ -160,10 +173,17 @@ def with_terms(papers: DataFrame, field: str = "abstract") -> DataFrame:
 def drop_empty_vectors(pairs: DataFrame, papers: DataFrame, field: str = "abstract") -> DataFrame:
     """Keep the pairs whose two vectors both have entries, counted in ``<side>_terms``."""
     sizes = with_terms(papers, field).select("paper_id", F.size(f"{field}.entries").alias("terms"))
-    kept = join_papers(pairs, materialize(sizes))
+    kept = compare_pairs(pairs, sizes, lambda joined: joined)
     return kept.select(*pairs.columns, "source_terms", "target_terms")
 
 
+def _counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """Like ``CountVectorizerModel.from_vocabulary``, which would call the JVM for every term."""
+    listed = getattr(spark._jvm, "java.util.regex.Pattern").compile("\n").split("\n".join(terms), -1)
+    model_class = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")
+    return CountVectorizerModel(model_class(listed))
+
+
 def _at_own_ranks(pooled: Vocabularies, fitted: Vocabularies, split: str, side: str) -> Column:
     """A struct of the split and each field's counts, moved from pooled indices to that side's."""
     moved = []

@@ -58,9 +58,9 @@ def featurize(pairs: DataFrame, papers: DataFrame, settings: FeatureSettings = S
     """
     limits = {"size": settings.vocab_size, "min_df": settings.min_df}
     if settings.vocab_mode == "per_side":
-        used = materialize(vocabulary.papers_in_pairs(pairs, papers))
-        fitted = vocabulary.fit_side_vocabularies(used, **limits)
-        return features.pair_distances_per_side(pairs, used, fitted)
+        weights = materialize(vocabulary.pair_counts(pairs, papers))
+        fitted = vocabulary.fit_side_vocabularies(papers, weights, **limits)
+        return features.pair_distances_per_side(pairs, papers, weights, fitted)
     shared = vocabulary.Vocabularies.fit(papers, **limits)
     return features.pair_distances(pairs, features.paper_vectors(papers, shared))
 

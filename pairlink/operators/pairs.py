@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
-from pairlink.operators.skew import NO_HOT_KEYS, lookup, prepare_lookup, with_copies_bundled
+from pairlink.operators.skew import (
+    HotKeys,
+    is_small,
+    lookup,
+    prepare_lookup,
+    shuffled,
+    with_copies_bundled,
+)
 from pairlink.schemas import PAIR, SIDES
 
 _SUFFIXES = {"source": "1", "target": "2"}
@@ -116,7 +123,13 @@ def mark_edges(pairs: DataFrame, edges: DataFrame, flag: str, distinct: bool = F
     Pairs known to be ``distinct`` need no search for a much-repeated one.
     """
     present = edges.select(*PAIR).distinct().withColumn(flag, F.lit(True))
-    marked = lookup(pairs, present, PAIR, "left", NO_HOT_KEYS if distinct else None, copies=PAIR)
+    if distinct:
+        marked = pairs.join(present, list(PAIR), "left")
+    elif is_small(edges.select(*PAIR)):
+        marked = pairs.join(F.broadcast(present), list(PAIR), "left")
+    else:
+        hot = HotKeys.find(pairs, PAIR)
+        marked = lookup(pairs, shuffled(present), PAIR, "left", hot, copies=PAIR)
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 

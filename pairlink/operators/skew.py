@@ -10,19 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DataType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructType,
-    UserDefinedType,
-)
+from pyspark.sql.types import IntegralType
 
 from pairlink import filesystem
 from pairlink.functions.literals import literal
+from pairlink.functions.sizes import decoded_bytes
 
 Key = str | Sequence[str]
 
@@ -31,7 +23,7 @@ DEFAULT_ROWS_PER_SLICE = 25_000
 
 _MIN_HOT_KEYS = 4096
 _SLICES_PER_PARTITION = 8
-_FIELD_BYTES = 8
+_MAX_EXPANSION = 4
 _PROBES_PER_SLICE = 50
 _MIN_SPREAD_BYTES = 2**17
 _MAX_SPREAD_BYTES = 2**25
@@ -47,17 +39,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def may_be_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate, which goes by compressed files, allows a broadcast."""
+    estimate = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return estimate <= _broadcast_threshold(rows.sparkSession)
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the decoded rows are within the session's broadcast threshold.
+    """Whether the rows ``may_be_small`` and decode to at most four times the broadcast threshold.
 
-    Spark's estimate goes by compressed files, so it only rules tables out. The others are measured,
-    which reads them once. A table with arrays or maps, such as vectors, never counts as small.
+    Unless the estimate rules them out, this reads the rows once.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    row_bytes = _decoded_bytes(F.struct("*"), rows.schema)
-    if row_bytes is None or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() > threshold:
+    if not may_be_small(rows):
         return False
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold
+    size = rows.agg(F.sum(decoded_bytes(rows.schema))).first()[0] or 0
+    return size <= _MAX_EXPANSION * _broadcast_threshold(rows.sparkSession)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -247,15 +243,8 @@ def grid_join(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     )
 
 
-def _decoded_bytes(value: Column, data_type: DataType) -> Column | None:
-    """The size of a value in memory, or None if it holds an array or a map."""
-    if isinstance(data_type, ArrayType | MapType | UserDefinedType):
-        return None
-    if isinstance(data_type, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + _FIELD_BYTES
-    fields = data_type.fields if isinstance(data_type, StructType) else []
-    sizes = [_decoded_bytes(value[field.name], field.dataType) for field in fields]
-    return None if any(size is None for size in sizes) else sum(sizes, F.lit(_FIELD_BYTES))
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _grid(n_left: int, n_right: int, tile_rows: int, most_tiles: int) -> tuple[int, int]:

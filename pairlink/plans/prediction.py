@@ -15,7 +15,7 @@ from pairlink.plans.training import train_link_model
 from pairlink.schemas import PAIR
 from pairlink.sources import delimited, lines, model_store
 from pairlink.sources.tables import Tables
-from pairlink.workspace import concurrently, new_folder
+from pairlink.workspace import concurrently, new_folder, store
 
 
 def predict_from_files(

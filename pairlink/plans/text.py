@@ -43,8 +43,8 @@ def fit_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None
 def fit_side_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a vocabulary for each split, side and text field, counted over pairs."""
     tables = Tables(spark, data_dir)
-    weighted = vocabulary.papers_in_pairs(labelled_pairs(tables), tables.papers)
-    return vocabulary.fit_side_vocabularies(weighted)
+    weights = vocabulary.pair_counts(labelled_pairs(tables), tables.papers)
+    return vocabulary.fit_side_vocabularies(tables.papers, weights)
 
 
 def side_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:

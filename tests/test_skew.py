@@ -87,12 +87,13 @@ def test_more_partitions_make_room_for_more_hot_keys(spark):
 
 
 def test_a_table_is_small_by_its_decoded_size_and_not_by_its_file(spark, tmp_path):
-    rows = spark.range(2000).selectExpr("1L AS one", "repeat('x', 5000) AS text", "array(1) AS list")
+    texts = "repeat('x', 5000) AS text", "array(map(1, repeat('x', 5000))) AS nested"
+    rows = spark.range(2000).selectExpr("1L AS one", *texts)
     rows.coalesce(1).write.parquet(f"{tmp_path}/rows")
     stored = spark.read.parquet(f"{tmp_path}/rows")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert [is_small(stored.select(name)) for name in stored.columns] == [True, False, False]
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "15k"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "7k"}):
         assert not is_small(stored.select("one"))
 
 
