@@ -69,15 +69,23 @@ def repeats(segments: Batches, length: int, shard_bytes: int) -> Batches:
         sizes = np.add.reduceat(pending["n_bytes"].to_numpy(), firsts)
         *complete, last = batches.slices(sizes, shard_bytes)
         for anchors in complete:
-            yield _shard_repeats(pending[firsts[anchors.start] : firsts[anchors.stop]], length)
+            yield from _shard_repeats(pending[firsts[anchors.start] : firsts[anchors.stop]], length)
         pending = pending[firsts[last.start] :]
     if pending is not None:
-        yield _shard_repeats(pending, length)
+        yield from _shard_repeats(pending, length)
 
 
-def _shard_repeats(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _shard_repeats(shard: pa.RecordBatch, length: int) -> Batches:
+    """Index each distinct segment once; its later copies are repeats from end to end."""
     # In this order, the first of some equal windows in the shard is the first in the corpus.
     shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "text_hash", "start")])
+    content = shard["data"].dictionary_encode().indices.to_numpy()
+    is_first = batches.is_new(np.maximum.accumulate(content))
+    found = _repeated_windows(shard.filter(is_first), length)
+    yield from (found, shard.filter(~is_first).select(found.schema.names).cast(found.schema))
+
+
+def _repeated_windows(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
     data, bounds = batches.raw_bytes(shard["data"])
     symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], 0)
     bounds = bounds + np.arange(len(bounds))
