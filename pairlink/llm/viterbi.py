@@ -14,9 +14,9 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray)
     step, so a very long sequence takes hardly more steps than a short one.
     """
     path = scores.argmax(axis=1)
-    leading = np.take_along_axis(scores, path[:, None], axis=1)
-    contenders = scores + _greatest_gains(transitions)[path] >= leading
-    starts, ends = runs(contenders.sum(axis=1, dtype=np.int16) > 1, bounds)
+    has_one_penalty = (transitions == transitions.min() * (1 - np.eye(len(transitions)))).all()
+    is_open, advance = (_in_weak_run, _switch) if has_one_penalty else (_is_contested, _advance)
+    starts, ends = runs(is_open(scores, path, bounds, transitions), bounds)
     if not len(starts):
         return path
 
@@ -26,7 +26,6 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray)
     is_inside = np.ones((len(path) + 1, 1), bool)
     is_inside[bounds] = False
 
-    advance = _switch if _has_one_penalty(transitions) else _advance
     best = scores[starts].astype(float) + transitions[path[starts - 1]] * is_inside[starts]
     pointers = []
     for step, n in enumerate(n_running[1:], 1):
@@ -43,18 +42,28 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray)
     return path
 
 
-def _greatest_gains(transitions: np.ndarray) -> np.ndarray:
-    """At ``[a, b]``, the most that the transitions can gain if b takes the place of a."""
+def _is_contested(
+    scores: np.ndarray, leaders: np.ndarray, _: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """Whether another state could make up for the leader's score by its two transitions."""
     gains = np.empty_like(transitions)
     for state in range(len(transitions)):
         entering = (transitions - transitions[:, [state]]).max(axis=0, initial=0)
         leaving = (transitions - transitions[state]).max(axis=1, initial=0)
         gains[state] = entering + leaving
-    return gains
-
-
-def _has_one_penalty(transitions: np.ndarray) -> bool:
-    return np.array_equal(transitions, transitions.min() * (1 - np.eye(len(transitions))))
+    contenders = scores + gains[leaders] >= np.take_along_axis(scores, leaders[:, None], axis=1)
+    return contenders.sum(axis=1, dtype=np.int16) > 1
+
+
+def _in_weak_run(
+    scores: np.ndarray, leaders: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """Whether a run with one leader is led by too little to pay for switching in and out."""
+    chosen, others = (np.arange(len(leaders)), leaders), scores.copy()
+    others[chosen] = -np.inf
+    starts, ends = runs(leaders + 1, bounds)
+    leads = np.add.reduceat(scores[chosen] - others.max(axis=1), starts)
+    return np.repeat(leads <= -2 * transitions.min(), ends - starts)
 
 
 def _advance(best: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
