@@ -26,10 +26,13 @@ from pairlink.llm import batches, corpus
 
 _SHARDS = """doc_ids ARRAY<BIGINT>, is_training ARRAY<BOOLEAN>, lengths ARRAY<BIGINT>,
     tokens BINARY, hashes BINARY, n_tokens BIGINT, n_training BIGINT"""
-_REQUESTS = "bucket BIGINT, shard_id BIGINT, keys BINARY, counts BINARY"
-_ANSWERS = "bucket BIGINT, shard_id BIGINT, totals BINARY, n_seen BIGINT"
+_COUNTS = "small BINARY, large BINARY"
+_REQUESTS = f"bucket BIGINT, shard_id BIGINT, keys BINARY, {_COUNTS}"
+_ANSWERS = f"bucket BIGINT, shard_id BIGINT, n_seen BIGINT, {_COUNTS}"
 _TOTALS = "shard_id BIGINT, totals BINARY, n_seen BIGINT"
 
+_LARGE = 255
+
 # Arbitrary odd constants: the hashes of a text's start and end, and the step between tokens.
 _START = np.uint64(0xA0761D6478BD642F)
 _END = np.uint64(0xE7037ED1A0B428DB)
@@ -83,7 +86,8 @@ def count_ngrams(
     cut = texts.mapInArrow(partial(_tokenize, shard_bytes=shard_bytes), _SHARDS)
     shards = corpus.staged(cut.withColumn("shard_id", F.monotonically_increasing_id()), "shards")
     n_tokens, n_training = shards.agg(total("n_tokens"), total("n_training")).first()
-    n_buckets = max(math.ceil(n_tokens / bucket_keys), docs.sparkSession.sparkContext.defaultParallelism)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(math.ceil(n_tokens / bucket_keys), n_cores)
 
     counted = shards
     for length in range(order, 0, -1):
@@ -130,7 +134,7 @@ def _requests(
 ) -> Iterator[pa.RecordBatch]:
     for shard_id, shard in open_shards(shards):
         keys, ngram = np.unique(shard.keys(order), return_inverse=True)
-        counts = np.bincount(ngram, np.repeat(shard.is_training, shard.lengths)).astype(np.uint32)
+        counts = np.bincount(ngram, np.repeat(shard.is_training, shard.lengths)).astype(np.int64)
         buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
         firsts = np.flatnonzero(batches.is_new(buckets))
         bounds = np.append(firsts, len(keys))
@@ -139,7 +143,7 @@ def _requests(
                 "bucket": buckets[firsts],
                 "shard_id": np.full(len(firsts), shard_id),
                 "keys": batches.binary_array(keys, bounds),
-                "counts": batches.binary_array(counts, bounds),
+                **_count_columns(counts, bounds),
             }
         )
 
@@ -147,27 +151,46 @@ def _requests(
 def _add_up(bucket: pa.Table) -> pa.Table:
     """Answer each request of one bucket. The first answer tells how many n-grams training has."""
     keys, byte_bounds = batches.raw_bytes(bucket["keys"].combine_chunks())
-    counts, _ = batches.raw_bytes(bucket["counts"].combine_chunks())
     ngram, _ = pd.factorize(keys.view(np.int64))
-    totals = np.bincount(ngram, counts.view(np.uint32)).astype(np.int64)
-    n_seen = np.count_nonzero(totals) * (np.arange(len(bucket)) == 0)
-    answers = batches.binary_array(totals[ngram], byte_bounds // 8)
-    addressed = bucket.select(["bucket", "shard_id"])
-    return addressed.append_column("totals", answers).append_column("n_seen", pa.array(n_seen))
+    totals = np.bincount(ngram, _counts_in(bucket)).astype(np.int64)
+    return pa.table(
+        {
+            "bucket": bucket["bucket"],
+            "shard_id": bucket["shard_id"],
+            "n_seen": np.count_nonzero(totals) * (np.arange(len(bucket)) == 0),
+            **_count_columns(totals[ngram], byte_bounds // 8),
+        }
+    )
 
 
 def _gather(answers: pa.Table) -> pa.Table:
     """One shard's totals in the order of its sorted keys, which is that of the buckets."""
-    totals, _ = batches.raw_bytes(answers.sort_by("bucket")["totals"].combine_chunks())
     return pa.table(
         {
             "shard_id": answers["shard_id"][:1],
-            "totals": [_pack(totals.view(np.int64))],
+            "totals": [_pack(_counts_in(answers.sort_by("bucket")))],
             "n_seen": [pc.sum(answers["n_seen"])],
         }
     )
 
 
+def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Stretches of counts as a byte each, and beside them the few that a byte cannot hold."""
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "small": batches.binary_array(counts.clip(max=_LARGE).astype(np.uint8), bounds),
+        "large": batches.binary_array(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _counts_in(rows: pa.Table) -> np.ndarray:
+    small, _ = batches.raw_bytes(rows["small"].combine_chunks())
+    large, _ = batches.raw_bytes(rows["large"].combine_chunks())
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = large.view(np.int64)
+    return counts
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress mostly small numbers, with the bytes of equal significance side by side."""
     narrow = numbers.astype(np.min_scalar_type(numbers.max()))
