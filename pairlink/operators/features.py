@@ -4,6 +4,7 @@ Text is tokenized and counted once per paper. Only sparse vectors are joined to
 """
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
@@ -13,19 +14,11 @@ from pyspark.sql import functions as F
 from pairlink.functions import text, vectors
 from pairlink.functions.barriers import once
 from pairlink.functions.literals import literal
-from pairlink.operators.pairs import as_side, dated, join_papers, paper_ids, year_gap
-from pairlink.operators.skew import (
-    is_small,
-    lookup,
-    may_be_small,
-    prepare_lookup,
-    shuffled,
-    spread,
-    with_copies_bundled,
-)
+from pairlink.operators.pairs import dated, join_papers, year_gap
+from pairlink.operators.skew import may_be_small, spread
 from pairlink.operators.vocabulary import SIDE_KEY, Vocabularies, Vocabulary
 from pairlink.schemas import PAIR, SIDES, SPLITS, TEXT_FIELDS
-from pairlink.workspace import materialize, new_folder, store
+from pairlink.workspace import materialize
 
 # The features of an example, in the order of its vector.
 FEATURES = ("abstract_dist", "title_dist", "year_diff")
@@ -34,7 +27,8 @@ FEATURES = ("abstract_dist", "title_dist", "year_diff")
 def count_vectorize(rows: DataFrame, column: str, terms: Sequence[str]) -> DataFrame:
     """Replace a column of tokens with the sparse vector of their counts over ``terms``."""
     # MLlib refuses an empty vocabulary. No token is a space, so that one matches nothing.
-    counter = _counter(rows.sparkSession, terms or [" "]).setInputCol(column).setOutputCol("_counts")
+    counter = _counter(rows.sparkSession, terms or [" "])
+    counter.setInputCol(column).setOutputCol("_counts")
     counts = F.col("_counts")
     entries = F.map_from_arrays(counts["indices"], counts["values"].cast("array<int>"))
     return (
@@ -73,12 +67,10 @@ def compare_pairs(
     """Join pairs to papers that are costly to compute, such as vectors, and ``compare`` the two.
 
     The papers are computed once: few are stored so that they can be measured, and many reach both
-    sides through one exchange. Of those, a few pairs need only the ones that they name.
+    sides through one exchange.
     """
     if may_be_small(papers):
-        return join_papers(spread(pairs), materialize(papers), then=compare)
-    if is_small(pairs.select(*PAIR)):
-        papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
+        pairs, papers = spread(pairs), materialize(papers)
     return join_papers(pairs, papers, then=compare)
 
 
@@ -93,44 +85,40 @@ def pair_distances(pairs: DataFrame, papers: DataFrame, *also: str) -> DataFrame
 def pair_distances_per_side(
     pairs: DataFrame,
     papers: DataFrame,
-    weights: DataFrame,
     side_vocabularies: DataFrame,
     splits: Sequence[str] = SPLITS,
 ) -> DataFrame:
     """Add the ``FEATURES`` with each split and side counted over a vocabulary of its own.
 
     Counts are compared by rank, although equal ranks may be different words. Each text is counted
-    once over all its field's terms. The counts are then moved to the ranks of each vocabulary for
-    which the paper has ``weights``, its ``pair_counts``.
+    once over all its field's terms. Those counts are shuffled once for both sides, and only then
+    moved to each vocabulary's ranks.
     """
     fitted = Vocabularies.from_table(side_vocabularies, SIDE_KEY)
     pooled = Vocabularies()
     for field in TEXT_FIELDS:
         terms = (term for key in fitted if key[-1] == field for term in fitted[key].terms)
         pooled[field] = Vocabulary(tuple(dict.fromkeys(terms)))
-    used = paper_vectors(papers, pooled).join(shuffled(weights), "paper_id")
-    counted = store(used, new_folder(pairs.sparkSession, "vectors"))
-    keys = {side: ("split", f"{side}_id") for side in SIDES}
+    counted = materialize(paper_vectors(papers, pooled))
     rows = spread(pairs) if may_be_small(counted) else pairs
-    counted, hot = prepare_lookup(pairs, counted, *keys.values(), PAIR)
-
-    def side_table(side: str) -> DataFrame:
-        by_split = (
-            F.when(F.col(f"{split}_{side}") > 0, _at_own_ranks(pooled, fitted, split, side))
-            for split in splits
-        )
-        occurring = F.inline(F.array_compact(F.array(*by_split)))
-        ranked = counted.select("paper_id", "pub_year", occurring).withColumns(
-            {field: vectors.sparse_vector(F.col(field)) for field in TEXT_FIELDS}
-        )
-        return as_side(ranked, side).withColumnRenamed(f"{side}_split", "split")
+
+    def ranked(table: DataFrame, side: str) -> DataFrame:
+        own = {
+            f"{side}_{field}_{split}": _at_own_ranks(
+                F.col(f"{side}_{field}"), pooled[field], fitted[split, side, field]
+            )
+            for field, split in product(TEXT_FIELDS, splits)
+        }
+        return table.withColumns(own).withColumns({n: vectors.sparse_vector(F.col(n)) for n in own})
 
     def compare(joined: DataFrame) -> DataFrame:
-        for side, key in keys.items():
-            joined = lookup(joined, side_table(side), key, hot=hot)
-        return with_distances(joined)
+        chosen = {
+            name: F.coalesce(*(F.when(F.col("split") == s, F.col(f"{name}_{s}")) for s in splits))
+            for name in map("_".join, product(SIDES, TEXT_FIELDS))
+        }
+        return with_distances(joined.withColumns(chosen))
 
-    return with_copies_bundled(rows, PAIR, hot, compare).select(*pairs.columns, *FEATURES)
+    return join_papers(rows, counted, then=compare, derive=ranked).select(*pairs.columns, *FEATURES)
 
 
 def compare_vectors(
@@ -179,16 +167,13 @@ def drop_empty_vectors(pairs: DataFrame, papers: DataFrame, field: str = "abstra
 
 def _counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
     """Like ``CountVectorizerModel.from_vocabulary``, which would call the JVM for every term."""
-    listed = getattr(spark._jvm, "java.util.regex.Pattern").compile("\n").split("\n".join(terms), -1)
+    line_break = getattr(spark._jvm, "java.util.regex.Pattern").compile("\n")
     model_class = getattr(spark._jvm, "org.apache.spark.ml.feature.CountVectorizerModel")
-    return CountVectorizerModel(model_class(listed))
+    return CountVectorizerModel(model_class(line_break.split("\n".join(terms), -1)))
 
 
-def _at_own_ranks(pooled: Vocabularies, fitted: Vocabularies, split: str, side: str) -> Column:
-    """A struct of the split and each field's counts, moved from pooled indices to that side's."""
-    moved = []
-    for field in TEXT_FIELDS:
-        rank_of = {term: rank for rank, term in enumerate(fitted[split, side, field].terms)}
-        ranks = literal([rank_of.get(term) for term in pooled[field].terms], "array<int>")
-        moved.append(vectors.reindex(F.col(field)["entries"], ranks).alias(field))
-    return F.struct(F.lit(split).alias("split"), *moved)
+def _at_own_ranks(vector: Column, pooled: Vocabulary, own: Vocabulary) -> Column:
+    """A vector's counts, moved from the pooled indices to the ranks of one vocabulary."""
+    rank_of = {term: rank for rank, term in enumerate(own.terms)}
+    ranks = literal([rank_of.get(term) for term in pooled.terms], "array<int>")
+    return vectors.reindex(vector["entries"], ranks)

@@ -35,7 +35,7 @@ def connected_components(papers: DataFrame, citations: DataFrame) -> DataFrame:
     components = final.groupBy("group").agg(
         F.min("paper_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return lookup(final, components, "group").drop("group")
+    return lookup(final, materialize(components), "group").drop("group")
 
 
 def _groups(edges: DataFrame, seed: int) -> DataFrame:

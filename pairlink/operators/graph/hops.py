@@ -80,9 +80,9 @@ def _within_two_hops(pairs: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _hub_paths(pairs: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """For each word of hubs, the length of each pair's shortest path that touches one of them."""
-    number = F.col("number")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _WORD_BITS).cast("int"))
-    start = hubs.select("paper_id", (number - number % _WORD_BITS).alias("word"), bit.alias("hubs_0"))
+    place = F.col("number") % _WORD_BITS
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    start = hubs.select("paper_id", (F.col("number") - place).alias("word"), bit.alias("hubs_0"))
     hot_edges, hot_pairs = HotKeys.find(edges, *PAIR), HotKeys.find(pairs, *PAIR)
     to_hubs = _hub_distances(start, reverse(edges), hot_edges).toDF("source_id", "word", "to_hubs")
     from_hubs = _hub_distances(start, edges, hot_edges).toDF("target_id", "word", "from_hubs")

@@ -1,17 +1,17 @@
 """Joins between pairs, their two papers and the true network."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.scores import total
 from pairlink.operators.skew import (
+    NO_HOT_KEYS,
     HotKeys,
     is_small,
     lookup,
-    prepare_lookup,
     shuffled,
     with_copies_bundled,
 )
@@ -61,17 +61,20 @@ def join_papers(
     papers: DataFrame,
     how: str = "inner",
     then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    derive: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Add the columns of a per-paper table to each pair, as ``source_*`` and ``target_*``.
 
     Both sides use one list of hot papers, which lets Spark shuffle the papers only once. ``then``
-    may add further columns, and like the joins it is not repeated for copies of a pair.
+    may add further columns, and like the joins it is not repeated for copies of a pair. ``derive``
+    may add columns of a side's own to its papers, once for each paper.
     """
-    papers, hot = prepare_lookup(pairs, papers, *PAIR, PAIR)
+    papers, hot = _prepare_papers(pairs, papers)
 
     def join(rows: DataFrame) -> DataFrame:
         for side in SIDES:
-            rows = lookup(rows, as_side(papers, side), f"{side}_id", how, hot)
+            own = partial(derive, side=side) if derive else None
+            rows = lookup(rows, as_side(papers, side), f"{side}_id", how, hot, derive=own)
         return then(rows)
 
     return with_copies_bundled(pairs, PAIR, hot, join)
@@ -88,13 +91,14 @@ def attach_endpoint(pairs: DataFrame, papers: DataFrame, side: str) -> DataFrame
     Written as a lookup plus the unused papers, because a full join cannot cut a hot key.
     """
     key = f"{side}_id"
-    details = _details(papers, side)
+    needed, hot = _prepare_papers(pairs, papers.drop("authors", "journal"))
+    details = _details(needed, side).withColumn("_known", F.lit(True))
     paired = (
-        lookup(pairs, details.withColumn("_known", F.lit(True)), key, "left", copies=PAIR)
+        lookup(pairs, details, key, "left", hot, copies=PAIR)
         .withColumn(key, F.when(F.col("_known"), F.col(key)))
         .drop("_known")
     )
-    unused = details.join(pairs.select(key).distinct(), key, "left_anti")
+    unused = _details(papers, side).join(pairs.select(key).distinct(), key, "left_anti")
     return unused.unionByName(paired, allowMissingColumns=True)
 
 
@@ -105,7 +109,7 @@ def enrich_pairs(pairs: DataFrame, papers: DataFrame, keep_unknown: str | None =
     """
     if keep_unknown not in (None, *SIDES):
         raise ValueError(f"keep_unknown must be None or one of {SIDES}: {keep_unknown!r}")
-    papers, hot = prepare_lookup(pairs, papers, *PAIR, PAIR)
+    papers, hot = _prepare_papers(pairs, papers.drop("authors", "journal"))
 
     def enrich(rows: DataFrame) -> DataFrame:
         for side in SIDES:
@@ -209,6 +213,15 @@ def link_rates(pairs: DataFrame, papers: DataFrame) -> DataFrame:
     )
 
 
+def _prepare_papers(pairs: DataFrame, papers: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Like ``prepare_lookup`` for both sides, but a few pairs shuffle only the papers they name."""
+    if is_small(papers):
+        return F.broadcast(papers), NO_HOT_KEYS
+    if is_small(pairs.select(*PAIR)):
+        papers = papers.join(F.broadcast(paper_ids(pairs)), "paper_id", "left_semi")
+    return shuffled(papers), HotKeys.find(pairs, *PAIR, PAIR)
+
+
 def _details(papers: DataFrame, side: str) -> DataFrame:
     suffix = _SUFFIXES[side]
     return papers.select(

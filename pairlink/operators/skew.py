@@ -7,6 +7,7 @@ only where rows are joined: the result is always that of the plain join.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ DEFAULT_ROWS_PER_SLICE = 25_000
 
 _MIN_HOT_KEYS = 4096
 _SLICES_PER_PARTITION = 8
-_MAX_EXPANSION = 4
+_MAX_EXPANSION = 2
 _PROBES_PER_SLICE = 50
 _MIN_SPREAD_BYTES = 2**17
 _MAX_SPREAD_BYTES = 2**25
@@ -46,7 +47,7 @@ def may_be_small(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows ``may_be_small`` and decode to at most four times the broadcast threshold.
+    """Whether the rows ``may_be_small`` and decode to at most twice the broadcast threshold.
 
     Unless the estimate rules them out, this reads the rows once.
     """
@@ -156,11 +157,13 @@ def lookup(
     how: str = "inner",
     hot: HotKeys | None = None,
     copies: Sequence[str] = (),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has few rows for any key.
 
     Unless ``hot`` is given, the rows may be scanned for it first, so they should be cheap to read.
     If whole rows can be much repeated, name the key that they are known by as ``copies``.
+    ``derive`` may add columns to the table after its shuffle, so that they are not shuffled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched table rows: how={how!r}")
@@ -168,12 +171,15 @@ def lookup(
     if hot is None:
         table, hot = prepare_lookup(rows, table, *{tuple(names), tuple(copies or names)})
     if copies:
-        return with_copies_bundled(rows, copies, hot, lambda few: lookup(few, table, key, how, hot))
-    if not hot:
-        return rows.join(table, names, how)
-    sliced = rows.withColumn("_slice", hot.one_slice(rows, names))
-    repeated = table.withColumn("_slice", hot.all_slices(rows, names))
-    return sliced.join(repeated, [*names, "_slice"], how).drop("_slice")
+        join = partial(lookup, table=table, key=key, how=how, hot=hot, derive=derive)
+        return with_copies_bundled(rows, copies, hot, join)
+    if hot:
+        table = table.withColumn("_slice", hot.all_slices(rows, names))
+        rows = rows.withColumn("_slice", hot.one_slice(rows, names))
+        names = [*names, "_slice"]
+    if derive:
+        table = derive(table.repartition(*names))
+    return rows.join(table, names, how).drop("_slice")
 
 
 def with_copies_bundled(
@@ -200,7 +206,7 @@ def with_copies_bundled(
 
 
 def busy_keys(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
-    """The keys whose join has more rows, ``n_joined``, than a slice; with ``n_left``, ``n_right``."""
+    """The keys whose join result exceeds a slice, with ``n_left``, ``n_right``, ``n_joined``."""
     names, is_left = _names(key), F.col("is_left")
     return (
         left.select(*names, F.lit(True).alias("is_left"))

@@ -117,30 +117,30 @@ def fit_vocabularies(
     return top_terms(count_terms(papers, fields), size=size, min_df=min_df)
 
 
-def pair_counts(pairs: DataFrame, papers: DataFrame, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """For each paper in a usable pair, the number of those pairs in each ``<split>_<side>``."""
-    split, end = F.col("split"), F.col("end")
-    by_role = (
-        F.count_if((split == name) & (end == f"{side}_id")).alias(f"{name}_{side}")
-        for name, side in product(splits, SIDES)
-    )
-    ends = with_years(pairs, papers).unpivot("split", list(PAIR), "end", "paper_id")
-    return ends.groupBy("paper_id").agg(*by_role)
-
-
 def fit_side_vocabularies(
+    pairs: DataFrame,
     papers: DataFrame,
-    weights: DataFrame,
     splits: Sequence[str] = SPLITS,
     size: int = VOCABULARY_SIZE,
     min_df: int = MIN_DOC_FREQ,
 ) -> DataFrame:
     """One vocabulary per split, side and field, counting a paper once for each of its pairs.
 
-    Every paper is tokenized once and weighted by its ``pair_counts``, which gives the counts of
+    Every paper is tokenized once and weighted by its numbers of pairs, which gives the counts of
     the joined table without copying any text to the pairs.
     """
     roles = {f"{split}_{side}": (split, side) for split, side in product(splits, SIDES)}
+    weights = (
+        with_years(pairs, papers)
+        .unpivot("split", list(PAIR), "end", "paper_id")
+        .groupBy("paper_id")
+        .agg(
+            *(
+                F.count_if((F.col("split") == split) & (F.col("end") == f"{side}_id")).alias(role)
+                for role, (split, side) in roles.items()
+            )
+        )
+    )
     weighted = papers.select("paper_id", *TEXT_FIELDS).join(shuffled(weights), "paper_id")
     counts_by_role = (
         F.struct(

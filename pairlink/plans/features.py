@@ -37,7 +37,8 @@ def refresh_pair_features(
     update. Later runs may bring all updates again or only the new ones.
     """
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "examples")
-    stored = refresh.ExampleStore(tables.train_pairs.where(has_binary_label()), tables.papers, output)
+    pairs = tables.train_pairs.where(has_binary_label())
+    stored = refresh.ExampleStore(pairs, tables.papers, output)
     stored.refresh(tables.paper_updates)
     renewed = stored.read().where("revision > 0").drop("features", "revision")
     return refresh.involving(renewed, tables.paper_updates)

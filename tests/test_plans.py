@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from pairlink.plans import evaluation, pairs, text, training
+from pairlink.operators import linking
+from pairlink.plans import evaluation, inputs, pairs, text, training
 from pairlink.sources import keyed
+from pairlink.sources.tables import Tables
 from tests.awkward_tables import write_tables
 
 
@@ -28,6 +30,14 @@ def test_vectors_are_counted_once_in_the_jvm_and_joined_in_slices(final_plan):
     assert not re.search("Python|Broadcast|Cartesian|authors", plan)
 
 
+def test_per_side_vectors_are_shuffled_once_for_all_eight_vocabularies(final_plan):
+    def featurize(*folder):
+        tables = Tables(*folder)
+        return linking.featurize(inputs.labelled_pairs(tables), tables.papers, linking.PER_SIDE)
+
+    assert re.search(r"ReusedExchange \[target_id", final_plan(featurize))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -40,7 +50,8 @@ def test_vectors_are_counted_once_in_the_jvm_and_joined_in_slices(final_plan):
 def test_abstracts_that_compress_well_are_not_broadcast(spark, tmp_path, capsys, job):
     papers = [(n, 2000, "title", None, None, f"word{n % 20} " * 3000) for n in range(2000)]
     few = [(n, n + 1, 1.0) for n in range(100)]
-    job(spark, write_tables(tmp_path, papers=papers, train_pairs=few, test_pairs=few)).explain("formatted")
+    data_dir = write_tables(tmp_path, papers=papers, train_pairs=few, test_pairs=few)
+    job(spark, data_dir).explain("formatted")
     sent = re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out)
     assert not [columns for columns in sent if "abstract" in columns]
 

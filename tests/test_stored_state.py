@@ -66,7 +66,8 @@ def test_merging_the_same_changes_again_changes_nothing(spark, awkward_dir, tmp_
 def assert_store_equals_a_rebuild(spark, folder, data_dir):
     updated = inputs_sql.examples(inputs_sql.TRAINING_PAIRS, "updated_papers")
     tables = Tables(spark, data_dir)
-    stored = ExampleStore(tables.train_pairs.where(has_binary_label()), tables.papers, folder).read()
+    pairs = tables.train_pairs.where(has_binary_label())
+    stored = ExampleStore(pairs, tables.papers, folder).read()
     rebuilt = f"WITH {inputs_sql.LATEST_UPDATES}, {updated} {EXAMPLES}"
     assert_matches_sql(stored.drop("features", "revision"), data_dir, rebuilt)
 
@@ -86,7 +87,8 @@ def test_separate_deliveries_add_up_and_write_only_what_they_affect(spark, tmp_p
     monkeypatch.setattr(merged, "MERGES_PER_SNAPSHOT", 2)
 
     def update(update_id, paper_id, month, year):
-        return update_id, paper_id, datetime(2004, month, 1), year, "Star", None, None, "halo " * month
+        details = year, "Star", None, None, "halo " * month
+        return update_id, paper_id, datetime(2004, month, 1), *details
 
     def folder_with(name, updates):
         (tmp_path / name).mkdir()
