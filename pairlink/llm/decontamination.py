@@ -132,7 +132,8 @@ def _merge(
     origins = np.repeat(words.bounds[:-1], earlier.value_lengths().to_numpy())
     firsts = np.concatenate([firsts, origins + earlier.flatten().field("first_word").to_numpy()])
     lengths = np.concatenate([lengths, earlier.flatten().field("n_words").to_numpy()])
-    opened, closed = (np.bincount(at, minlength=len(words.ids) + 1) for at in (firsts, firsts + lengths))
+    opened = np.bincount(firsts, minlength=len(words.ids) + 1)
+    closed = np.bincount(firsts + lengths, minlength=len(opened))
     starts, ends = batches.runs(np.cumsum(opened - closed)[:-1] > 0, words.bounds)
     bounds = np.searchsorted(starts, words.bounds)
     return np.diff(batches.bounds_of(ends - starts)[bounds]), batches.struct_lists(

@@ -69,7 +69,7 @@ _RESULT = """lang_pred STRING, score DOUBLE,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, a weight per hashed n-gram and whether it may be written in each script."""
+    """For each language, a weight per hashed n-gram and whether it uses each script."""
 
     languages: list[str]
     weights: np.ndarray

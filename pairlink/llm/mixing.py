@@ -50,6 +50,8 @@ def mix(
     fate. Null tokens count as none, and an empty text has the probability of its kind like any
     other. Columns of those two names are replaced, and no rows give no rows.
     """
+    if not 0 < keep_share <= 1:
+        raise ValueError(f"keep_share must be above 0 and at most 1: {keep_share}")
     values = [F.col(name).cast("string") for name in targets]
     tokens = F.sum("n_tokens").alias("n_tokens")
     cells = staged(docs.groupBy(*values).agg(tokens).where(F.col("n_tokens") > 0), "token-cells")
@@ -81,8 +83,8 @@ def rake(
     ``total`` times the product of its factors, but never beyond its size.
     """
     factors = [np.ones(len(margin)) for margin in margins]
-    present = [np.bincount(m, minlength=len(margin)) > 0 for m, margin in zip(members, margins)]
-    wanted = [total * m * has / max((m * has).sum(), _TOLERANCE) for m, has in zip(margins, present)]
+    present = [margin * np.isin(range(len(margin)), m) for m, margin in zip(members, margins)]
+    wanted = [total * margin / max(margin.sum(), _TOLERANCE) for margin in present]
 
     def reached(dimension: int) -> np.ndarray:
         rates = total * math.prod(own[member] for own, member in zip(factors, members))

@@ -126,7 +126,7 @@ class _Estimator:
             }
             for name, counts in ("score", whole), ("deleted_score", deleted):
                 buckets, estimates = self._estimates(shard, counts)
-                mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights, estimates))
+                mixed = sum(own[buckets] * estimate for own, estimate in zip(weights, estimates))
                 columns[name] = by_document(np.log10(mixed))
             yield pa.record_batch(columns)
 

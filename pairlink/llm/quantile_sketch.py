@@ -35,4 +35,5 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, flo
         F.min(F.when(F.col("reached") >= share, middle)).alias(name)
         for name, share in shares.items()
     ]
-    return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("n").alias("n"), *wanted)
+    cumulated = sketches.withColumn("reached", reached)
+    return cumulated.groupBy(*keys).agg(F.sum("n").alias("n"), *wanted)

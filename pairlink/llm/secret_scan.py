@@ -93,11 +93,10 @@ def find_secrets(
 
 def trigram_index(docs: DataFrame) -> DataFrame:
     """The postings ``trigram, document``, for every three consecutive bytes of lower-cased text."""
-    data, chunk = F.col("data"), F.col("chunk")
+    lowered, data, chunk = F.lower(whole_text()).cast("binary"), F.col("data"), F.col("chunk")
     chunk_starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(_CHUNK_BYTES))
     return (
-        docs.where(F.octet_length(F.col("text").cast("string")) >= 3)
-        .select(document_key().alias("document"), F.lower(whole_text()).cast("binary").alias("data"))
+        docs.select(document_key().alias("document"), lowered.alias("data"))
         .withColumn("at", F.explode(chunk_starts))
         .select("document", F.substring(data, F.col("at"), _CHUNK_BYTES + 2).alias("chunk"))
         .where(F.length(chunk) >= 3)

@@ -15,7 +15,7 @@ from pairlink.llm.corpus import MEGABYTE, annotate
 
 MAX_MODEL_BYTES = 64 * MEGABYTE
 
-# SentencePiece's mark for a space, and how far below its worst piece it scores an unknown character.
+# SentencePiece's mark for a space, and how far an unknown character scores below the worst piece.
 _SPACE = "\u2581"
 _UNKNOWN_PENALTY = 10.0
 
@@ -27,9 +27,10 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``n_tokens``: the number of pieces in the text's best unigram segmentation.
 
     ``model_file`` is a SentencePiece model on the submitting machine. It gives the normalisation,
-    the pieces and their scores. Among segmentations of equal score the one with the longest last
-    piece wins, as in SentencePiece. An unknown character is a token for each of its bytes if the
-    model has byte pieces; otherwise a run of them is one token. No start or end token is counted.
+    the pieces and their scores; if it was trained as BPE, its merges play no part. Among
+    segmentations of equal score the one with the longest last piece wins, as in SentencePiece. An
+    unknown character is a token for each of its bytes if the model has byte pieces; otherwise a run
+    of them is one token. No start or end token is counted.
 
     Rows are counted one by one, so null or repeated ids do not matter. A null or empty text has no
     tokens, and a long one is counted whole. An existing ``n_tokens`` is replaced, and no rows give

@@ -37,7 +37,12 @@ _REACH = 2
 _SHAPE_BITS = 10
 
 # Each feature joins the shapes at these offsets from a token. The empty one is the bias.
-_TEMPLATES = ((), (-2,), (-1,), (0,), (1,), (2,), (-1, 0), (0, 1), (-2, -1, 0), (-1, 0, 1), (0, 1, 2))
+_TEMPLATES = (
+    (),
+    *((-2,), (-1,), (0,), (1,), (2,)),
+    *((-1, 0), (0, 1)),
+    *((-2, -1, 0), (-1, 0, 1), (0, 1, 2)),
+)
 
 
 def _character_kinds() -> np.ndarray:
@@ -72,10 +77,8 @@ class Tokens:
         gaps[self.bounds[self.bounds < len(gaps)]] = 2
         shapes = 3 * self._shapes(kinds, lowered, points != lowered) + gaps
         self.contexts, windows = pd.factorize(self._windows(shapes))
-        self.features = np.stack(
-            [(windows & _mask(offsets)) * len(_TEMPLATES) + n for n, offsets in enumerate(_TEMPLATES)],
-            axis=1,
-        )
+        masks = np.array([_mask(offsets) for offsets in _TEMPLATES])
+        self.features = (windows[:, None] & masks) * len(masks) + np.arange(len(masks))
 
     def _shapes(self, kinds: np.ndarray, lowered: np.ndarray, is_upper: np.ndarray) -> np.ndarray:
         starts, ends, lengths = self.starts, self.ends, self.ends - self.starts

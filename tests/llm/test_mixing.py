@@ -28,7 +28,8 @@ def tokens_by(mixed, name, weight):
 def test_all_margins_are_met_in_expectation_and_closely_by_the_draw(sized):
     targets = {"source": {"web": 0.5, "books": 0.3}, "lang": {"en": 0.3, "de": 0.2, "absent": 0.5}}
     shares = {"source": {"web": 0.5, "books": 0.3, None: 0.2}, "lang": {"en": 0.6, "de": 0.4}}
-    mixed, budget = mix(sized, targets, keep_share=0.3), 0.3 * sized.agg(F.sum("n_tokens")).first()[0]
+    mixed = mix(sized, targets, keep_share=0.3)
+    budget = 0.3 * sized.agg(F.sum("n_tokens")).first()[0]
     for name, own in shares.items():
         wanted = {value: share * budget for value, share in own.items()}
         assert tokens_by(mixed, name, "probability") == pytest.approx(wanted, rel=1e-4)

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from pairlink.llm.__main__ import main
 from tests.llm import support
 from tests.llm.support import document, frame, numbered, prose
 
@@ -58,3 +59,8 @@ def test_the_whole_run_draws_about_half_of_what_is_left(spark, medium_dir):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, support.write_corpus(tmp_path, [])).collect() == []
+
+
+def test_the_command_line_writes_a_job_s_report(spark, corpus_dir):
+    main(["benchmark_overlap", corpus_dir, f"{corpus_dir}/report"])
+    assert spark.read.parquet(f"{corpus_dir}/report").where("contaminated").first().doc_id == 102

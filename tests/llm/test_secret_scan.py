@@ -12,7 +12,9 @@ from tests.llm import support
 from tests.llm.support import document, frame, numbered
 from tests.support import assert_same_rows
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PLAIN_RULES = [
     Rule("assign", ASSIGNMENT, group=2, min_length=6),
     Rule("access", "AKIA[A-Z0-9]+", min_length=20),

@@ -28,7 +28,7 @@ def brute_force(rows, length):
 
 
 def results(cleaned):
-    return [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in cleaned.collect()]
+    return [(r.doc_id, list(map(tuple, r.removed)), bytes(r.kept)) for r in cleaned.collect()]
 
 
 def test_the_report_equals_brute_force_on_typical_and_odd_documents(spark, small_dir, tmp_path):
