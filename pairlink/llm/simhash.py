@@ -22,58 +22,60 @@ from pyspark.sql import functions as F
 from pairlink.llm.corpus import annotate, document_key, scratch_name, staged
 from pairlink.operators.graph.components import connected_components
 from pairlink.operators.pairs import paper_ids
-from pairlink.operators.skew import lookup
+from pairlink.operators.skew import lookup, shuffled
 
 HASH_SEED = 42
+TILE_SIZE = 1024
 
 _TILES_PER_BUCKET = 8
 _CELL = ["band", "bucket", "n_ones"]
-_TILE = [*_CELL, "part"]
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 1024
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Each row's ``document`` key, its ``fingerprint``, and the key of its group's ``leader``.
 
     Fingerprints that differ in at most ``radius`` bits are linked, a group is all that links reach,
     and its leader has the smallest id. Copies are compared once, however many there are.
 
     Every input row gives one row. A null or wordless text has the fingerprint 0, and a long one is
-    hashed whole. A null id leads only where there is no other, and rows that share an id are ordered
-    by a hash of their text. Other columns are ignored, and no rows give no rows.
+    hashed whole. A null id leads only where there is no other, and rows that share an id are
+    ordered by a hash of their text. Other columns are ignored, and no rows give no rows.
     """
-    compute = partial(_fingerprints, shingle_words=shingle_words)
-    printed = annotate(docs.select("doc_id", "text"), compute, "fingerprint BIGINT")
-    members = staged(printed.select(document_key().alias("document"), "fingerprint"), "simhashes")
-    links = fingerprint_links(members.select("fingerprint"), radius, tile_size)
-    components = connected_components(paper_ids(links), links)
-    linked = components.select(F.col("paper_id").alias("fingerprint"), "component_id")
-    grouped = staged(
-        lookup(members, linked, "fingerprint", "left").select(
-            "document", "fingerprint", F.coalesce("component_id", "fingerprint").alias("group")
-        ),
-        "groups",
-    )
-    first = F.min_by("document", F.struct(F.col("document.doc_id").isNull(), "document"))
-    return lookup(grouped, grouped.groupBy("group").agg(first.alias("leader")), "group").drop("group")
+    members, leaders = _groups(docs, shingle_words, radius)
+    return lookup(members, leaders, "group").drop("group")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Keep one row of each group's leader, with all its columns; see ``near_duplicate_groups``."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
+    _, leaders = _groups(docs, shingle_words, radius)
     key, copy_no = scratch_name(), scratch_name()
-    leaders = groups.where(F.col("document") == F.col("leader")).select(F.col("leader").alias(key))
-    content = F.to_json(F.struct(*(name for name in docs.columns if name != "text")))
+    content = F.to_json(F.struct("*").dropFields("text"))
+    # With a plain string for a key, the join and the window share one shuffle.
     return (
-        docs.withColumn(key, document_key())
-        .join(leaders, key, "left_semi")
+        docs.withColumn(key, document_key().cast("string"))
+        .join(shuffled(leaders.select(F.col("leader").cast("string").alias(key))), key)
         .withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(content)))
         .where(F.col(copy_no) == 1)
         .drop(key, copy_no)
     )
 
 
+def _groups(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``document``, ``fingerprint`` and ``group``, and each group's ``leader``."""
+    compute = partial(_fingerprints, shingle_words=shingle_words)
+    printed = annotate(docs.select("doc_id", "text"), compute, "fingerprint BIGINT")
+    printed = staged(printed.select(document_key().alias("document"), "fingerprint"), "simhashes")
+    links = fingerprint_links(printed.select("fingerprint"), radius, TILE_SIZE)
+    components = connected_components(paper_ids(links), links)
+    linked = components.select(F.col("paper_id").alias("fingerprint"), "component_id")
+    members = lookup(printed, staged(linked, "components"), "fingerprint", "left").select(
+        "document", "fingerprint", F.coalesce("component_id", "fingerprint").alias("group")
+    )
+    members = staged(members, "members")
+    first = F.min_by("document", F.struct(F.col("document.doc_id").isNull(), "document"))
+    return members, staged(members.groupBy("group").agg(first.alias("leader")), "leaders")
+
+
 def fingerprint_links(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
     """Edges ``source_id, target_id`` that connect just what the links within ``radius`` connect."""
     distinct = staged(fingerprints.distinct(), "fingerprints")
@@ -91,20 +93,23 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, tile_size: int) -> D
     )
     n_parts = F.ceil(F.count("*") / tile_size).alias("n_parts")
     cells = staged(placed.groupBy(*_CELL).agg(n_parts), "cells")
+    tile_id = F.struct(*_CELL, "part").alias("tile_id")
     tiles = (
         lookup(placed, cells, _CELL)
-        .groupBy(*_CELL, F.pmod(F.xxhash64("fingerprint"), "n_parts").alias("part"))
+        .withColumn("part", F.pmod(F.xxhash64("fingerprint"), "n_parts"))
+        .groupBy(tile_id)
         .agg(F.collect_list("fingerprint").alias("tile"))
     )
     first_part = F.when(F.col("gap") == 0, F.col("part")).otherwise(0)
+    gaps = F.explode(F.sequence(F.lit(0), F.lit(radius))).alias("gap")
     visits = (
-        tiles.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(radius))))
+        tiles.select("tile_id.*", "tile", gaps)
         .withColumn("n_ones", F.col("n_ones") + F.col("gap"))
         .join(cells, _CELL)
         .withColumn("part", F.explode(F.sequence(first_part, F.col("n_parts") - 1)))
-        .select(*_TILE, F.col("tile").alias("visitor"))
+        .select(tile_id, F.col("tile").alias("visitor"))
     )
-    pairs = visits.join(tiles.hint("merge"), _TILE).select("visitor", "tile")
+    pairs = visits.join(shuffled(tiles), "tile_id").select("visitor", "tile")
     links = pairs.mapInArrow(partial(_compare, radius=radius), "source_id BIGINT, target_id BIGINT")
     return staged(links.distinct(), "links")
 

@@ -41,7 +41,8 @@ def test_groups_equal_brute_force_on_typical_and_odd_documents(spark, medium_dir
     for row, own in zip(rows, prints):
         ids.setdefault(groups[own], set()).update({row[0]} - {None})
     expected = [
-        (row[0], f"{own:016x}", min(ids[groups[own]], default=None)) for row, own in zip(rows, prints)
+        (row[0], f"{own:016x}", min(ids[groups[own]], default=None))
+        for row, own in zip(rows, prints)
     ]
     assert max(map(len, groups.values())) > 5
     report = jobs.near_duplicates(spark, support.write_corpus(tmp_path, rows))
@@ -77,5 +78,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     ]
     docs = support.with_extras(frame(spark, rows), "fingerprint", "leader")
     expected = [(*rows[n], "extra", "extra") for n in (2, 4, 5)]
-    assert_same_rows(drop_near_duplicates(docs).collect(), expected)
+    kept = drop_near_duplicates(docs)
+    assert support.physical_plan(kept).count("Exchange hashpartitioning") == 2
+    assert_same_rows(kept.collect(), expected)
     assert drop_near_duplicates(frame(spark, [])).collect() == []
