@@ -1,7 +1,7 @@
 """Preparing a corpus of documents for training language models.
 
-The operators take a table with ``doc_id`` and ``text``; some also read ``lang`` and ``source``.
-``jobs`` applies each of them to a data folder.
+The operators take a table with an integer ``doc_id`` and a ``text``; some also read ``lang`` and
+``source``. ``jobs`` applies each of them to a data folder.
 """
 
 import sys

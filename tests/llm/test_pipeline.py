@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from pairlink.llm.__main__ import main
 from tests.llm import support
-from tests.llm.support import document, frame, numbered, prose
+from tests.llm.support import document, numbered, prose
 
 pytestmark = pytest.mark.filterwarnings("ignore::pairlink.llm.mixing.UnmetTargetsWarning")
 
