@@ -179,6 +179,7 @@ def test_discovery_gives_ten_open_targets_and_beats_counting_paths(spark, data_d
     assert found.in_network.sum() >= baseline.in_network.sum()
 
 
+@pytest.mark.filterwarnings("ignore::pairlink.operators.model.ConstantModelWarning")
 def test_discovery_offers_all_that_is_open_if_there_is_little_and_nothing_to_learn(spark, tmp_path):
     papers = [(n, None, None, None, None, None) for n in range(3)]
     data_dir = write_tables(tmp_path, papers=papers, train_pairs=[(0, 1, None), (1, 0, 0.0)])
