@@ -5,6 +5,10 @@ with its own counts to buckets of the hash space, as one row of packed arrays fo
 bucket adds them up and answers with the totals in the same order. So an n-gram is shuffled once per
 shard however frequent it is, and no task sees more than a shard or a bucket.
 
+With very many shards, a common n-gram would bring a row from each of them to one bucket, and rows
+would hold hardly more than one n-gram. So the shards are dealt into pools. Each pool has coarser
+buckets of its own, the relays, which merge their requests and pass them on as if they were shards.
+
 N-grams are known by 64-bit hashes.
 """
 
@@ -78,27 +82,27 @@ class Shard:
 
 
 def count_ngrams(
-    docs: DataFrame, is_training: Column, order: int, shard_bytes: int, bucket_keys: int
+    docs: DataFrame,
+    is_training: Column,
+    order: int,
+    shard_bytes: int,
+    bucket_keys: int,
+    pool_shards: int,
 ) -> CountedCorpus:
     """Count the n-grams up to ``order`` of the training documents, and look up those of all."""
     corpus.limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), is_training, corpus.whole_text())
     cut = texts.mapInArrow(partial(_tokenize, shard_bytes=shard_bytes), _SHARDS)
     shards = corpus.staged(cut.withColumn("shard_id", F.monotonically_increasing_id()), "shards")
-    n_tokens, n_training = shards.agg(total("n_tokens"), total("n_training")).first()
+    sizes = F.count("*"), total("n_tokens"), total("n_training")
+    n_shards, n_tokens, n_training = shards.agg(*sizes).first()
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(math.ceil(n_tokens / bucket_keys), n_cores)
+    n_pools = max(math.ceil(n_shards / pool_shards), 1)
 
     counted = shards
     for length in range(order, 0, -1):
-        totals = corpus.staged(
-            shards.mapInArrow(partial(_requests, order=length, n_buckets=n_buckets), _REQUESTS)
-            .groupBy("bucket")
-            .applyInArrow(_add_up, _ANSWERS)
-            .groupBy("shard_id")
-            .applyInArrow(_gather, _TOTALS),
-            f"totals-{length}",
-        )
+        totals = _gathered(_answers(shards, length, n_buckets, n_pools))
         found = totals.select("shard_id", F.col("totals").alias(f"totals_{length}"))
         counted = counted.join(found.hint("merge"), "shard_id")
     return CountedCorpus(counted, n_training, n_distinct=totals.agg(total("n_seen")).first()[0])
@@ -111,6 +115,34 @@ def open_shards(rows: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Shard]]:
             yield row["shard_id"].as_py(), Shard(row)
 
 
+def _answers(shards: DataFrame, order: int, n_buckets: int, n_pools: int) -> DataFrame:
+    """The corpus-wide totals for each request of each shard. A single pool needs no relays."""
+    per_pool = math.ceil(n_buckets / n_pools)
+    requests = shards.mapInArrow(partial(_requests, order=order, n_buckets=per_pool), _REQUESTS)
+    if n_pools == 1:
+        return _added_up(requests)
+
+    def pass_on(relay: pa.Table) -> pa.Table:
+        keys, ngram = np.unique(_keys_in(relay), return_inverse=True)
+        counts = np.bincount(ngram, _counts_in(relay)).astype(np.int64)
+        merged = _request_rows(relay["relay_id"][0].as_py(), keys, counts, per_pool * n_pools)
+        return pa.Table.from_batches([merged])
+
+    relay_id = F.pmod(F.xxhash64("shard_id"), n_pools) * per_pool + F.col("bucket")
+    stored = corpus.staged(requests.withColumn("relay_id", relay_id), "requests")
+    relays = stored.groupBy("relay_id")
+    totals = _gathered(_added_up(relays.applyInArrow(pass_on, _REQUESTS)))
+    return relays.cogroup(totals.groupBy("shard_id")).applyInArrow(_hand_down, _ANSWERS)
+
+
+def _added_up(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("bucket").applyInArrow(_add_up, _ANSWERS)
+
+
+def _gathered(answers: DataFrame) -> DataFrame:
+    return corpus.staged(answers.groupBy("shard_id").applyInArrow(_gather, _TOTALS), "totals")
+
+
 def _tokenize(docs: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in docs:
         for rows in batches.slices(pc.binary_length(batch[2]).to_numpy(), shard_bytes):
@@ -135,30 +167,49 @@ def _requests(
     for shard_id, shard in open_shards(shards):
         keys, ngram = np.unique(shard.keys(order), return_inverse=True)
         counts = np.bincount(ngram, np.repeat(shard.is_training, shard.lengths)).astype(np.int64)
-        buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-        firsts = np.flatnonzero(batches.is_new(buckets))
-        bounds = np.append(firsts, len(keys))
-        yield pa.record_batch(
-            {
-                "bucket": buckets[firsts],
-                "shard_id": np.full(len(firsts), shard_id),
-                "keys": batches.binary_array(keys, bounds),
-                **_count_columns(counts, bounds),
-            }
-        )
+        yield _request_rows(shard_id, keys, counts, n_buckets)
+
+
+def _request_rows(
+    sender: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """Sorted keys and their counts, as one row for each bucket that any of them falls in."""
+    buckets = ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+    firsts = np.flatnonzero(batches.is_new(buckets))
+    bounds = np.append(firsts, len(keys))
+    return pa.record_batch(
+        {
+            "bucket": buckets[firsts],
+            "shard_id": np.full(len(firsts), sender),
+            "keys": batches.binary_array(keys, bounds),
+            **_count_columns(counts, bounds),
+        }
+    )
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    """Answer each request of one bucket. The first answer tells how many n-grams training has."""
-    keys, byte_bounds = batches.raw_bytes(bucket["keys"].combine_chunks())
-    ngram, _ = pd.factorize(keys.view(np.int64))
+    """Answer each request of one bucket."""
+    ngram, _ = pd.factorize(_keys_in(bucket).view(np.int64))
     totals = np.bincount(ngram, _counts_in(bucket)).astype(np.int64)
+    return _answer_rows(bucket, totals[ngram], np.count_nonzero(totals))
+
+
+def _hand_down(relay: pa.Table, received: pa.Table) -> pa.Table:
+    """Answer each request of one relay from the totals that it has received."""
+    _, ngram = np.unique(_keys_in(relay), return_inverse=True)
+    totals = _unpack(received["totals"][0])
+    return _answer_rows(relay, totals[ngram], received["n_seen"][0].as_py())
+
+
+def _answer_rows(requests: pa.Table, totals: np.ndarray, n_seen: int) -> pa.Table:
+    """The totals of each request's keys. The first answer tells how many n-grams training has."""
+    n_keys = pc.binary_length(requests["keys"]).to_numpy() // 8
     return pa.table(
         {
-            "bucket": bucket["bucket"],
-            "shard_id": bucket["shard_id"],
-            "n_seen": np.count_nonzero(totals) * (np.arange(len(bucket)) == 0),
-            **_count_columns(totals[ngram], byte_bounds // 8),
+            "bucket": requests["bucket"],
+            "shard_id": requests["shard_id"],
+            "n_seen": n_seen * (np.arange(len(requests)) == 0),
+            **_count_columns(totals, batches.bounds_of(n_keys)),
         }
     )
 
@@ -183,6 +234,11 @@ def _count_columns(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array
     }
 
 
+def _keys_in(rows: pa.Table) -> np.ndarray:
+    keys, _ = batches.raw_bytes(rows["keys"].combine_chunks())
+    return keys.view(np.uint64)
+
+
 def _counts_in(rows: pa.Table) -> np.ndarray:
     small, _ = batches.raw_bytes(rows["small"].combine_chunks())
     large, _ = batches.raw_bytes(rows["large"].combine_chunks())

@@ -35,6 +35,7 @@ def score_documents(
     order: int = 3,
     shard_bytes: int = BATCH_BYTES,
     bucket_keys: int = 2**20,
+    pool_shards: int = 2**13,
 ) -> DataFrame:
     """Learn from all documents where ``is_training`` holds, with no count pruned, and score all.
 
@@ -47,13 +48,16 @@ def score_documents(
       be compared with others;
     - ``base_score``, that of a unigram model with half a count added to every token.
 
+    The last three arguments bound what one task holds (see ``ngram_counts``) and change no result.
+
     Every input row gives one row, and counts as often as it is repeated; its id may be null. A null
     or empty text is just its end, and a long one is scored whole. A null condition is false. With
     nothing to learn from, all scores are 0. Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}: {order}")
-    counted = count_ngrams(docs, is_training.eqNullSafe(True), order, shard_bytes, bucket_keys)
+    learned = is_training.eqNullSafe(True)
+    counted = count_ngrams(docs, learned, order, shard_bytes, bucket_keys, pool_shards)
     model = _Estimator(order, counted.n_training, counted.n_distinct)
     cells = counted.shards.mapInArrow(model.held_out_counts, "cell BIGINT, n BIGINT")
     held_out = staged(cells.groupBy("cell").agg(F.sum("n").alias("n")), "held-out")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pairlink.llm import jobs
+from pairlink.llm import jobs, ngram_counts
 from pairlink.llm.ngram_lm import score_documents
 from tests.llm import support
 from tests.llm.support import frame, numbered
@@ -96,6 +96,24 @@ def test_scores_equal_brute_force_across_many_shards_and_buckets(spark):
     assert sum(row.score - 0.8 * row.base_score for row in scored[200:]) > 0
 
 
+def test_relays_change_no_score_and_spare_the_bucket_of_a_common_word(spark, monkeypatch):
+    added_up, most_rows = ngram_counts._added_up, []
+
+    def measured(requests):
+        most_rows.append(requests.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return added_up(requests)
+
+    monkeypatch.setattr(ngram_counts, "_added_up", measured)
+    docs = frame(spark, numbered(f"common {chain(seed)}" for seed in range(300))).coalesce(1)
+    sizes = {"order": 2, "shard_bytes": 1, "bucket_keys": 400}
+    direct, relayed = (
+        score_documents(docs, F.col("doc_id") < 280, pool_shards=n, **sizes).collect()
+        for n in (300, 30)
+    )
+    assert_same_rows(relayed, direct)
+    assert most_rows == [300, 300, 10, 10]
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     untrained = score_documents(frame(spark, numbered(["a b"])), F.lit(None)).first()
     assert (untrained.n_tokens, untrained.score, untrained.base_score) == (3, 0.0, 0.0)
