@@ -1,12 +1,14 @@
 """Finding and removing passages of benchmark items in training documents.
 
 Each task builds a word-level FM-index over one shard of documents at a time, and searches it for
-every window of the benchmark. The documents are never shuffled.
+every window of the benchmark. A benchmark of one block moves no document. With more blocks, each
+pass stores only its hits, and these are joined to the documents once.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pairlink.llm import batches, corpus, spans
 from pairlink.llm.batches import Words
 from pairlink.llm.burrows_wheeler import FMIndex
+from pairlink.operators.skew import lookup
 
 # Words are made of ASCII letters and digits, and of any other character beyond ASCII.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -47,18 +50,8 @@ def decontaminate(
     words, and a long one is indexed whole. Repeated items count once; one without an id hits words
     but is not listed. An empty benchmark leaves all clean, and no documents give no rows.
     """
-    found = docs.withColumns(
-        {"item_ids": F.array().cast("ARRAY<STRING>"), "removed": F.array().cast(_SPANS)}
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = corpus.annotate(
-            corpus.staged(found, "overlaps") if number else found,
-            _Phrases.of(items, window).find_in,
-            _FOUND,
-            F.col("item_ids"),
-            F.col("removed"),
-            part_bytes=corpus.BATCH_BYTES,
-        )
+    *earlier, last = _blocks(benchmark, block_bytes)
+    found = _searched(_with_hits(docs, earlier, window), last, window)
     remaining = spans.cut_out(F.col("clean_text"), F.col("removed")).cast("string")
     return found.withColumn("clean_text", corpus.whole_text().cast("binary")).withColumns(
         {
@@ -68,14 +61,41 @@ def decontaminate(
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, fetched one block at a time once their size is known."""
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, measured and dealt into one or more blocks."""
     items = benchmark.select(F.col("item_id").cast("string"), corpus.whole_text().alias("text"))
     items = items.distinct()
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 1
     n_blocks = math.ceil(size / block_bytes)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(block == number) for number in range(n_blocks)]
+
+
+def _searched(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Add the hits of one block to the ``item_ids`` and ``removed`` that the documents have."""
+    find = _Phrases.of(items.toArrow(), window).find_in
+    known = F.col("item_ids"), F.col("removed")
+    return corpus.annotate(docs, find, _FOUND, *known, part_bytes=corpus.BATCH_BYTES)
+
+
+def _with_hits(docs: DataFrame, blocks: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add the ``item_ids`` and ``removed`` of some blocks, not yet merged. No text is stored."""
+    no_hits = {"item_ids": F.array().cast("ARRAY<STRING>"), "removed": F.array().cast(_SPANS)}
+    if not blocks:
+        return docs.withColumns(no_hits)
+    digest = F.sha2(corpus.whole_text(), 256).alias("digest")
+    texts = docs.select("text").withColumns(no_hits)
+    passes = (_searched(texts, items, window).where(F.col("n_hit") > 0) for items in blocks)
+    stored = (corpus.staged(found.select(digest, *no_hits), "block-hits") for found in passes)
+    hits = (
+        reduce(DataFrame.union, stored)
+        .groupBy("digest")
+        .agg(*(F.flatten(F.collect_set(name)).alias(name) for name in no_hits))
+    )
+    rows = docs.drop(*no_hits).select(F.struct("*").alias("row"), digest)
+    return lookup(rows, corpus.staged(hits, "hits"), "digest", "left").select(
+        "row.*", *(F.coalesce(name, empty).alias(name) for name, empty in no_hits.items())
+    )
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from pairlink.llm import jobs
+from pairlink.llm import corpus, jobs
 from pairlink.llm.decontamination import decontaminate
 from tests.llm import support
 from tests.llm.support import BENCHMARK, frame, numbered, prose
@@ -64,6 +64,25 @@ def test_overlapping_hits_become_one_span_however_the_benchmark_is_sent(spark, b
     assert (empty.clean_text, empty.contaminated, empty.words) == (None, False, "extra")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_several_blocks_give_the_same_rows_without_storing_a_text(spark, monkeypatch):
+    passages = [prose(seed, 14) for seed in range(6)]
+    leaks = [" ".join(passages), *[f"copied {passages[0]} {passages[3]}"] * 60]
+    docs = frame(spark, [*support.odd_documents(), *numbered(leaks)])
+    docs = support.with_extras(docs, "digest", "row", "_slice", "item_ids", "odd.name")
+    items = frame(spark, enumerate(passages), BENCHMARK)
+    staged, stored = corpus.staged, set()
+
+    def recorded(rows, purpose):
+        stored.update(rows.columns)
+        return staged(rows, purpose)
+
+    monkeypatch.setattr(corpus, "staged", recorded)
+    at_once, in_blocks = (decontaminate(docs, items, block_bytes=n) for n in (10**6, 250))
+    assert_same_rows(in_blocks.to(at_once.schema).collect(), at_once.collect())
+    assert stored == {"digest", "item_ids", "removed"}
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = frame(spark, numbered(["some text"])), frame(spark, [(1, "text")], BENCHMARK)
     assert decontaminate(docs, frame(spark, [], BENCHMARK)).first().clean_text == "some text"
