@@ -52,6 +52,12 @@ class LinkModel:
     intercept: float
     weights: Mapping[str, float]
 
+    @classmethod
+    def from_report(cls, report: Mapping[str, float]) -> "LinkModel":
+        """The model whose ``report`` this is."""
+        weights = {name: report[column] for name, column in WEIGHT_COLUMNS.items()}
+        return cls(report["intercept"], weights)
+
     def margin(self) -> Column:
         """The log odds of a link."""
         terms = (F.col(name) * weight for name, weight in self.weights.items() if weight)

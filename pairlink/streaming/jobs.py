@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pairlink import schemas
 from pairlink.functions.scores import total
 from pairlink.operators import features, metrics, vocabulary
-from pairlink.operators.model import CostModel, FitSettings, LinkModel, fit, mean_loss, predict
+from pairlink.operators.model import CostModel, FitSettings, LinkModel, mean_loss, predict
 from pairlink.operators.pairs import has_binary_label, label_pairs, paper_ids
+from pairlink.operators.refitting import refit
 from pairlink.operators.validation import is_ok
 from pairlink.schemas import PAIR
 from pairlink.sources.keyed import KeyedTable
@@ -126,7 +127,8 @@ def update_link_model(
     """Save in ``output/model`` the link model of all labelled pairs so far, with its loss.
 
     The model's state is the tally of its examples, in ``output/tally``. A batch is added to that
-    and the coefficients are solved again, so no pair is revisited and their order has no effect.
+    and the saved coefficients are moved to its optimum, so no pair is revisited and their order has
+    no effect.
     """
     tallies = VersionedTable(feed.spark, f"{output}/tally")
     models = VersionedTable(feed.spark, f"{output}/model")
@@ -136,7 +138,8 @@ def update_link_model(
         cells = _on_top(examples, tallies, batch_id).groupBy(*features.FEATURES, "label")
         tallies.write(batch_id, cells.agg(F.sum("n_pairs").alias("n_pairs")))
         tally = tallies.read(batch_id)
-        model = fit(tally, settings).model
+        saved = LinkModel.from_report(models.read(batch_id - 1).first()) if batch_id else None
+        model = refit(tally, saved, settings)
         report = tally.agg(
             total("n_pairs").alias("n_pairs"),
             *(F.lit(value).alias(name) for name, value in model.report().items()),
