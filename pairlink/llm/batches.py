@@ -53,6 +53,21 @@ def is_new(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in sorted order and their positions, which rise among equal ones.
+
+    With its position in place of a hash's low bits, a plain sort does nearly all the work, and it
+    is several times faster than an indirect one.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    positions = (packed & low_bits).view(np.int64)
+    nearly_sorted = hashes[positions]
+    mended = np.argsort(nearly_sorted, kind="stable")
+    return nearly_sorted[mended], positions[mended]
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values, end to end, and their bounds."""
     texts = texts.cast(pa.large_binary())

@@ -61,24 +61,27 @@ class Shard:
         self.is_training = row["is_training"].values.to_numpy(zero_copy_only=False)
         self.lengths = row["lengths"].values.to_numpy()
         self.starts = batches.bounds_of(self.lengths)[:-1]
+        self._hashes = np.frombuffer(row["hashes"].as_buffer(), np.uint64)[_unpack(row["tokens"])]
 
-    def keys(self, order: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each token."""
-        hashes = np.frombuffer(self._row["hashes"].as_buffer(), np.uint64)
-        keys = hashes = hashes[_unpack(self._row["tokens"])]
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all n-grams in sorted order, and the token at which each one ends."""
+        keys = self._hashes
         for _ in range(order - 1):
             before = np.roll(keys, 1)
             before[self.starts] = _START
-            keys = before * _MULTIPLIER + hashes
-        return keys
+            keys = before * _MULTIPLIER + self._hashes
+        return batches.sort_hashes(keys)
 
     def counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The training count of each token's n-gram, and how much of it its own document gave."""
-        distinct, ngram = np.unique(self.keys(order), return_inverse=True)
-        document = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        in_document, _ = pd.factorize(document * len(distinct) + ngram)
-        own = np.bincount(in_document)[in_document] * self.is_training[document]
-        return _unpack(self._row[f"totals_{order}"])[ngram], own
+        keys, tokens = self.ngrams(order)
+        document = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)[tokens]
+        is_new = batches.is_new(keys)
+        repeats = np.diff(np.flatnonzero(is_new | batches.is_new(document)), append=len(keys))
+        whole, own = np.empty((2, len(keys)), np.int64)
+        whole[tokens] = _unpack(self._row[f"totals_{order}"])[np.cumsum(is_new) - 1]
+        own[tokens] = np.repeat(repeats, repeats) * self.is_training[document]
+        return whole, own
 
 
 def count_ngrams(
@@ -165,9 +168,11 @@ def _requests(
     shards: Iterable[pa.RecordBatch], order: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for shard_id, shard in open_shards(shards):
-        keys, ngram = np.unique(shard.keys(order), return_inverse=True)
-        counts = np.bincount(ngram, np.repeat(shard.is_training, shard.lengths)).astype(np.int64)
-        yield _request_rows(shard_id, keys, counts, n_buckets)
+        keys, tokens = shard.ngrams(order)
+        firsts = np.flatnonzero(batches.is_new(keys))
+        is_training = np.repeat(shard.is_training, shard.lengths)[tokens]
+        counts = np.add.reduceat(is_training, firsts, dtype=np.int64)
+        yield _request_rows(shard_id, keys[firsts], counts, n_buckets)
 
 
 def _request_rows(
