@@ -35,7 +35,7 @@ def score_documents(
     order: int = 3,
     shard_bytes: int = BATCH_BYTES,
     bucket_keys: int = 2**20,
-    pool_shards: int = 2**13,
+    pool_shards: int = 2**16,
 ) -> DataFrame:
     """Learn from all documents where ``is_training`` holds, with no count pruned, and score all.
 
