@@ -51,6 +51,15 @@ def test_a_penalty_or_a_constant_column_is_fitted_from_zero(spark, cells, consta
     assert refitting.refit(tally, TRUTH, settings) == fit(tally, settings).model
 
 
+def test_huge_distances_do_not_end_the_steps_early(spark):
+    rows = [(10, 0, 0, 1.0, 900), (10, 0, 0, 0.0, 100), (90, 0, 0, 1.0, 100), (90, 0, 0, 0.0, 900)]
+    others = [(50, *gaps, label, 10) for gaps in ((1, 0), (0, 1)) for label in (0.0, 1.0)]
+    table = pd.DataFrame([*rows, *others, (10**8, 0, 0, 0.0, 3)])
+    tally = tally_of(spark, table.set_axis([*FEATURES, "label", "n_pairs"], axis=1))
+    refitted = refitting.refit(tally, LinkModel(0.0, dict.fromkeys(FEATURES, 0.0)), RUNNING_FIT)
+    assert refitted.weights["abstract_dist"] == pytest.approx(-np.log(81) / 80, rel=0.01)
+
+
 def test_no_examples_give_the_model_that_knows_nothing(spark, cells):
     refitted = refitting.refit(tally_of(spark, cells).limit(0), TRUTH, RUNNING_FIT)
     assert set(refitted.report().values()) == {0.0}
