@@ -79,7 +79,7 @@ def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens with more even shares of sources, languages and topics.
 
     The rows get their ``topic``, ``n_tokens`` and the ``probability`` with which they were drawn. A
-    null source or language counts with the rarest ones, a null text has no tokens, and equal rows
+    null source or language is a value of its own, a null text has no tokens, and equal rows
     are drawn together.
     """
     hidden = corpus.scratch_name()

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pairlink.llm.batches import slices
-from pairlink.operators.skew import spread
+from pairlink.operators.skew import lookup, spread
 from pairlink.workspace import new_folder
 
 MEGABYTE = 2**20
@@ -107,6 +107,18 @@ def annotate(
     )
 
 
+def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` what a table of two columns, distinct keys and values, has for each ``key``.
+
+    A key that is a struct also matches where its fields are null. The rows are shuffled only if the
+    table is too large for a broadcast, and their columns pass through whatever their names.
+    """
+    hidden = [scratch_name() for _ in rows.columns]
+    keyed = rows.select("*", key).toDF(*hidden, "key")
+    found = lookup(keyed, table.toDF("key", "value"), "key", "left")
+    return found.select(*hidden, "value").toDF(*rows.columns, name)
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and have Spark free the shuffles behind it."""
     spark = rows.sparkSession

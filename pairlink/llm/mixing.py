@@ -1,29 +1,21 @@
 """Sampling a corpus so that its tokens meet target shares of sources, languages and topics at once.
 
-Spark sums the tokens of each combination of values. Iterative proportional fitting on that small
-table gives each value a factor, and a document is kept with the product of its factors.
+Spark sums the tokens of each combination of values. Iterative proportional fitting on that table
+gives each value a factor, and a document is kept with the product of its factors.
 """
 
-import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairlink.functions.literals import literal
-from pairlink.llm.corpus import random_share, staged
+from pairlink.llm.corpus import random_share, scratch_name, staged, with_looked_up
+from pairlink.llm.raking import TOLERANCE, rake
 
 Shares = Mapping[str, float]
 
-MAX_CELLS = 2_000_000
-
-_TEMPERED_VALUES = 100
-_MAX_SWEEPS = 1000
-_TOLERANCE = 1e-6
-_MAX_FACTOR = 1e12
-
 
 class UnmetTargetsWarning(UserWarning):
     """The corpus cannot give the tokens asked for in the shares asked for."""
@@ -40,8 +32,8 @@ def mix(
 
     ``targets`` gives for each column the share of the selected tokens that some of its values, as
     strings, should have. All other values, null among them, get the rest together. ``None`` evens a
-    column out: its hundred largest values and the rest get their present shares to the power of
-    ``exponent``. The shares of values without tokens go to the others in proportion.
+    column out: every value, null too, gets its present share to the power of ``exponent``, however
+    many there are. The shares of values without tokens go to the others in proportion.
 
     No document is repeated. If that or the empty combinations put the targets out of reach, the
     probabilities stay at most 1 and an ``UnmetTargetsWarning`` tells by how much they are missed.
@@ -52,64 +44,48 @@ def mix(
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"keep_share must be above 0 and at most 1: {keep_share}")
-    values = [F.col(name).cast("string") for name in targets]
-    tokens = F.sum("n_tokens").alias("n_tokens")
-    cells = staged(docs.groupBy(*values).agg(tokens).where(F.col("n_tokens") > 0), "token-cells")
-    shares = [
-        _tempered(cells, name, exponent) if given is None else given
-        for name, given in targets.items()
-    ]
-    if any(min(own.values(), default=0) < 0 or sum(own.values()) > 1 + 1e-9 for own in shares):
+    given = [own.values() for own in targets.values() if own]
+    if any(min(shares) < 0 or sum(shares) > 1 + 1e-9 for shares in given):
         raise ValueError("Shares must not be negative, or add up to more than 1")
-    if math.prod(len(own) + 1 for own in shares) > MAX_CELLS:
-        raise ValueError(f"The targets make more than {MAX_CELLS} combinations")
-
-    slots = [_slot(value, own) for value, own in zip(values, shares)]
-    *members, sizes = (column.to_numpy() for column in cells.groupBy(*slots).agg(tokens).toArrow())
-    margins = [np.array([max(0.0, 1 - sum(own.values())), *own.values()]) for own in shares]
-    factors = rake(members, sizes / max(1, sizes.sum()), margins, keep_share)
-
-    chosen = (literal(own.tolist(), "array<double>")[slot] for own, slot in zip(factors, slots))
-    weighted = docs.withColumn("probability", F.least(F.lit(1.0), math.prod(chosen) * keep_share))
-    return weighted.withColumn("selected", random_share(f"mix-{seed}") < F.col("probability"))
 
-
-def rake(
-    members: Sequence[np.ndarray], sizes: np.ndarray, margins: Sequence[np.ndarray], total: float
-) -> list[np.ndarray]:
-    """Factors by which cells of the given sizes, adding up to 1, meet ``total`` times each margin.
-
-    ``members[d]`` tells to which entry of ``margins[d]`` each cell belongs. A cell is kept at
-    ``total`` times the product of its factors, but never beyond its size.
-    """
-    factors = [np.ones(len(margin)) for margin in margins]
-    present = [margin * np.isin(range(len(margin)), m) for m, margin in zip(members, margins)]
-    wanted = [total * margin / max(margin.sum(), _TOLERANCE) for margin in present]
-
-    def reached(dimension: int) -> np.ndarray:
-        rates = total * math.prod(own[member] for own, member in zip(factors, members))
-        return np.bincount(members[dimension], sizes * rates.clip(max=1), len(margins[dimension]))
-
-    for _ in range(_MAX_SWEEPS):
-        error = max(np.abs(reached(d) - margin).max() for d, margin in enumerate(wanted)) / total
-        if error < _TOLERANCE:
-            return factors
-        for dimension, margin in enumerate(wanted):
-            now = reached(dimension)
-            step = np.divide(margin, now, out=np.ones(len(now)), where=now > 1 / _MAX_FACTOR**2)
-            factors[dimension] = (factors[dimension] * step).clip(max=_MAX_FACTOR)
-    warnings.warn(f"A share is missed by {error:.2g}", UnmetTargetsWarning, stacklevel=3)
-    return factors
-
-
-def _tempered(cells: DataFrame, name: str, exponent: float) -> Shares:
-    sizes = cells.groupBy(name).agg(F.sum("n_tokens").alias("n_tokens"))
-    largest = dict(sizes.dropna().orderBy(F.desc("n_tokens"), name).take(_TEMPERED_VALUES))
-    rest = (cells.agg(F.sum("n_tokens")).first()[0] or 0) - sum(largest.values())
-    whole = sum(size**exponent for size in [rest, *largest.values()] if size)
-    return {value: size**exponent / whole for value, size in largest.items()}
-
-
-def _slot(value: Column, shares: Shares) -> Column:
-    """The value's place among those with a share, from 1, or else 0."""
-    return F.coalesce(F.array_position(literal(list(shares), "array<string>"), value), F.lit(0))
+    values = (F.col(name).cast("string").alias(f"value_{d}") for d, name in enumerate(targets))
+    cell, tokens = F.struct(*values), F.greatest(F.sum("n_tokens").cast("double"), F.lit(0.0))
+    counted = staged(docs.groupBy(cell.alias("cell")).agg(tokens.alias("n_tokens")), "token-cells")
+    cells = counted.withColumn("rate", F.lit(float(keep_share)))
+    for d, shares in enumerate(targets.values()):
+        cells = _with_margin(cells, counted, d, shares, keep_share, exponent)
+    probabilities, miss = rake(staged(cells, "token-targets"), len(targets))
+    if miss >= TOLERANCE:
+        message = f"A share is missed by {miss:.2g} times its target"
+        warnings.warn(message, UnmetTargetsWarning, stacklevel=2)
+
+    # Drawing first keeps the texts out of the join wherever the result does not need them.
+    draw, found = scratch_name(), scratch_name()
+    drawn = docs.withColumn(draw, random_share(f"mix-{seed}"))
+    weighted = with_looked_up(drawn, cell, staged(probabilities, "cell-probabilities"), found)
+    added = {"probability": F.col(found), "selected": F.col(draw) < F.col(found)}
+    return weighted.withColumns(added).drop(draw, found)
+
+
+def _with_margin(
+    cells: DataFrame,
+    counted: DataFrame,
+    d: int,
+    shares: Shares | None,
+    keep_share: float,
+    exponent: float,
+) -> DataFrame:
+    """Add ``slot_d``, the group of the cell's d-th value, and ``wanted_d``, the group's target."""
+    value, size = F.col("cell")[f"value_{d}"], F.col("n_tokens")
+    if shares is None:
+        group, weight = value, size**exponent
+    else:
+        listed = literal(list(shares), "array<string>")
+        group = F.coalesce(F.array_position(listed, value), F.lit(0))
+        rest = max(0.0, 1 - sum(shares.values()))
+        weight = literal([rest, *map(float, shares.values())], "array<double>")[F.col("slot.group")]
+    slot, weight = F.struct(group.alias("group")), F.when(size > 0, weight).otherwise(0.0)
+    sizes = staged(counted.groupBy(slot.alias("slot")).agg(F.sum(size).alias("n_tokens")), "margin")
+    n_tokens, whole = sizes.agg(F.sum(size), F.sum(weight)).first()
+    wanted = sizes.select("slot", weight * (keep_share * n_tokens / whole if whole else 0.0))
+    return with_looked_up(cells.withColumn(f"slot_{d}", slot), slot, wanted, f"wanted_{d}")

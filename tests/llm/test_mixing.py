@@ -8,7 +8,7 @@ from pairlink.llm.mixing import UnmetTargetsWarning, mix
 from pairlink.llm.topics import with_topics
 from tests.llm import support
 from tests.llm.support import document, frame, prose
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, configured
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,45 @@ def test_targets_out_of_reach_are_reported(sized):
         mix(sized, {"source": {"books": 0.9, "web": 0.9}})
 
 
+def sized_frame(spark, kinds):
+    schema = "doc_id BIGINT, text STRING, source STRING, lang STRING, n_tokens BIGINT"
+    return spark.createDataFrame([(n, "", *kind) for n, kind in enumerate(kinds)], schema)
+
+
+@pytest.mark.filterwarnings("error::pairlink.llm.mixing.UnmetTargetsWarning")
+@pytest.mark.parametrize(
+    "settings", [{}, {**AS_IF_LARGE, "spark.pairlink.cellsInMemory": "0"}], ids=["small", "large"]
+)
+def test_each_of_hundreds_of_sources_and_languages_gets_its_own_share(spark, settings):
+    rng = random.Random(0)
+    sources, languages = [None, *map(str, range(399))], [None, *map(str, range(119))]
+    kinds = [
+        (source, lang, rng.randint(50, 100) * (1 + n % 3))
+        for n, source in enumerate(sources)
+        for lang in rng.sample(languages, 30)
+    ]
+    docs = sized_frame(spark, [*kinds, ("empty", "0", 0)]).withColumn("odd.name", F.lit(1))
+    with configured(spark, settings):
+        mixed = spark.createDataFrame(mix(docs, {"source": None, "lang": None}).toArrow())
+    assert mixed.columns == [*docs.columns, "probability", "selected"]
+    assert mixed.where("probability BETWEEN 0 AND 1").count() == len(kinds) + 1
+    for name in ("source", "lang"):
+        present = tokens_by(mixed, name, "1")
+        scale = sum(present.values()) / 2 / sum(n**0.5 for n in present.values())
+        wanted = {value: scale * n**0.5 for value, n in present.items()}
+        assert tokens_by(mixed, name, "probability") == pytest.approx(wanted, rel=1e-5)
+
+
+def test_sources_too_small_for_their_share_are_kept_whole(spark):
+    sizes = [1_000_000] * 100 + [10] * 300
+    docs = sized_frame(spark, [(str(n), lang, s) for n, s in enumerate(sizes) for lang in "ab"])
+    with pytest.warns(UnmetTargetsWarning):
+        mixed = mix(docs, {"source": None, "lang": None})
+    assert {row.probability for row in mixed.where("n_tokens = 10").collect()} == {1.0}
+    halves = dict.fromkeys("ab", sum(sizes) / 2)
+    assert tokens_by(mixed, "lang", "probability") == pytest.approx(halves)
+
+
 def test_the_job_evens_out_every_dimension(spark, medium_dir):
     mixed = jobs.source_mix(spark, medium_dir)
     for name in ("source", "lang", "topic"):
