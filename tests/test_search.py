@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairlink.functions.vectors import sparse_vector
+from pairlink.operators import discovery
 from pairlink.operators.features import abstract_vectors, paper_vectors, with_terms
 from pairlink.operators.model import LinkModel
 from pairlink.operators.nearest import SearchQualityError, SearchSettings, nearest
@@ -187,6 +189,22 @@ def test_discovery_offers_all_that_is_open_if_there_is_little_and_nothing_to_lea
     assert sorted(row[:3] for row in found) == [(0, 1, 2), (1, 1, 2), (2, 1, 0), (2, 2, 1)]
 
 
+@pytest.mark.filterwarnings("ignore::pairlink.operators.model.ConstantModelWarning")
+def test_discovery_learns_from_and_scores_all_paths_through_long_reference_lists(spark, tmp_path):
+    papers = [(n, None, None, None, None, None) for n in range(130)]
+    links = [(0, 1), (0, 2), *((1, n) for n in range(10, 130)), *((2, n) for n in range(60, 130))]
+    data_dir = write_tables(tmp_path, papers=papers, train_pairs=[(*link, 1.0) for link in links])
+    with (
+        patch.object(discovery, "fit", wraps=discovery.fit) as fit,
+        patch.object(discovery, "predict", wraps=discovery.predict) as predict,
+    ):
+        search.discover_missing_citations(spark, data_dir)
+    n_paths = Counter((0, target) for source, target in links if source)
+    for step in (fit, predict):
+        rows = step.call_args.args[0].where("log_paths > 0").collect()
+        assert {(r.source_id, r.target_id): round(np.expm1(r.log_paths)) for r in rows} == n_paths
+
+
 def test_distinct_terms_are_estimated_within_five_percent(spark, data_dir):
     dated_tokens = f"""
         SELECT field, token, pub_year FROM ({text_sql.PAPER_TOKENS}) JOIN papers USING (paper_id)"""
