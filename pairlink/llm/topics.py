@@ -1,6 +1,6 @@
 """Coarse topics for documents that have none: spherical k-means on hashed word counts."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairlink.llm.batches import Words
-from pairlink.llm.corpus import annotate, random_share
+from pairlink.llm.batches import Words, binary_array, raw_bytes
+from pairlink.llm.corpus import annotate, random_share, scratch_name, staged, with_looked_up
+
+Batches = Iterator[pa.RecordBatch]
 
 _DIMENSIONS = 256
 _ITERATIONS = 20
@@ -18,47 +20,111 @@ _ITERATIONS = 20
 def with_topics(docs: DataFrame, n_topics: int = 8, sample_size: int = 5000) -> DataFrame:
     """Add ``topic``, a number below ``n_topics``, and ``n_tokens``, the number of words.
 
-    The centres are fitted on at most ``sample_size`` documents, chosen by hash, and then every
-    document is assigned; one without words gets topic 0. Columns of those two names are replaced.
+    Each language's word frequencies and the centres are fitted on all documents. At most
+    ``sample_size`` of them, chosen by hash, only tell where the centres start. A document without
+    words gets topic 0. Columns of those two names are replaced.
     """
-    language = F.col("lang").cast("string")
-    drawn = docs.select("text", language, random_share("topics").alias("draw"))
-    drawn = drawn.where(F.col("draw") * docs.count() < sample_size)
-    counted = annotate(drawn, lambda texts: [list(_word_counts(texts))], "counts ARRAY<BIGINT>")
-    sample = counted.orderBy("draw", "lang").select("lang", "counts").limit(sample_size)
-    topics = _Topics.fit(sample.toArrow(), n_topics)
-    return annotate(docs, topics.assign, "topic INT, n_tokens BIGINT", language)
-
-
-@dataclass(frozen=True)
-class _Topics:
-    """The word frequencies of each sampled language, then of all together, and the centres."""
-
-    languages: pa.Array
-    frequencies: np.ndarray
-    centres: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: pa.Table, n_topics: int) -> "_Topics":
-        counts = pc.list_flatten(sample["counts"]).to_numpy().reshape(-1, _DIMENSIONS)
-        encoded = sample["lang"].combine_chunks().dictionary_encode(null_encoding="encode")
-        language = encoded.indices.to_numpy()
-        groups = [*(counts[language == n] for n in range(len(encoded.dictionary))), counts]
-        pooled = np.array([group.sum(axis=0) + 1 for group in groups])
-        frequencies = pooled / pooled.sum(axis=1, keepdims=True)
-
-        vectors = _surprises(counts, frequencies[language])
-        topics = np.arange(len(vectors)) % n_topics
-        for _ in range(_ITERATIONS):
-            centres = _unit_rows((topics == np.arange(n_topics)[:, None]) @ vectors)
-            topics = (vectors @ centres.T).argmax(axis=1)
-        return cls(encoded.dictionary, frequencies, centres)
-
-    def assign(self, texts: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lang = F.col("lang").cast("string").alias("lang")
+    language = F.struct(lang)
+    drawn = docs.select("text", lang, random_share("topics").alias("draw"))
+    counted = annotate(drawn, lambda t: [_packed(_word_counts(t), np.uint32)], "counts BINARY")
+    counted = staged(counted.drop("text"), "word-counts")
+    totals = staged(_language_totals(counted).select(language.alias("key"), "totals"), "languages")
+    vectors = staged(_vectors(with_looked_up(counted, language, totals, "totals")), "topic-vectors")
+    centres = _fit(vectors, _starting_centres(vectors, n_topics, sample_size))
+
+    def assign(texts: pa.Array, own_totals: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         counts = _word_counts(texts)
-        language = pc.index_in(languages, self.languages).fill_null(-1).to_numpy()
-        vectors = _surprises(counts, self.frequencies[language])
-        return (vectors @ self.centres.T).argmax(axis=1), counts.sum(axis=1)
+        return _nearest(_surprises(counts, own_totals), centres), counts.sum(axis=1)
+
+    own = scratch_name()
+    described = with_looked_up(docs, language, totals, own)
+    return annotate(described, assign, "topic INT, n_tokens BIGINT", F.col(own)).drop(own)
+
+
+def _language_totals(counted: DataFrame) -> DataFrame:
+    """Each ``lang`` with the ``totals`` of all its documents' counts."""
+
+    def summed(batches: Batches) -> Batches:
+        for batch in batches:
+            encoded = batch["lang"].dictionary_encode(null_encoding="encode")
+            cells = encoded.indices.to_numpy()[:, None] * _DIMENSIONS + np.arange(_DIMENSIONS)
+            sums = np.bincount(cells.ravel(), _unpacked(batch["counts"], np.uint32).ravel())
+            rows = pa.array(list(sums.reshape(-1, _DIMENSIONS)), pa.list_(pa.float64()))
+            yield pa.record_batch([encoded.dictionary, rows], ["lang", "sums"])
+
+    return (
+        counted.select("lang", "counts")
+        .mapInArrow(summed, "lang STRING, sums ARRAY<DOUBLE>")
+        .select("lang", F.posexplode("sums").alias("dimension", "n"))
+        .groupBy("lang", "dimension")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", "n")))["n"].alias("totals"))
+    )
+
+
+def _vectors(counted: DataFrame) -> DataFrame:
+    """Each document's ``draw``, and its surprises as ``vector``."""
+
+    def converted(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = _surprises(_unpacked(batch["counts"], np.uint32), batch["totals"])
+            yield pa.record_batch([batch["draw"], _packed(vectors, np.float32)], ["draw", "vector"])
+
+    return counted.mapInArrow(converted, "draw DOUBLE, vector BINARY")
+
+
+def _starting_centres(vectors: DataFrame, n_topics: int, sample_size: int) -> np.ndarray:
+    drawn = vectors.where(F.col("draw") * vectors.count() < sample_size)
+    rows = drawn.orderBy("draw", "vector").limit(sample_size).toArrow()
+    sample = _unpacked(rows["vector"].combine_chunks(), np.float32).astype(np.float64)
+    topics = np.arange(len(sample)) % n_topics
+    for _ in range(_ITERATIONS):
+        centres = _unit_rows(_sums(sample, topics, n_topics))
+        topics = _nearest(sample, centres)
+    return centres
+
+
+def _fit(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    for _ in range(_ITERATIONS):
+        before, centres = centres, _moved(vectors, centres)
+        if np.allclose(before, centres, rtol=0, atol=1e-12):
+            break
+    return centres
+
+
+def _moved(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean direction of all the vectors that are nearest to each centre."""
+
+    def summed(batches: Batches) -> Batches:
+        sums = np.zeros_like(centres)
+        for batch in batches:
+            own = _unpacked(batch["vector"], np.float32).astype(np.float64)
+            sums += _sums(own, _nearest(own, centres), len(centres))
+        yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["place", "part"])
+
+    parts = vectors.select("vector").mapInArrow(summed, "place BIGINT, part DOUBLE")
+    moved = np.zeros_like(centres)
+    for place, total in parts.groupBy("place").sum("part").collect():
+        moved.flat[place] = total
+    return _unit_rows(moved)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T).argmax(axis=1)
+
+
+def _sums(vectors: np.ndarray, topics: np.ndarray, n_topics: int) -> np.ndarray:
+    return (topics == np.arange(n_topics)[:, None]) @ vectors
+
+
+def _packed(rows: np.ndarray, dtype: type) -> pa.Array:
+    return binary_array(rows.astype(dtype).ravel(), np.arange(len(rows) + 1) * _DIMENSIONS)
+
+
+def _unpacked(values: pa.Array, dtype: type) -> np.ndarray:
+    return raw_bytes(values)[0].view(dtype).reshape(-1, _DIMENSIONS)
 
 
 def _word_counts(texts: pa.Array) -> np.ndarray:
@@ -68,11 +134,13 @@ def _word_counts(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * _DIMENSIONS).reshape(-1, _DIMENSIONS)
 
 
-def _surprises(counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+def _surprises(counts: np.ndarray, language_totals: pa.Array) -> np.ndarray:
     """The direction in which each text's counts depart from what its language leads one to expect.
 
     Raw counts would cluster by language and by length, and not by subject.
     """
+    smoothed = pc.list_flatten(language_totals).to_numpy().reshape(-1, _DIMENSIONS) + 1
+    frequencies = smoothed / smoothed.sum(axis=1, keepdims=True)
     expected = counts.sum(axis=1, keepdims=True) * frequencies
     return _unit_rows((counts - expected) / np.sqrt(frequencies))
 
