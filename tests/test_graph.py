@@ -6,7 +6,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from pairlink.operators.graph import hops, pagerank
+from pairlink.operators.graph import hops, neighbours, pagerank
 from pairlink.plans import graph, graph_sql
 from pairlink.workspace import cached, materialize
 from tests.awkward_tables import write_tables
@@ -74,3 +74,22 @@ def test_hops_are_exact_however_many_hubs_are_set_apart(spark, tmp_path, as_if_l
     distances = graph.candidate_hop_distance(spark, data_dir)
     assert_matches_sql(distances, data_dir, graph_sql.HOP_DISTANCES)
     assert {row.hops for row in distances.collect()} == {None, 0, 1, 2, 3, 4}
+
+
+def test_only_pairs_of_two_hubs_get_a_row_for_each_neighbour(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    rng, hubs, asked = random.Random(0), range(70), []
+    edges = [(hub, n) for hub in hubs for n in rng.sample(range(600), 25)]
+    edges += [(n, n + step) for n in range(70, 598) for step in (1, 2)]
+    data_dir = graph_tables(tmp_path, 600, edges, product(range(40, 100), repeat=2))
+    intersect = neighbours.shared_members
+
+    def recorded(pairs, *arguments):
+        asked.extend(pairs.select("source_id", "target_id").collect())
+        return intersect(pairs, *arguments)
+
+    monkeypatch.setattr(neighbours, "shared_members", recorded)
+    scores = graph.pair_neighbour_features(spark, data_dir)
+    assert_matches_sql(scores, data_dir, graph_sql.NEIGHBOUR_SCORES)
+    assert len(asked) == 30 * 29 and all(end in hubs for pair in asked for end in pair)
