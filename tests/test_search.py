@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pairlink.functions.vectors import sparse_vector
 from pairlink.operators import discovery
+from pairlink.operators.block_search import Distance
 from pairlink.operators.features import abstract_vectors, paper_vectors, with_terms
 from pairlink.operators.model import LinkModel
 from pairlink.operators.nearest import SearchQualityError, SearchSettings, nearest
@@ -74,6 +75,26 @@ def test_neighbours_are_found_that_share_none_of_their_most_repeated_terms(spark
     assert (found.distance.to_numpy().reshape(-1, 5)[::37] <= 1.5 * true).mean() >= 0.9
 
 
+@pytest.mark.parametrize("tile_size", [4096, 16_384])
+def test_the_work_for_a_query_does_not_grow_with_its_cell(spark, tile_size):
+    compared = spark.sparkContext.accumulator(0)
+
+    class CountingDistance(Distance):
+        def matrix(self, queries, items):
+            compared.add(len(queries) * len(items))
+            return Distance.matrix(self, queries, items)
+
+    rng = np.random.default_rng(0)
+    counts = rng.integers(1, 1000, (1000, 12)).repeat(16, axis=0) + rng.integers(0, 5, (16_000, 12))
+    papers = papers_with(spark, [dict(enumerate(row)) for row in counts.tolist()])
+    one_cell = SearchSettings(cell_size=10**6, tile_size=tile_size)
+    found = nearest(papers, 5, distance=CountingDistance({"abstract": 1.0}), settings=one_cell)
+    distances = found.toPandas().sort_values(["id", "rank_no"]).distance.to_numpy().reshape(-1, 5)
+    true = np.sort(squared_distances(counts[::50], counts), axis=1)[:, 1:6]
+    assert len(distances) == len(counts) and (distances[::50] <= true[:, -1:]).mean() >= 0.9
+    assert compared.value < 3000 * len(counts)
+
+
 def test_few_papers_get_all_the_others_and_empty_vectors_none(spark):
     found = nearest(with_terms(papers_with(spark, [{0: 1}, {}, {0: 3}, {5: 1}])), 5).collect()
     assert sorted(map(tuple, found)) == [
