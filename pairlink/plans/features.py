@@ -53,8 +53,9 @@ def drop_empty_vector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_tfidf_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training pair the TF-IDF cosine of its abstracts, which ignores their length."""
     tables = Tables(spark, data_dir)
-    vectors = similarity.tfidf_vectors(tables.papers.select("paper_id", "abstract"), ["abstract"])
-    with_cosine = partial(similarity.with_cosines, fields=["abstract"])
+    abstracts = tables.papers.select("paper_id", "abstract")
+    vectors, weights = similarity.tfidf_vectors(abstracts, ["abstract"])
+    with_cosine = partial(similarity.with_cosines, weights=weights)
     compared = features.compare_pairs(tables.train_pairs, vectors, with_cosine)
     return compared.select(*PAIR, "label", "abstract_cosine")
 

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pairlink.functions import vectors
 from pairlink.operators import linking
+from pairlink.operators.graph.edges import known_citations
+from pairlink.operators.rich_features import rich_features
 from pairlink.plans import evaluation, inputs, pairs, text, training
 from pairlink.sources import keyed
 from pairlink.sources.tables import Tables
@@ -83,3 +87,23 @@ def test_top_rows_are_trimmed_before_the_shuffle(final_plan, job):
 def test_term_counts_shuffle_terms_once_and_never_by_paper(final_plan):
     [keys] = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(text.term_stats))
     assert "paper_id" not in keys
+
+
+def test_packing_loses_nothing_of_any_vector(spark):
+    entries = [{}, {0: 1, 1023: 2, 1024: 3, 2047: 31}, {5: 32}, {2048: 1}, {7: 10**6, 3: 1}, None]
+    rows = spark.createDataFrame([(own,) for own in entries], "entries MAP<INT, INT>")
+    given = rows.select(vectors.sparse_vector(F.col("entries")).alias("vector"))
+    packed = given.select(vectors.pack(F.col("vector")).alias("vector"))
+    assert packed.where("vector.codes IS NOT NULL AND vector.entries IS NULL").count() == 1
+    assert packed.select(vectors.unpack(F.col("vector"))).collect() == given.collect()
+
+
+def test_rich_features_take_both_papers_from_one_shuffle_of_packed_profiles(final_plan):
+    def describe(*folder):
+        tables = Tables(*folder)
+        citations = known_citations(tables.train_pairs, tables.papers)
+        return rich_features(citations, tables.papers, citations)
+
+    plan = final_plan(describe)
+    assert len(re.findall("SortMergeJoin .*Inner", plan)) == 2
+    assert re.search(r"ReusedExchange \[source_id.*neighbours", plan) and "codes" in plan
