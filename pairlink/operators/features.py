@@ -103,7 +103,11 @@ def pair_distances(pairs: DataFrame, papers: DataFrame, *also: str) -> DataFrame
 
     ``also`` names columns of the papers to keep, such as ``source_pub_year``.
     """
-    return compare_pairs(pairs, papers, with_distances).select(*pairs.columns, *also, *FEATURES)
+    if may_be_small(papers):
+        compared = compare_pairs(pairs, papers, with_distances)
+    else:
+        compared = compare_pairs(pairs, packed(papers), with_distances, unpack=unpacked)
+    return compared.select(*pairs.columns, *also, *FEATURES)
 
 
 def pair_distances_per_side(
@@ -116,7 +120,7 @@ def pair_distances_per_side(
 
     Counts are compared by rank, although equal ranks may be different words. Each text is counted
     once over all its field's terms. Those counts are shuffled once for both sides, and only then
-    moved to each vocabulary's ranks.
+    moved to each vocabulary's ranks. A pair takes only the vectors of its own split along.
     """
     fitted = Vocabularies.from_table(side_vocabularies, SIDE_KEY)
     pooled = Vocabularies()
@@ -135,14 +139,15 @@ def pair_distances_per_side(
         }
         return table.withColumns(own).withColumns({n: vectors.sparse_vector(F.col(n)) for n in own})
 
-    def compare(joined: DataFrame) -> DataFrame:
+    def of_own_split(joined: DataFrame, side: str) -> DataFrame:
         chosen = {
             name: F.coalesce(*(F.when(F.col("split") == s, F.col(f"{name}_{s}")) for s in splits))
-            for name in map("_".join, product(SIDES, TEXT_FIELDS))
+            for name in (f"{side}_{field}" for field in TEXT_FIELDS)
         }
-        return with_distances(joined.withColumns(chosen))
+        return joined.withColumns(chosen)
 
-    return join_papers(rows, counted, then=compare, derive=ranked).select(*pairs.columns, *FEATURES)
+    compared = join_papers(rows, counted, then=with_distances, derive=ranked, choose=of_own_split)
+    return compared.select(*pairs.columns, *FEATURES)
 
 
 def compare_vectors(

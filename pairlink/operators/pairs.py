@@ -63,13 +63,15 @@ def join_papers(
     then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
     derive: Callable[..., DataFrame] | None = None,
     sides: Sequence[str] = SIDES,
+    choose: Callable[[DataFrame, str], DataFrame] = lambda joined, side: joined,
 ) -> DataFrame:
     """Add the columns of a per-paper table to each pair, as ``source_*`` and ``target_*``.
 
     Both sides use one list of hot papers, which lets Spark shuffle the papers only once. ``then``
     may add further columns, and like the joins it is not repeated for copies of a pair. ``derive``
     may add columns of a side's own to its papers, once for each paper. The ``sides`` are joined in
-    their order, so the columns of the first are shuffled with every pair.
+    their order, so the columns of the first are shuffled with every pair. ``choose`` follows each
+    side's join, and may pick from its columns what that pair needs.
     """
     papers, hot = _prepare_papers(pairs, papers)
 
@@ -77,6 +79,7 @@ def join_papers(
         for side in sides:
             own = partial(derive, side=side) if derive else None
             rows = lookup(rows, as_side(papers, side), f"{side}_id", how, hot, derive=own)
+            rows = choose(rows, side)
         return then(rows)
 
     return with_copies_bundled(pairs, PAIR, hot, join)

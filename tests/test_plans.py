@@ -107,3 +107,24 @@ def test_rich_features_take_both_papers_from_one_shuffle_of_packed_profiles(fina
     plan = final_plan(describe)
     assert len(re.findall("SortMergeJoin .*Inner", plan)) == 2
     assert re.search(r"ReusedExchange \[source_id.*neighbours", plan) and "codes" in plan
+
+
+@pytest.fixture
+def shuffled_with_pairs(spark, small_dir, as_if_large, capsys):
+    """The plan of a vocabulary mode, and the vectors in its shuffle from sources to targets."""
+
+    def explain(settings):
+        tables = Tables(spark, small_dir)
+        featured = linking.featurize(inputs.labelled_pairs(tables), tables.papers, settings)
+        featured.explain("formatted")
+        plan = capsys.readouterr().out
+        shuffles = re.findall(r"\) Exchange\nInput .*", plan)
+        [columns] = [names for names in shuffles if "label" in names and "pub_year" in names]
+        return plan, sorted(re.findall(r"(\w*(?:abstract|title|entries)\w*)#", columns))
+
+    return explain
+
+
+def test_a_pair_takes_one_packed_vector_for_each_field_along(shuffled_with_pairs):
+    plan, carried = shuffled_with_pairs(linking.SHARED)
+    assert carried == ["source_abstract", "source_title"] and "codes" in plan
