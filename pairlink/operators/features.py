@@ -120,7 +120,7 @@ def pair_distances_per_side(
 
     Counts are compared by rank, although equal ranks may be different words. Each text is counted
     once over all its field's terms. Those counts are shuffled once for both sides, and only then
-    moved to each vocabulary's ranks. A pair takes only the vectors of its own split along.
+    moved to each vocabulary's ranks. A pair takes only the vectors of its own split along, packed.
     """
     fitted = Vocabularies.from_table(side_vocabularies, SIDE_KEY)
     pooled = Vocabularies()
@@ -137,7 +137,11 @@ def pair_distances_per_side(
             )
             for field, split in product(TEXT_FIELDS, splits)
         }
-        return table.withColumns(own).withColumns({n: vectors.sparse_vector(F.col(n)) for n in own})
+        table = table.withColumns(own)
+        table = table.withColumns({name: vectors.sparse_vector(F.col(name)) for name in own})
+        if side == SIDES[0]:
+            table = table.withColumns({name: vectors.pack(F.col(name)) for name in own})
+        return table
 
     def of_own_split(joined: DataFrame, side: str) -> DataFrame:
         chosen = {
@@ -146,7 +150,10 @@ def pair_distances_per_side(
         }
         return joined.withColumns(chosen)
 
-    compared = join_papers(rows, counted, then=with_distances, derive=ranked, choose=of_own_split)
+    def compare(joined: DataFrame) -> DataFrame:
+        return with_distances(unpacked(joined, SIDES[0]))
+
+    compared = join_papers(rows, counted, then=compare, derive=ranked, choose=of_own_split)
     return compared.select(*pairs.columns, *FEATURES)
 
 

@@ -128,3 +128,8 @@ def shuffled_with_pairs(spark, small_dir, as_if_large, capsys):
 def test_a_pair_takes_one_packed_vector_for_each_field_along(shuffled_with_pairs):
     plan, carried = shuffled_with_pairs(linking.SHARED)
     assert carried == ["source_abstract", "source_title"] and "codes" in plan
+
+
+def test_a_pair_takes_only_the_packed_vectors_of_its_own_split_along(shuffled_with_pairs):
+    plan, carried = shuffled_with_pairs(linking.PER_SIDE)
+    assert carried == ["source_abstract", "source_title"] and "codes" in plan
