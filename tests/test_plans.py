@@ -133,3 +133,15 @@ def test_a_pair_takes_one_packed_vector_for_each_field_along(shuffled_with_pairs
 def test_a_pair_takes_only_the_packed_vectors_of_its_own_split_along(shuffled_with_pairs):
     plan, carried = shuffled_with_pairs(linking.PER_SIDE)
     assert carried == ["source_abstract", "source_title"] and "codes" in plan
+
+
+@pytest.mark.parametrize("job", [pairs.enrich_pairs_known_source, pairs.enrich_pairs_known_target])
+def test_an_enriched_pair_takes_only_its_targets_packed_texts_along(
+    spark, small_dir, final_plan, capsys, job
+):
+    job(spark, small_dir).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert not [names for names in shuffles if re.search("title|abstract", names)]
+    [columns] = [names for names in shuffles if "label" in names and "year" in names]
+    assert re.findall(r"(_texts\d)#", columns) == ["_texts2"]
+    assert re.search(r"ReusedExchange \[source_id.*_texts", final_plan(job))
